@@ -71,7 +71,7 @@ def company_vectors(monthly: DataFrame) -> DataFrame:
     agg = monthly.groupBy("name", "year").agg(
         F.array(*slots).alias("changes"),
         F.array_sort(F.collect_list("month")).alias("months"),
-        F.sum(F.shiftleft(F.lit(1), F.col("month") - 1)).cast("int").alias("mask"),
+        F.sum(F.expr("shiftleft(1, month - 1)")).cast("int").alias("mask"),
     )
     return agg.select(
         "name",

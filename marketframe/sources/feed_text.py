@@ -71,7 +71,7 @@ def _volume(field: Column) -> Column:
 
 
 def _date(field: Column) -> Column:
-    return F.when(field.rlike(_DATE), F.try_to_date(field, F.lit("yyyy-M-d")))
+    return F.when(field.rlike(_DATE), F.try_to_date(field, "yyyy-M-d"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

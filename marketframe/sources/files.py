@@ -31,7 +31,7 @@ def cast_prices(df: DataFrame) -> DataFrame:
     for f in schemas.PRICES.fields:
         c = F.trim(F.col(f.name))
         if f.name == "trade_date":
-            out.append(F.try_to_date(c, F.lit("yyyy-M-d")).alias(f.name))
+            out.append(F.try_to_date(c, "yyyy-M-d").alias(f.name))
         elif f.name == "ticker":
             out.append(c.alias(f.name))
         else:
