@@ -20,13 +20,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def pct_change(first: Column | str, last: Column | str) -> Column:
+def pct_change(first: Column | str, last: Column | str, precision: int = 18) -> Column:
     """Percentage change ``(last - first) / first * 100``, rounded half up to 5 places.
 
-    Null when ``first`` is 0 or either side is null. Multiplying before the
-    division keeps the exact decimal quotient to 15 places before rounding.
+    Null when ``first`` is 0 or either side is null. Inputs are taken as
+    ``decimal(precision, 5)``; Spark keeps ``33 - precision`` decimals of the
+    quotient (15 for prices, 11 for the wider sector quotes) before the final
+    rounding, so rounding twice cannot change the fifth place in practice.
     """
-    first, last = _col(first), _col(last)
+    t = f"decimal({precision},5)"
+    first, last = _col(first).cast(t), _col(last).cast(t)
     return F.round(F.try_divide((last - first) * F.lit(100), first), 5).cast(PERCENT)
 
 

@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from marketframe.functions import all_not_null, strip_commas
 from marketframe.schemas import COMPANY_COLUMNS, LISTING_COLUMNS
 
-named = F.col("name").isNotNull()
+
+def named() -> F.Column:
+    """Rows that belong to a company (a null name belongs to none)."""
+    return F.col("name").isNotNull()
 
 
 def listing_non_null_counts(listings: DataFrame) -> DataFrame:
     """Per company name: how many of its rows carry ticker, exchange, sector and industry."""
     return (
-        listings.where(named)
+        listings.where(named())
         .groupBy("name")
         .agg(*[F.count(c).alias(f"n_{c}") for c in ("ticker", "exchange", "sector", "industry")])
     )
@@ -40,7 +43,7 @@ def company_sector_stats(listings: DataFrame) -> DataFrame:
     complete = all_not_null(COMPANY_COLUMNS)
     donor_order = F.when(complete, F.col("row_order"))
     return (
-        listings.where(named)
+        listings.where(named())
         .groupBy("name")
         .agg(
             F.count(F.lit(1)).alias("n_ticker"),
@@ -59,7 +62,7 @@ def is_partial() -> F.Column:
 def partial_companies(listings: DataFrame) -> DataFrame:
     """Companies with a sector on some of their listing rows but not on all."""
     return (
-        listings.where(named)
+        listings.where(named())
         .groupBy("name")
         .agg(F.count(F.lit(1)).alias("n_ticker"), F.count("sector").alias("n_sector"))
         .where(is_partial())
@@ -114,7 +117,7 @@ def lookup_company(listings: DataFrame, name: str) -> DataFrame:
 def conflicting_company_sectors(listings: DataFrame) -> DataFrame:
     """Companies naming more than one distinct sector across their rows, with the sorted sectors."""
     return (
-        listings.where(named & F.col("sector").isNotNull())
+        listings.where(named() & F.col("sector").isNotNull())
         .groupBy("name")
         .agg(F.array_sort(F.collect_set("sector")).alias("sectors"))
         .select("name", F.size("sectors").cast("bigint").alias("n_sectors"), "sectors")

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from marketframe.functions import pct_change
 
-PERIOD_KEYS = {
-    "all": [],
-    "year": [F.year("trade_date").alias("year")],
-    "month": [F.year("trade_date").alias("year"), F.month("trade_date").alias("month")],
-}
+def period_keys(period: str) -> list[F.Column]:
+    """Grouping columns of a period: none for all time, the year, or year and month."""
+    keys = {"all": [], "year": ["year"], "month": ["year", "month"]}[period]
+    parts = {"year": F.year("trade_date").alias("year"), "month": F.month("trade_date").alias("month")}
+    return [parts[k] for k in keys]
 
 
 def ticker_extremes(bars: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def ticker_extremes(bars: DataFrame) -> DataFrame:
 
 def endpoint_closes(bars: DataFrame, period: str = "all") -> DataFrame:
     """Per ticker (and period): first and last trading day with the close on each."""
-    return bars.groupBy("ticker", *PERIOD_KEYS[period]).agg(
+    return bars.groupBy("ticker", *period_keys(period)).agg(
         F.min("trade_date").alias("first_date"),
         F.min_by("close", "trade_date").alias("first_close"),
         F.max("trade_date").alias("last_date"),

@@ -19,6 +19,8 @@ from marketframe.operators.returns import ticker_year_stats
 from marketframe.schemas import PERCENT
 
 QUOTE = "decimal(28,5)"
+# Sector quotes enter the percentage change as decimal(22,5): 17 integer digits.
+QUOTE_DIVISION_PRECISION = 22
 
 
 def attach_company(df: DataFrame, companies: DataFrame, cols: tuple[str, ...] = ("sector",)) -> DataFrame:
@@ -64,7 +66,7 @@ def sector_period_change(quotes: DataFrame, period: str = "year") -> DataFrame:
         F.max_by("quote", "trade_date").alias("last_quote"),
     )
     return agg.select(
-        "sector", *names, "first_quote", "last_quote", pct_change("first_quote", "last_quote").alias("change_pct")
+        "sector", *names, "first_quote", "last_quote", pct_change("first_quote", "last_quote", QUOTE_DIVISION_PRECISION).alias("change_pct")
     )
 
 

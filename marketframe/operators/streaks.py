@@ -20,7 +20,7 @@ from marketframe.functions import daily_direction, up_run_length
 
 # Streak ranking key: run length first, then run end (latest wins a tie),
 # packed into one long so the aggregate keeps a fixed-width hash buffer.
-_DAY_ZERO = F.lit("0001-01-01").cast("date")
+_DAY_ZERO = "0001-01-01"
 _SLOTS = 10_000_000
 
 
@@ -72,14 +72,14 @@ def streak_key(runs_direction: str = "direction", days: str = "days", end_date:
     """Ranking key of a rising run (null for other runs): longer first, then later end."""
     return F.when(
         F.col(runs_direction) == 1,
-        F.col(days).cast("long") * _SLOTS + F.datediff(F.col(end_date), _DAY_ZERO),
+        F.col(days).cast("long") * _SLOTS + F.datediff(F.col(end_date), F.lit(_DAY_ZERO).cast("date")),
     )
 
 
 def streak_from_key(key: F.Column) -> tuple[F.Column, F.Column]:
     """(streak_days, streak_year) from the best key of a ticker; 0 and null when it never rose."""
     days = F.coalesce((key / _SLOTS).cast("long"), F.lit(0)).cast("int")
-    year = F.year(F.date_add(_DAY_ZERO, (key % _SLOTS).cast("int"))).cast("int")
+    year = F.year(F.date_add(F.lit(_DAY_ZERO).cast("date"), (key % _SLOTS).cast("int"))).cast("int")
     return days, year
 
 
