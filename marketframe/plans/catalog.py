@@ -31,7 +31,7 @@ from marketframe.streaming import maintained as ST
 SIMILARITY_YEAR = 2017
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """DuckDB SQL stating the result of a query, by query name, from the ``sql`` folder beside this module.
 
     The SQL reads views named after the tables (``bar_feed``, ``listings``,

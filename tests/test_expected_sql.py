@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every query with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ import pytest
 from marketframe.plans import catalog
 from tests.compare import diff, duckdb_rows, normalise, spark_rows
 
-SQL = catalog.reference_sql()
+SQL = catalog.expected_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, sf001, name):
+def test_query_matches_expected_sql(spark, sf001, name):
     query = getattr(catalog, name)
     got = normalise(spark_rows(query(spark, sf001)))
     want = normalise(duckdb_rows(sf001, SQL[name]))
