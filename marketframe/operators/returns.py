@@ -49,8 +49,10 @@ def period_return(bars: DataFrame, period: str = "all") -> DataFrame:
 
 
 def ticker_year_stats(bars: DataFrame) -> DataFrame:
-    """Per ticker and year: change from first to last close, total volume and bar count, in one aggregate."""
+    """Per ticker and year: first and last day and close, change, total volume and bar count, in one aggregate."""
     agg = bars.groupBy("ticker", F.year("trade_date").alias("year")).agg(
+        F.min("trade_date").alias("first_date"),
+        F.max("trade_date").alias("last_date"),
         F.min_by("close", "trade_date").alias("first_close"),
         F.max_by("close", "trade_date").alias("last_close"),
         F.sum("volume").alias("total_volume"),
@@ -59,6 +61,10 @@ def ticker_year_stats(bars: DataFrame) -> DataFrame:
     return agg.select(
         "ticker",
         "year",
+        "first_date",
+        "last_date",
+        "first_close",
+        "last_close",
         pct_change("first_close", "last_close").alias("change_pct"),
         F.col("total_volume").cast("bigint").alias("total_volume"),
         "n_days",

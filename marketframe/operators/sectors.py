@@ -96,6 +96,45 @@ def sector_leaders(ticker_years: DataFrame) -> DataFrame:
     )
 
 
+def sector_year_summary(ticker_years: DataFrame) -> DataFrame:
+    """Per sector and year: first and last quote, change, top gainer and top volume ticker, in one pass.
+
+    The sector's first trading day of a year is the earliest first day of its
+    tickers, and the tickers trading on it are exactly those whose first day
+    it is; so the first quote is the sum of those tickers' first closes (and
+    likewise for the last day). Ticker-years are first combined per (sector,
+    year, first day, last day), which leaves at most a calendar's worth of
+    rows per sector and year however many tickers it has; a window over those
+    rows finds the sector's days, and the final aggregate reuses its
+    partitioning. The feed is therefore scanned and resolved once.
+    """
+    combos = ticker_years.groupBy("sector", "year", "first_date", "last_date").agg(
+        F.sum("first_close").alias("q0"),
+        F.sum("last_close").alias("q1"),
+        _leader("change_pct", True).alias("g"),
+        _leader("total_volume", False).alias("v"),
+    )
+    w = Window.partitionBy("sector", "year")
+    combos = combos.withColumn("d0", F.min("first_date").over(w)).withColumn("d1", F.max("last_date").over(w))
+    agg = combos.groupBy("sector", "year").agg(
+        F.sum(F.when(F.col("first_date") == F.col("d0"), F.col("q0"))).cast(QUOTE).alias("first_quote"),
+        F.sum(F.when(F.col("last_date") == F.col("d1"), F.col("q1"))).cast(QUOTE).alias("last_quote"),
+        F.min("g").alias("g"),
+        F.min("v").alias("v"),
+    )
+    return agg.select(
+        "sector",
+        "year",
+        "first_quote",
+        "last_quote",
+        pct_change("first_quote", "last_quote", QUOTE_DIVISION_PRECISION).alias("change_pct"),
+        F.col("g.ticker").alias("top_gainer"),
+        F.col("g.value").cast(PERCENT).alias("top_gain_pct"),
+        F.col("v.ticker").alias("top_volume_ticker"),
+        F.col("v.value").cast("bigint").alias("top_volume"),
+    )
+
+
 def sector_top_gainer(ticker_years: DataFrame) -> DataFrame:
     """Per sector and year: the ticker with the largest non-null yearly change, even when all fell."""
     return sector_leaders(ticker_years).select("sector", "year", "top_gainer", "top_gain_pct")

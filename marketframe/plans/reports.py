@@ -16,10 +16,10 @@ from marketframe.operators.bars import current_bars, filter_date_range
 from marketframe.operators.cleaning import clean_company_table
 from marketframe.operators.sectors import (
     sector_daily_quote,
-    sector_leaders,
     sector_period_change,
     sector_ticker_years,
     sector_year_maxima,
+    sector_year_summary,
 )
 from marketframe.operators.streaks import direction_runs, streak_from_key, streak_key
 from marketframe.schemas import PERCENT
@@ -71,6 +71,13 @@ def ticker_summary(feed: DataFrame) -> DataFrame:
     return summarise_tickers(bars)
 
 
+def _range_bars(feed: DataFrame, start: str | None, end: str | None) -> DataFrame:
+    bars = current_bars(feed, required=("close", "volume"), columns=("close", "volume"))
+    if start is not None or end is not None:
+        bars = filter_date_range(bars, start or "0001-01-01", end or "9999-12-31")
+    return bars
+
+
 def sector_year_frames(
     feed: DataFrame,
     listings: DataFrame,
@@ -78,9 +85,7 @@ def sector_year_frames(
     end: str | None = "2018-12-31",
 ) -> tuple[DataFrame, DataFrame]:
     """Sector-year changes and per-ticker yearly stats (with sector), sharing one bar scan."""
-    bars = current_bars(feed, required=("close", "volume"), columns=("close", "volume"))
-    if start is not None or end is not None:
-        bars = filter_date_range(bars, start or "0001-01-01", end or "9999-12-31")
+    bars = _range_bars(feed, start, end)
     companies = clean_company_table(listings)
     changes = sector_period_change(sector_daily_quote(bars, companies), "year")
     ticker_years = sector_ticker_years(bars, companies)
@@ -100,12 +105,14 @@ def sector_year_report(
     row per combination of tied gainer and tied volume leader. ``start`` and
     ``end`` bound the trade dates (``None`` for no bound).
     """
-    changes, ticker_years = sector_year_frames(feed, listings, start, end)
-    head = changes.select("sector", "year", "change_pct")
     if ties == "first":
-        return head.join(sector_leaders(ticker_years), ["sector", "year"]).select(*SECTOR_YEAR_COLUMNS)
+        bars = _range_bars(feed, start, end)
+        ticker_years = sector_ticker_years(bars, clean_company_table(listings))
+        return sector_year_summary(ticker_years).select(*SECTOR_YEAR_COLUMNS)
     if ties != "all":
         raise ValueError("ties must be 'first' or 'all'")
+    changes, ticker_years = sector_year_frames(feed, listings, start, end)
+    head = changes.select("sector", "year", "change_pct")
     maxima = sector_year_maxima(ticker_years)
     tagged = ticker_years.join(maxima, ["sector", "year"])
     gainers = tagged.where(F.col("change_pct") == F.col("max_change")).select(
