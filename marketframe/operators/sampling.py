@@ -4,8 +4,9 @@ A permutation is fixed by content: identical rows (copies) are first
 collapsed to one row with a multiplicity, combined map-side so a group of
 copies holding a large share of the table never lands whole in one task. Each
 distinct row gets a seeded 64-bit hash; rows are ordered by (hash bucket,
-hash, row values). Positions come from prefix sums: bucket totals (a table
-of at most ``buckets`` rows) give each bucket's offset, and a window within a
+hash, row values). Positions come from prefix sums: bucket totals, counted
+map-side from the input into a table of at most ``buckets`` rows, give each
+bucket's offset, and a window within a
 bucket gives each row's range of positions. Copies then expand to their
 positions, large copy groups in chunks spread over tasks.
 
@@ -16,31 +17,36 @@ contains every smaller one.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Copies beyond this many per distinct row expand in separately scheduled chunks.
 CHUNK = 100_000
-ROWS_PER_BUCKET = 1_000_000
+# Hash buckets of a permutation. Bucket totals and offsets form a table of at
+# most this many rows (about 1 MB when broadcast); each bucket, one window
+# partition, holds about 1/65,536 of the rows: some 15 million at a trillion.
+BUCKETS = 1 << 16
 
 
-def default_buckets(n_rows: int) -> int:
-    """Hash buckets so that each holds about a million rows (at least one, at most 4 million buckets)."""
-    return max(1, min(1 << 22, math.ceil(n_rows / ROWS_PER_BUCKET)))
+def _row_hash(cols: list[str], seed: int) -> F.Column:
+    return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
 
 
 def _distinct_with_counts(df: DataFrame, seed: int, buckets: int) -> DataFrame:
     cols = df.columns
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+    h = _row_hash(cols, seed)
     return distinct.select("*", h.alias("_h")).select("*", F.pmod(F.col("_h"), F.lit(buckets)).alias("_b"))
 
 
-def _bucket_offsets(occ: DataFrame) -> DataFrame:
-    """Rows before each bucket. The window runs over the bucket table only, which is small by construction."""
-    totals = occ.groupBy("_b").agg(F.sum("_m").alias("_bn"))
+def _bucket_offsets(df: DataFrame, seed: int, buckets: int) -> DataFrame:
+    """Rows before each bucket, counted straight from the input (copies hash alike, so they share a bucket).
+
+    The count combines map-side into at most ``buckets`` rows; the running
+    sum over that small table runs in one task by design.
+    """
+    b = F.pmod(_row_hash(df.columns, seed), F.lit(buckets)).alias("_b")
+    totals = df.groupBy(b).agg(F.count(F.lit(1)).alias("_bn"))
     running = F.sum("_bn").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
     return totals.select("_b", "_bn", F.coalesce(running, F.lit(0)).alias("_off"))
 
@@ -73,27 +79,24 @@ def _expand(ranged: DataFrame, cols: list[str], last: F.Column | None = None) ->
     return small.unionByName(big)
 
 
-def shuffle_rows(df: DataFrame, seed: int, buckets: int | None = None) -> DataFrame:
+def shuffle_rows(df: DataFrame, seed: int, buckets: int = BUCKETS) -> DataFrame:
     """Every row occurrence with ``position`` 1..N in a seeded random order."""
     cols = df.columns
-    n_buckets = buckets or default_buckets(df.count())
-    occ = _distinct_with_counts(df, seed, n_buckets)
-    ranged = _with_ranges(occ, _bucket_offsets(occ), cols)
+    occ = _distinct_with_counts(df, seed, buckets)
+    ranged = _with_ranges(occ, _bucket_offsets(df, seed, buckets), cols)
     return _expand(ranged, cols)
 
 
-def sample_exact(df: DataFrame, n: int, seed: int, buckets: int | None = None) -> DataFrame:
+def sample_exact(df: DataFrame, n: int, seed: int, buckets: int = BUCKETS) -> DataFrame:
     """Exactly ``min(n, N)`` row occurrences: the first ``n`` positions of the seeded permutation.
 
-    Buckets entirely after position ``n`` are dropped before the window, so
-    the ranking only touches about ``n`` rows.
+    Buckets entirely after position ``n`` drop out in the join with their
+    offsets, before the window, so the ranking only touches about ``n`` rows.
     """
     cols = df.columns
-    n_buckets = buckets or default_buckets(df.count())
-    occ = _distinct_with_counts(df, seed, n_buckets)
-    offsets = _bucket_offsets(occ).where(F.col("_off") < F.lit(n))
-    kept = occ.join(F.broadcast(offsets.select("_b")), "_b", "left_semi")
-    ranged = _with_ranges(kept, offsets, cols).where(F.col("_start") <= F.lit(n))
+    occ = _distinct_with_counts(df, seed, buckets)
+    offsets = _bucket_offsets(df, seed, buckets).where(F.col("_off") < F.lit(n))
+    ranged = _with_ranges(occ, offsets, cols).where(F.col("_start") <= F.lit(n))
     return _expand(ranged, cols, F.lit(n).cast("long")).select(*cols)
 
 
@@ -103,12 +106,12 @@ def build_scaled_dataset(
     period: tuple[str, str] | None = ("2009-01-01", "2018-12-31"),
     n_period: int | None = None,
     seed: int = 0,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """A seeded sample from a favoured period plus an independent sample of the whole feed, reshuffled.
 
     Returns the rows in shuffled order with their ``position``.
     """
-    buckets = default_buckets(feed.count())
     parts = [sample_exact(feed, n_any, seed * 3 + 1, buckets)]
     if period is not None and n_period:
         in_period = feed.where(F.col("trade_date").between(F.lit(period[0]).cast("date"), F.lit(period[1]).cast("date")))
