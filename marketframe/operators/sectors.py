@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from marketframe.functions import daily_direction, pct_change
 from marketframe.operators.returns import ticker_year_stats
 from marketframe.schemas import PERCENT
+from marketframe.session import materialize
 
 QUOTE = "decimal(28,5)"
 # Sector quotes enter the percentage change as decimal(22,5): 17 integer digits.
@@ -154,6 +155,7 @@ def sector_year_maxima(ticker_years: DataFrame) -> DataFrame:
 
 def sector_year_leaders_all_ties(ticker_years: DataFrame) -> DataFrame:
     """Every ticker tied for the largest change (``gain``) or largest volume (``volume``), with its value."""
+    ticker_years = materialize(ticker_years)
     tagged = ticker_years.join(sector_year_maxima(ticker_years), ["sector", "year"])
     gains = tagged.where(F.col("change_pct") == F.col("max_change")).select(
         "sector", "year", F.lit("gain").alias("leader_kind"), "ticker", F.col("change_pct").cast("decimal(38,5)").alias("value")

@@ -14,7 +14,8 @@ threshold)`` of its first few months form a blocking key. Two similar
 companies differ by at most one cell in each blocked month, so exploding one
 side to its neighbouring cells and equi-joining on (year, mask, cells) meets
 every similar ordered pair exactly once; the full month-by-month test then
-runs only on those candidates.
+runs only on those candidates. The small per-company table feeding both
+sides is checkpointed once, so the feed is read once.
 """
 
 from __future__ import annotations
@@ -22,14 +23,14 @@ from __future__ import annotations
 import itertools
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions import format_pair_line, pair_label, pct_change
 from marketframe.operators.bars import current_bars, filter_date_range
 from marketframe.operators.sectors import attach_company
 from marketframe.schemas import PERCENT
-from marketframe.session import checkpoint_root
+from marketframe.session import checkpoint_root, materialize
 
 MONTHS = list(range(1, 13))
 
@@ -109,7 +110,7 @@ def similar_vector_pairs(
     dims = max(0, min(block_months, min_months))
     eligible = vectors.where(F.col("n_months") >= min_months)
     cells = [_cell(F.get(F.col("values"), d), t).alias(f"c{d}") for d in range(dims)]
-    base = eligible.select("name", "year", "mask", "n_months", "months", "changes", "values", *cells)
+    base = materialize(eligible.select("name", "year", "mask", "n_months", "months", "changes", "values", *cells))
 
     build = base.select(
         F.col("name").alias("name_b"),
@@ -154,9 +155,11 @@ def month_pair_gaps(monthly: DataFrame, threshold=1, min_months: int = 6) -> Dat
     with the probing side replicated to the three neighbouring cells.
     """
     t = _dec(threshold)
-    counts = monthly.groupBy("name", "year").agg(F.count(F.lit(1)).cast("int").alias("n_months"))
-    rows = monthly.join(counts, ["name", "year"]).where(F.col("n_months") >= min_months)
-    rows = rows.select("name", "year", "month", "change_pct", "n_months", _cell(F.col("change_pct"), t).alias("cell"))
+    per_company = F.count(F.lit(1)).over(Window.partitionBy("name", "year")).cast("int")
+    rows = monthly.withColumn("n_months", per_company).where(F.col("n_months") >= min_months)
+    rows = materialize(
+        rows.select("name", "year", "month", "change_pct", "n_months", _cell(F.col("change_pct"), t).alias("cell"))
+    )
     b = rows.select(F.col("name").alias("name_b"), "year", "month", F.col("change_pct").alias("change_b"), "n_months", "cell")
     a = rows.select(F.col("name").alias("name_a"), "year", "month", F.col("change_pct").alias("change_a"), "n_months", "cell")
     if t != 0:

@@ -30,7 +30,7 @@ from marketframe.operators.similarity import similar_vector_pairs, ticker_month_
 from marketframe.plans import curation, reports
 from marketframe.session import build_session
 from marketframe.sources.files import save_report_table, write_csv, write_table, write_text_report
-from marketframe.sources.tables import read_bar_feed, read_feed_lines, read_listings
+from marketframe.sources.tables import read_bar_feed, read_listings
 
 
 def run_ticker_summary(spark: SparkSession, prices: str, output: str, table: str = "ticker_summary") -> None:

@@ -14,15 +14,10 @@ from pyspark.sql import functions as F
 from marketframe.functions import pct_change, plain_decimal_text
 from marketframe.operators.bars import current_bars, filter_date_range
 from marketframe.operators.cleaning import clean_company_table
-from marketframe.operators.sectors import (
-    sector_daily_quote,
-    sector_period_change,
-    sector_ticker_years,
-    sector_year_maxima,
-    sector_year_summary,
-)
+from marketframe.operators.sectors import sector_ticker_years, sector_year_maxima, sector_year_summary
 from marketframe.operators.streaks import direction_runs, streak_from_key, streak_key
 from marketframe.schemas import PERCENT
+from marketframe.session import materialize
 
 TICKER_SUMMARY_COLUMNS = [
     "ticker", "first_date", "last_date", "change_pct", "max_high", "min_low", "streak_days", "streak_year",
@@ -78,20 +73,6 @@ def _range_bars(feed: DataFrame, start: str | None, end: str | None) -> DataFram
     return bars
 
 
-def sector_year_frames(
-    feed: DataFrame,
-    listings: DataFrame,
-    start: str | None = "2009-01-01",
-    end: str | None = "2018-12-31",
-) -> tuple[DataFrame, DataFrame]:
-    """Sector-year changes and per-ticker yearly stats (with sector), sharing one bar scan."""
-    bars = _range_bars(feed, start, end)
-    companies = clean_company_table(listings)
-    changes = sector_period_change(sector_daily_quote(bars, companies), "year")
-    ticker_years = sector_ticker_years(bars, companies)
-    return changes, ticker_years
-
-
 def sector_year_report(
     feed: DataFrame,
     listings: DataFrame,
@@ -111,8 +92,9 @@ def sector_year_report(
         return sector_year_summary(ticker_years).select(*SECTOR_YEAR_COLUMNS)
     if ties != "all":
         raise ValueError("ties must be 'first' or 'all'")
-    changes, ticker_years = sector_year_frames(feed, listings, start, end)
-    head = changes.select("sector", "year", "change_pct")
+    bars = _range_bars(feed, start, end)
+    ticker_years = materialize(sector_ticker_years(bars, clean_company_table(listings)))
+    head = sector_year_summary(ticker_years).select("sector", "year", "change_pct")
     maxima = sector_year_maxima(ticker_years)
     tagged = ticker_years.join(maxima, ["sector", "year"])
     gainers = tagged.where(F.col("change_pct") == F.col("max_change")).select(

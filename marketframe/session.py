@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC dates, adaptive execution (runtime partition
 # coalescing, skew-join splitting, broadcast conversion) and no web UI.
@@ -46,3 +46,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where a small intermediate (one row per company-year or ticker-year)
+    feeds both sides of a self-join: without it Spark would scan and resolve
+    the whole feed once per side. The copy is reliable, so losing an executor
+    does not force recomputing the feed.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
