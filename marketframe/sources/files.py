@@ -121,8 +121,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), orde
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
-    """Write CSV files without header or index, quoting fields that need it."""
-    df.write.mode("overwrite").option("header", header).csv(path)
+    """Write CSV files without header or index; fields with commas or quotes are quoted, quotes doubled."""
+    df.write.mode("overwrite").option("header", header).option("escape", '"').csv(path)
 
 
 def write_sorted_csv(df: DataFrame, path: str, order_by: Sequence[str], header: bool = False) -> None:
@@ -132,7 +132,7 @@ def write_sorted_csv(df: DataFrame, path: str, order_by: Sequence[str], header:
     one contiguous key range, sorted.
     """
     out = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    out.write.mode("overwrite").option("header", header).csv(path)
+    out.write.mode("overwrite").option("header", header).option("escape", '"').csv(path)
 
 
 def write_text_report(df: DataFrame, path: str, order_by: Sequence[Column | str], column: str = "line", single_file: bool = True) -> None:
