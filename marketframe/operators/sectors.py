@@ -166,14 +166,20 @@ def sector_year_leaders_all_ties(ticker_years: DataFrame) -> DataFrame:
     return gains.unionByName(volumes)
 
 
-def sector_year_top_gainers_k(ticker_years: DataFrame, k: int = 5) -> DataFrame:
+def sector_year_top_gainers_k(ticker_years: DataFrame, k: int = 5, slices: int = 64) -> DataFrame:
     """Per sector and year: the ``k`` best yearly changes, ranked by change then ticker.
 
-    The window's partitions are sector-years of per-ticker rows, a small
-    multiple of the number of tickers.
+    Ranking runs in two rounds so no window partition holds a whole sector:
+    first the top ``k`` within each (sector, year, hash slice of the ticker),
+    then the top ``k`` among those ``slices * k`` candidates per sector-year.
     """
-    w = Window.partitionBy("sector", "year").orderBy(F.col("change_pct").desc(), F.col("ticker"))
-    ranked = ticker_years.where(F.col("change_pct").isNotNull()).withColumn("rank", F.row_number().over(w))
+    order = [F.col("change_pct").desc(), F.col("ticker")]
+    present = ticker_years.where(F.col("change_pct").isNotNull()).select("sector", "year", "ticker", "change_pct")
+    sliced = present.withColumn("slice", F.pmod(F.xxhash64("ticker"), F.lit(slices)))
+    local = Window.partitionBy("sector", "year", "slice").orderBy(*order)
+    candidates = sliced.withColumn("r", F.row_number().over(local)).where(F.col("r") <= k).drop("r", "slice")
+    overall = Window.partitionBy("sector", "year").orderBy(*order)
+    ranked = candidates.withColumn("rank", F.row_number().over(overall))
     return ranked.where(F.col("rank") <= k).select("sector", "year", F.col("rank").cast("int"), "ticker", "change_pct")
 
 
