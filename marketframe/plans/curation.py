@@ -1,15 +1,20 @@
 """Curation jobs: the curated bar table, batch upserts and the parsed text drops.
 
 Keyed upserts are kept as an append-only log of merged batches on shared
-storage: batch ``b`` is written to its own ``batch_id=b`` folder (so a
-replay overwrites exactly what it wrote before), and only records that beat
-the stored version of their key are appended. The current table is the
-latest record per key over the log, which ``read_keyed_log`` resolves and
-``compact_keyed_log`` can materialise. No input file is ever changed.
+storage: every attempt at batch ``b`` writes a new ``batch_id=b/attempt=..``
+folder and readers use the latest committed attempt of each batch, so a
+replayed batch replaces what an interrupted attempt wrote without anything
+being deleted. Only records that beat the stored version of their key are
+appended. The current table is the latest record per key over the log, which
+``read_keyed_log`` resolves and ``compact_keyed_log`` can materialise. No
+input file is ever changed.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -25,8 +30,10 @@ from marketframe.sources.tables import read_bar_feed, read_feed_lines
 def load_curated_bars(spark: SparkSession, feed_path: str, output_path: str, quarantine_path: str) -> DataFrame:
     """Read the feed with its schema, quarantine incomplete records and write the curated table.
 
-    The curated table is partitioned by trade year and replaced on a rerun,
-    so a rerun gives the same rows. Returns the curated table as written.
+    ``output_path`` and ``quarantine_path`` must be new folders; the jobs
+    give each run its own folder and point the table at the newest, so a
+    rerun replaces what the table shows and gives the same rows. Returns the
+    curated table as written.
     """
     feed = read_bar_feed(spark, feed_path)
     write_table(malformed_bar_rows(feed), quarantine_path)
@@ -65,7 +72,7 @@ def merged_batches(spark: SparkSession, table_path: str) -> list[int]:
 
 def read_keyed_log(spark: SparkSession, table_path: str, columns: list[str] = BAR_COLUMNS) -> DataFrame:
     """The current table of a keyed log: the latest record per (ticker, trade_date)."""
-    log = spark.read.parquet(table_path)
+    log = read_batches(spark, table_path)
     values = [c for c in columns if c not in (*KEY, "received_at")]
     return latest_per_key(log, KEY, "received_at", values).select(*columns)
 
@@ -84,17 +91,30 @@ def merge_batch(spark: SparkSession, records: DataFrame, table_path: str, batch_
     """
     delta = latest_per_key(records, KEY, "received_at", BAR_VALUES)
     if has_table:
-        stored = spark.read.parquet(table_path).where(F.col("batch_id") < batch_id)
+        stored = read_batches(spark, table_path).where(F.col("batch_id") < batch_id)
         newest = stored.groupBy(*KEY).agg(F.max("received_at").alias("_stored"))
         delta = delta.join(newest, KEY, "left").where(
             F.col("_stored").isNull() | (F.col("received_at") > F.col("_stored"))
         ).drop("_stored")
-    delta.select(*BAR_COLUMNS).write.mode("overwrite").parquet(batch_partition(table_path, batch_id))
+    write_batch(delta.select(*BAR_COLUMNS), table_path, batch_id)
 
 
 def batch_partition(table_path: str, batch_id: int) -> str:
-    """Folder of one batch in a log partitioned by ``batch_id``; writing it replaces only that batch."""
-    return f"{table_path.rstrip('/')}/batch_id={batch_id}"
+    """A new folder for one attempt at one batch of a log partitioned by ``batch_id`` and ``attempt``."""
+    attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+    return f"{table_path.rstrip('/')}/batch_id={batch_id}/attempt={attempt}"
+
+
+def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
+    """Write one attempt at a batch into its own new folder."""
+    df.write.parquet(batch_partition(table_path, batch_id))
+
+
+def read_batches(spark: SparkSession, table_path: str) -> DataFrame:
+    """All rows of a batch log, taking for each batch only its latest committed attempt."""
+    log = spark.read.parquet(table_path)
+    latest = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return log.join(F.broadcast(latest), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def bar_upsert_merge(
@@ -106,9 +126,9 @@ def bar_upsert_merge(
 ) -> DataFrame:
     """Apply the feed as upserts in batches of ascending arrival time, resuming after the last merged batch.
 
-    Incomplete records go to the quarantine (one partition per batch). A
-    replayed batch rewrites its own partitions with the same rows, so it
-    changes nothing. Returns the current table.
+    Incomplete records go to the quarantine (one folder per batch). A
+    replayed batch writes a new attempt with the same rows, so it changes
+    nothing. Returns the current table.
     """
     batch_ids = sorted(r["b"] for r in feed.select(arrival_batch(batch_days).alias("b")).distinct().collect())
     done = set(merged_batches(spark, table_path))
@@ -116,7 +136,7 @@ def bar_upsert_merge(
         if b in done:
             continue
         batch = feed.where(arrived_in_batch(b, batch_days))
-        malformed_bar_rows(batch).write.mode("overwrite").parquet(batch_partition(quarantine_path, b))
+        write_batch(malformed_bar_rows(batch), quarantine_path, b)
         accepted = curated_bars_input(batch)
         merge_batch(spark, accepted, table_path, b, has_table=bool(done))
         done.add(b)

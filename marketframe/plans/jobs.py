@@ -1,17 +1,19 @@
 """Command-line jobs: read inputs from given locations, write outputs to given locations.
 
-Each job reads its inputs with the typed readers, never changes or deletes
-them, and replaces its own outputs, so a rerun gives the same result::
+Each job reads its inputs with the typed readers and never changes or
+deletes anything. Each run writes a new ``run-<time>-<id>`` folder under its
+output location and returns it; report tables are re-pointed at the newest
+run, so a rerun replaces what they show and gives the same rows::
 
     python -m marketframe.plans.jobs ticker-summary --prices P --output O
     python -m marketframe.plans.jobs sector-year-report --prices P --companies L --output O
     python -m marketframe.plans.jobs similar-companies --prices P --companies L --output O
-    python -m marketframe.plans.jobs curate-bars --prices P --output O --quarantine Q
+    python -m marketframe.plans.jobs curate-bars --prices P --output O
     python -m marketframe.plans.jobs clean-companies --companies L --output O
     python -m marketframe.plans.jobs split-drops --lines D --output O
     python -m marketframe.plans.jobs scaled-dataset --prices P --output O --n-any N [--n-period M]
 
-Report tables are external tables over their output folders, written in
+Report tables are external tables over their run folders, written in
 report order.
 """
 
@@ -29,69 +31,92 @@ from marketframe.operators.similarity import company_month_change, company_vecto
 from marketframe.operators.similarity import similar_vector_pairs, ticker_month_changes
 from marketframe.plans import curation, reports
 from marketframe.session import build_session
-from marketframe.sources.files import save_report_table, write_csv, write_table, write_text_report
+from marketframe.sources.files import (
+    new_run_folder,
+    point_table,
+    save_report_table,
+    write_csv,
+    write_table,
+    write_text_report,
+)
 from marketframe.sources.tables import read_bar_feed, read_listings
 
 
-def run_ticker_summary(spark: SparkSession, prices: str, output: str, table: str = "ticker_summary") -> None:
+def run_ticker_summary(spark: SparkSession, prices: str, output: str, table: str = "ticker_summary") -> str:
     """Per-ticker summary, stored ordered by last date descending, then ticker."""
+    run = new_run_folder(output)
     report = reports.ticker_summary(read_bar_feed(spark, prices))
-    save_report_table(report, table, output, [F.col("last_date").desc(), F.col("ticker")])
+    save_report_table(report, table, run, [F.col("last_date").desc(), F.col("ticker")])
+    return run
 
 
 def run_sector_year_report(
     spark: SparkSession, prices: str, companies: str, output: str, ties: str = "first", table: str = "sector_year_report"
-) -> None:
+) -> str:
     """Sector-year report for 2009-2018, stored ordered by sector and year (and leaders with all ties)."""
+    run = new_run_folder(output)
     report = reports.sector_year_report(read_bar_feed(spark, prices), read_listings(spark, companies), ties=ties)
     order = ["sector", "year"] + (["top_gainer", "top_volume_ticker"] if ties == "all" else [])
-    save_report_table(report, table, output, order)
+    save_report_table(report, table, run, order)
+    return run
 
 
-def run_sector_year_text(spark: SparkSession, prices: str, companies: str, output: str) -> None:
+def run_sector_year_text(spark: SparkSession, prices: str, companies: str, output: str) -> str:
     """The sector-year report as one tab-separated text file, ordered by sector and year."""
+    run = new_run_folder(output)
     report = reports.sector_year_report(read_bar_feed(spark, prices), read_listings(spark, companies))
-    write_text_report(reports.sector_year_report_lines(report), output, ["sector", "year"])
+    write_text_report(reports.sector_year_report_lines(report), run, ["sector", "year"])
+    return run
 
 
 def run_similar_companies(
     spark: SparkSession, prices: str, companies: str, output: str, year: int = 2017, table: str = "similar_companies"
-) -> None:
-    """Similar pairs of a year, one row per pair and month, plus readable lines under ``output``/lines."""
+) -> str:
+    """Similar pairs of a year, one row per pair and month, plus readable lines under the run's ``lines``."""
+    run = new_run_folder(output)
     feed, listings = read_bar_feed(spark, prices), read_listings(spark, companies)
     monthly = company_month_change(ticker_month_changes(feed, year), clean_company_table(listings))
     pairs = similar_vector_pairs(company_vectors(monthly))
     detail = pair_month_detail(pairs).drop("year")
-    save_report_table(detail, table, f"{output}/months", ["pair_label", "month"])
-    write_text_report(pair_lines(pairs), f"{output}/lines", ["name_a", "name_b"], single_file=False)
+    save_report_table(detail, table, f"{run}/months", ["pair_label", "month"])
+    write_text_report(pair_lines(pairs), f"{run}/lines", ["name_a", "name_b"], single_file=False)
+    return run
 
 
-def run_curate_bars(spark: SparkSession, prices: str, output: str, quarantine: str, flagged: str | None = None) -> None:
-    """Curated bar table (partitioned by trade year), its quarantine and optionally the consistency flags."""
-    curation.load_curated_bars(spark, prices, output, quarantine)
-    if flagged:
-        write_table(bar_consistency_check(read_bar_feed(spark, prices)), flagged)
+def run_curate_bars(spark: SparkSession, prices: str, output: str, table: str = "curated_bars") -> str:
+    """Curated bar table (partitioned by trade year), its quarantine and the consistency flags."""
+    run = new_run_folder(output)
+    curation.load_curated_bars(spark, prices, f"{run}/bars", f"{run}/quarantine")
+    write_table(bar_consistency_check(read_bar_feed(spark, prices)), f"{run}/flagged")
+    point_table(spark, table, f"{run}/bars")
+    return run
 
 
-def run_clean_companies(spark: SparkSession, companies: str, output: str) -> None:
+def run_clean_companies(spark: SparkSession, companies: str, output: str) -> str:
     """Cleaned company table as headerless CSV."""
-    write_csv(clean_company_table(read_listings(spark, companies)), output, header=False)
+    run = new_run_folder(output)
+    write_csv(clean_company_table(read_listings(spark, companies)), run, header=False)
+    return run
 
 
-def run_split_drops(spark: SparkSession, lines: str, output: str) -> None:
+def run_split_drops(spark: SparkSession, lines: str, output: str) -> str:
     """Typed bars, company rows and rejected lines of the raw text drops."""
-    curation.split_feed_drops(spark, lines, f"{output}/prices", f"{output}/companies", f"{output}/quarantine")
+    run = new_run_folder(output)
+    curation.split_feed_drops(spark, lines, f"{run}/prices", f"{run}/companies", f"{run}/quarantine")
+    return run
 
 
 def run_scaled_dataset(
     spark: SparkSession, prices: str, output: str, n_any: int, n_period: int | None = None,
     start: str = "2009-01-01", end: str = "2018-12-31", seed: int = 0,
-) -> None:
+) -> str:
     """A shuffled, seeded input of a chosen size as headerless CSV in shuffled order."""
+    run = new_run_folder(output)
     feed = read_bar_feed(spark, prices)
     out = sampling.build_scaled_dataset(feed, n_any, (start, end), n_period, seed)
     ordered = out.repartitionByRange("position").sortWithinPartitions("position").drop("position")
-    write_csv(ordered, output, header=False)
+    write_csv(ordered, run, header=False)
+    return run
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -101,25 +126,27 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--companies")
     parser.add_argument("--lines")
     parser.add_argument("--output", required=True)
-    parser.add_argument("--quarantine")
     parser.add_argument("--ties", default="first")
     parser.add_argument("--year", type=int, default=2017)
     parser.add_argument("--n-any", type=int, default=0)
     parser.add_argument("--n-period", type=int)
     parser.add_argument("--seed", type=int, default=0)
+    parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints when the session sets none")
     a = parser.parse_args(argv)
     spark = build_session(f"marketframe-{a.job}")
+    if a.checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.conf.set("spark.checkpoint.dir", a.checkpoint_dir)
     jobs = {
         "ticker-summary": lambda: run_ticker_summary(spark, a.prices, a.output),
         "sector-year-report": lambda: run_sector_year_report(spark, a.prices, a.companies, a.output, a.ties),
         "sector-year-text": lambda: run_sector_year_text(spark, a.prices, a.companies, a.output),
         "similar-companies": lambda: run_similar_companies(spark, a.prices, a.companies, a.output, a.year),
-        "curate-bars": lambda: run_curate_bars(spark, a.prices, a.output, a.quarantine or f"{a.output}-quarantine"),
+        "curate-bars": lambda: run_curate_bars(spark, a.prices, a.output),
         "clean-companies": lambda: run_clean_companies(spark, a.companies, a.output),
         "split-drops": lambda: run_split_drops(spark, a.lines, a.output),
         "scaled-dataset": lambda: run_scaled_dataset(spark, a.prices, a.output, a.n_any, a.n_period, seed=a.seed),
     }
-    jobs[a.job]()
+    print(jobs[a.job]())
 
 
 if __name__ == "__main__":

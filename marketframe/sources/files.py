@@ -1,14 +1,18 @@
 """CSV and text files, catalog tables and report sinks.
 
 Sources are registered as *external* tables over their folders, so dropping a
-table never deletes the input. Report writers keep a requested order by
-range-partitioning and sorting within partitions; only small reports are
-written as a single file.
+table never deletes the input. Writers never replace existing files: they
+fail on an existing folder, and ``new_run_folder`` gives each run of a job
+its own folder under the output location, with the report table pointed at
+the newest. Report writers keep a requested order by range-partitioning and
+sorting within partitions; only small reports are written as a single file.
 """
 
 from __future__ import annotations
 
 import contextlib
+import time
+import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,16 +109,32 @@ def scoped_views(spark: SparkSession, **frames: DataFrame) -> Iterator[None]:
             spark.catalog.dropTempView(name)
 
 
+def new_run_folder(output: str) -> str:
+    """A new folder for one run of a job under its output location."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{output.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def point_table(spark: SparkSession, name: str, path: str, source: str = "parquet") -> DataFrame:
+    """(Re)register ``name`` as an external table over ``path``; the previous definition's files stay."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"table {name} is not an external table; refusing to replace it")
+        spark.sql(f"DROP TABLE {name}")
+    return spark.catalog.createTable(name, path=path, source=source)
+
+
 def save_report_table(df: DataFrame, name: str, path: str, order_by: Sequence[Column | str] = ()) -> None:
-    """Store a result as an external table at ``path`` (replacing it), rows written in ``order_by`` order."""
+    """Write a result to the new folder ``path`` in ``order_by`` order and point table ``name`` at it."""
     out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").option("path", path).saveAsTable(name)
+    out.write.parquet(path)
+    point_table(df.sparkSession, name, path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), order_by: Sequence[Column | str] = ()) -> None:
-    """Write Parquet at ``path``, replacing what is there; optionally partitioned and ordered."""
+    """Write Parquet to the new folder ``path``; optionally partitioned and ordered."""
     out = df.orderBy(*order_by) if order_by else df
-    writer = out.write.mode("overwrite")
+    writer = out.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -122,7 +142,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), orde
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """Write CSV files without header or index; fields with commas or quotes are quoted, quotes doubled."""
-    df.write.mode("overwrite").option("header", header).option("escape", '"').csv(path)
+    df.write.option("header", header).option("escape", '"').csv(path)
 
 
 def write_sorted_csv(df: DataFrame, path: str, order_by: Sequence[str], header: bool = False) -> None:
@@ -132,7 +152,7 @@ def write_sorted_csv(df: DataFrame, path: str, order_by: Sequence[str], header:
     one contiguous key range, sorted.
     """
     out = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    out.write.mode("overwrite").option("header", header).option("escape", '"').csv(path)
+    out.write.option("header", header).option("escape", '"').csv(path)
 
 
 def write_text_report(df: DataFrame, path: str, order_by: Sequence[Column | str], column: str = "line", single_file: bool = True) -> None:
@@ -140,4 +160,4 @@ def write_text_report(df: DataFrame, path: str, order_by: Sequence[Column | str]
     out = df.orderBy(*order_by).select(column)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+    out.write.text(path)

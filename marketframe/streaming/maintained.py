@@ -1,9 +1,10 @@
 """Structured Streaming jobs that keep curated tables and reports current.
 
 The feed is read as a stream; no record is dropped for lateness. Each
-micro-batch (``foreachBatch``) does three things, all keyed by the batch id
-so a batch replayed after a failure rewrites exactly the folders it wrote
-before:
+micro-batch (``foreachBatch``) does three things, each written to a new
+folder for that attempt at that batch; readers take the latest committed
+attempt of each batch, so a batch replayed after a failure replaces what the
+interrupted attempt wrote and nothing is deleted:
 
 1. records missing a value the job needs go to the quarantine;
 2. the other records are merged into a keyed bar store (a log of batches on
@@ -30,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from marketframe.functions import all_not_null, any_null
 from marketframe.operators.bars import arrival_lag_days, latest_per_key
 from marketframe.operators.sectors import sector_daily_quote
-from marketframe.plans.curation import batch_partition, merge_batch, read_keyed_log
+from marketframe.plans.curation import merge_batch, read_batches, read_keyed_log, write_batch
 from marketframe.plans.reports import sector_year_report, summarise_tickers
 from marketframe.schemas import BAR_COLUMNS, BAR_FEED, FEED_LINES
 from marketframe.sources.feed_text import classify_lines, company_rows, price_rows, rejected_lines
@@ -70,7 +71,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_result_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The current result table of a result log: per key, the entry of the latest batch."""
-    log = spark.read.parquet(path)
+    log = read_batches(spark, path)
     values = [c for c in log.columns if c not in (*keys, "batch_id")]
     return latest_per_key(log, keys, "batch_id", values).select(*keys, *values)
 
@@ -100,13 +101,13 @@ def maintain_from_store(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.where(any_null(needed)).write.mode("overwrite").parquet(batch_partition(f"{root}/quarantine", batch_id))
+        write_batch(batch.where(any_null(needed)), f"{root}/quarantine", batch_id)
         accepted = batch.where(all_not_null(needed))
         store_path = f"{root}/store"
         merge_batch(spark, accepted, store_path, batch_id, has_table=_exists(spark, store_path))
         keys = touched(accepted).distinct()
         store = read_keyed_log(spark, store_path)
-        recompute(store, keys).write.mode("overwrite").parquet(batch_partition(f"{root}/result", batch_id))
+        write_batch(recompute(store, keys), f"{root}/result", batch_id)
         batch.unpersist()
 
     return _run(feed_stream, apply, f"{root}/checkpoint", once)
@@ -119,7 +120,7 @@ def stream_bar_upsert(feed_stream: DataFrame, root: str, once: bool = True) -> S
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.where(any_null(needed)).write.mode("overwrite").parquet(batch_partition(f"{root}/quarantine", batch_id))
+        write_batch(batch.where(any_null(needed)), f"{root}/quarantine", batch_id)
         store_path = f"{root}/store"
         merge_batch(spark, batch.where(all_not_null(needed)), store_path, batch_id, has_table=_exists(spark, store_path))
         batch.unpersist()
@@ -183,7 +184,7 @@ def stream_arrival_lag_histogram(feed_stream: DataFrame, root: str, once: bool =
     counts = arrival_lag_days(feed_stream).groupBy("lag_days").agg(F.count(F.lit(1)).alias("records"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_partition(f"{root}/result", batch_id))
+        write_batch(batch, f"{root}/result", batch_id)
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -199,9 +200,9 @@ def stream_feed_quarantine(lines_stream: DataFrame, root: str, once: bool = True
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         classified = classify_lines(batch).persist()
-        price_rows(classified).write.mode("overwrite").parquet(batch_partition(f"{root}/prices", batch_id))
-        company_rows(classified).write.mode("overwrite").parquet(batch_partition(f"{root}/companies", batch_id))
-        rejected_lines(classified).write.mode("overwrite").parquet(batch_partition(f"{root}/quarantine", batch_id))
+        write_batch(price_rows(classified), f"{root}/prices", batch_id)
+        write_batch(company_rows(classified), f"{root}/companies", batch_id)
+        write_batch(rejected_lines(classified), f"{root}/quarantine", batch_id)
         classified.unpersist()
 
     return _run(lines_stream, apply, f"{root}/checkpoint", once)
@@ -209,4 +210,4 @@ def stream_feed_quarantine(lines_stream: DataFrame, root: str, once: bool = True
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
     """All rows of an append log written one folder per batch, without the batch column."""
-    return spark.read.parquet(path).drop("batch_id")
+    return read_batches(spark, path).drop("batch_id")

@@ -12,8 +12,11 @@ from marketframe.sources.files import read_stocks_csv
 def test_ticker_summary_job_writes_an_ordered_table(spark, sf0001):
     out = os.path.join(tempfile.mkdtemp(prefix="run-"), "summary")
     before = os.path.getmtime(os.path.join(sf0001, "bar_feed.parquet"))
-    jobs.run_ticker_summary(spark, os.path.join(sf0001, "bar_feed.parquet"), out, table="summary_test")
+    first = jobs.run_ticker_summary(spark, os.path.join(sf0001, "bar_feed.parquet"), out, table="summary_test")
+    out = jobs.run_ticker_summary(spark, os.path.join(sf0001, "bar_feed.parquet"), out, table="summary_test")
+    assert first != out and os.path.exists(first)
     rows = spark.table("summary_test").collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, spark.read.parquet(first).collect()))
     assert rows and len({r["ticker"] for r in rows}) == len(rows)
     ordered = spark.read.parquet(out).collect()
     keys = [(-r["last_date"].toordinal(), r["ticker"]) for r in ordered]
@@ -22,16 +25,16 @@ def test_ticker_summary_job_writes_an_ordered_table(spark, sf0001):
 
 
 def test_clean_companies_round_trip_keeps_names(spark, sf0001):
-    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "companies")
-    jobs.run_clean_companies(spark, os.path.join(sf0001, "listings.parquet"), out)
+    out = jobs.run_clean_companies(spark, os.path.join(sf0001, "listings.parquet"), tempfile.mkdtemp(prefix="run-"))
     back = read_stocks_csv(spark, out)
     assert back.count() > 0
     assert back.where("name like '%,%'").count() == 0
 
 
 def test_sector_year_text_is_one_ordered_file(spark, sf0001):
-    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "text")
-    jobs.run_sector_year_text(spark, os.path.join(sf0001, "bar_feed.parquet"), os.path.join(sf0001, "listings.parquet"), out)
+    out = jobs.run_sector_year_text(
+        spark, os.path.join(sf0001, "bar_feed.parquet"), os.path.join(sf0001, "listings.parquet"), tempfile.mkdtemp(prefix="run-")
+    )
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(parts) == 1
     lines = open(os.path.join(out, parts[0]), encoding="utf-8").read().splitlines()
