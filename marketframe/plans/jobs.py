@@ -12,6 +12,8 @@ run, so a rerun replaces what they show and gives the same rows::
     python -m marketframe.plans.jobs clean-companies --companies L --output O
     python -m marketframe.plans.jobs split-drops --lines D --output O
     python -m marketframe.plans.jobs scaled-dataset --prices P --output O --n-any N [--n-period M]
+    python -m marketframe.plans.jobs export-series --prices P --output O
+    python -m marketframe.plans.jobs shuffle-rows --prices P --output O [--seed S]
 
 Report tables are external tables over their run folders, written in
 report order.
@@ -25,7 +27,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators import sampling
-from marketframe.operators.bars import bar_consistency_check
+from marketframe.operators.bars import bar_consistency_check, curated_bars
 from marketframe.operators.cleaning import clean_company_table
 from marketframe.operators.similarity import company_month_change, company_vectors, pair_lines, pair_month_detail
 from marketframe.operators.similarity import similar_vector_pairs, ticker_month_changes
@@ -119,6 +121,21 @@ def run_scaled_dataset(
     return run
 
 
+def run_export_series(spark: SparkSession, prices: str, output: str) -> str:
+    """Each ticker's curated daily series as CSV files ordered by ticker, then date."""
+    run = new_run_folder(output)
+    curation.export_sorted_series(curated_bars(read_bar_feed(spark, prices)), run)
+    return run
+
+
+def run_shuffle_rows(spark: SparkSession, prices: str, output: str, seed: int = 0) -> str:
+    """The feed in a seeded random order, written as Parquet in position order."""
+    run = new_run_folder(output)
+    shuffled = sampling.shuffle_rows(read_bar_feed(spark, prices), seed)
+    shuffled.repartitionByRange("position").sortWithinPartitions("position").write.parquet(run)
+    return run
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="marketframe")
     parser.add_argument("job")
@@ -144,6 +161,8 @@ def main(argv: list[str] | None = None) -> None:
         "curate-bars": lambda: run_curate_bars(spark, a.prices, a.output),
         "clean-companies": lambda: run_clean_companies(spark, a.companies, a.output),
         "split-drops": lambda: run_split_drops(spark, a.lines, a.output),
+        "export-series": lambda: run_export_series(spark, a.prices, a.output),
+        "shuffle-rows": lambda: run_shuffle_rows(spark, a.prices, a.output, a.seed),
         "scaled-dataset": lambda: run_scaled_dataset(spark, a.prices, a.output, a.n_any, a.n_period, seed=a.seed),
     }
     print(jobs[a.job]())

@@ -40,3 +40,16 @@ def test_sector_year_text_is_one_ordered_file(spark, sf0001):
     lines = open(os.path.join(out, parts[0]), encoding="utf-8").read().splitlines()
     keys = [(l.split("\t")[0], int(l.split("\t")[1])) for l in lines]
     assert keys == sorted(keys) and all(len(l.split("\t")) == 7 for l in lines)
+
+
+def test_shuffle_job_writes_rows_in_position_order(spark, sf0001):
+    out = jobs.run_shuffle_rows(spark, os.path.join(sf0001, "bar_feed.parquet"), tempfile.mkdtemp(prefix="run-"), seed=3)
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    positions = [p for f in parts for p in spark.read.parquet(os.path.join(out, f)).select("position").toPandas()["position"]]
+    assert positions == sorted(positions) == list(range(1, len(positions) + 1))
+    assert len(positions) == spark.read.parquet(os.path.join(sf0001, "bar_feed.parquet")).count()
+
+
+def test_scaled_dataset_job_writes_headerless_csv(spark, sf0001):
+    out = jobs.run_scaled_dataset(spark, os.path.join(sf0001, "bar_feed.parquet"), tempfile.mkdtemp(prefix="run-"), 50, 20, seed=1)
+    assert spark.read.csv(out).count() == 70
