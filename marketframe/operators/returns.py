@@ -6,7 +6,7 @@ group's first and last close without joining back to the bars.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions import pct_change
@@ -77,3 +77,31 @@ def ticker_year_volume(bars: DataFrame) -> DataFrame:
         F.sum("volume").cast("bigint").alias("total_volume"),
         F.count(F.lit(1)).alias("n_days"),
     )
+
+
+def ticker_max_drawdown(bars: DataFrame) -> DataFrame:
+    """Per ticker: the largest fall of the close from a running peak, in percent, with peak and trough days.
+
+    ``drawdown_pct`` is ``(trough - peak) / peak * 100`` (0 when the close
+    never fell below an earlier peak); the earliest trough wins a tie, and
+    the peak is the latest day before it with the peak close. The running
+    peak is one window per ticker over current bars, which hold one row per
+    calendar day, so a partition is bounded by the calendar.
+    """
+    w = Window.partitionBy("ticker").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    peaks = bars.select(
+        "ticker",
+        "trade_date",
+        "close",
+        F.max("close").over(w).alias("peak"),
+        F.max_by("trade_date", F.struct("close", "trade_date")).over(w).alias("peak_date"),
+    )
+    dd = peaks.select("*", pct_change("peak", "close").alias("dd"))
+    key = F.struct(F.col("dd"), F.col("trade_date"))
+    worst = dd.where(F.col("dd").isNotNull()).groupBy("ticker").agg(F.min(F.struct(key.alias("k"), "peak_date")).alias("w"))
+    return worst.select(
+        "ticker",
+        F.col("w.k.dd").alias("drawdown_pct"),
+        F.col("w.peak_date").alias("peak_date"),
+        F.col("w.k.trade_date").alias("trough_date"),
+    )

@@ -207,6 +207,11 @@ def ticker_month_returns(spark: SparkSession, folder: str) -> DataFrame:
     return r.select("ticker", F.col("year").cast("int"), F.col("month").cast("int"), "change_pct")
 
 
+def ticker_max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    bars = B.current_bars(_feed(spark, folder), ("close",), ("close",))
+    return R.ticker_max_drawdown(bars)
+
+
 def ticker_year_volume(spark: SparkSession, folder: str) -> DataFrame:
     bars = B.current_bars(_feed(spark, folder), ("volume",), ("volume",))
     return R.ticker_year_volume(bars).select("ticker", F.col("year").cast("int"), "total_volume", "n_days")
