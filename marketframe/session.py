@@ -33,12 +33,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Streaming checkpoints, lineage cuts and staged tables live under it, so
-    they survive the loss of an executor. It must be set on the session.
+    they survive the loss of an executor. When the session sets none, a
+    ``_checkpoints`` folder under the warehouse directory (shared storage on a
+    cluster) is used and recorded on the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
