@@ -219,3 +219,21 @@ def approx_sector_year_change_quantiles(ticker_years: DataFrame, accuracy: int =
         F.col("q")[2].cast(PERCENT).alias("q75"),
         "n",
     )
+
+
+def sector_rolling_change(quotes: DataFrame, days: int = 20) -> DataFrame:
+    """Per sector and trading day: change of the quote over the sector's previous ``days`` trading days.
+
+    ``base_quote`` is the quote ``days`` of the sector's own trading days
+    earlier; the change is null until the sector has that many earlier days.
+    One window per sector over daily quotes, whose size the calendar bounds.
+    """
+    w = Window.partitionBy("sector").orderBy("trade_date")
+    base = F.lag("quote", days).over(w)
+    return quotes.select("sector", "trade_date", "quote", base.alias("base_quote")).select(
+        "sector",
+        "trade_date",
+        "quote",
+        "base_quote",
+        pct_change("base_quote", "quote", QUOTE_DIVISION_PRECISION).alias("change_pct"),
+    )

@@ -265,6 +265,11 @@ def sector_daily_quote(spark: SparkSession, folder: str) -> DataFrame:
     return X.sector_daily_quote(_sector_bars(spark, folder), _companies(spark, folder))
 
 
+def sector_rolling_change(spark: SparkSession, folder: str, days: int = 20) -> DataFrame:
+    quotes = X.sector_daily_quote(_sector_bars(spark, folder), _companies(spark, folder))
+    return X.sector_rolling_change(quotes, days)
+
+
 def sector_year_bounds(spark: SparkSession, folder: str) -> DataFrame:
     quotes = X.sector_daily_quote(_sector_bars(spark, folder), _companies(spark, folder))
     return X.sector_period_bounds(quotes, "year").select("sector", F.col("year").cast("int"), "first_date", "last_date")
