@@ -65,30 +65,37 @@ def _companies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null count of every listing column."""
     return B.null_profile(_listings(spark, folder), LISTING_COLUMNS)
 
 
 def bar_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null count of every feed column over all records, repeats included."""
     return B.null_profile(_feed(spark, folder), BAR_COLUMNS)
 
 
 def listing_non_null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company name as stored: how many of its rows carry ticker, exchange, sector and industry."""
     return C.listing_non_null_counts(_listings(spark, folder))
 
 
 def partial_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies with a sector on some but not all of their listing rows."""
     return C.partial_companies(_listings(spark, folder))
 
 
 def partial_company_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing row of a partially filled company, unchanged."""
     return C.rows_of_partial_companies(_listings(spark, folder))
 
 
 def impute_company_sectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All listing rows after copying a partial company's last complete row's sector and industry onto its rows."""
     return C.impute_from_group(_listings(spark, folder))
 
 
 def drop_incomplete_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing rows with every column filled, without repair."""
     return C.drop_incomplete(_listings(spark, folder))
 
 
@@ -104,14 +111,17 @@ def lookup_company(spark: SparkSession, folder: str, name: str | None = None) ->
 
 
 def clean_company_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned company table: repaired, complete rows with commas stripped from names."""
     return C.clean_company_table(_listings(spark, folder))
 
 
 def conflicting_company_sectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies whose rows name more than one sector, with the sorted sectors."""
     return C.conflicting_company_sectors(_listings(spark, folder))
 
 
 def unlisted_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed tickers without a listing: record count and trade-date span."""
     return B.unlisted_tickers(_feed(spark, folder), _listings(spark, folder))
 
 
@@ -119,15 +129,18 @@ def unlisted_tickers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_date_range(spark: SparkSession, folder: str, start: str = "2009-01-01", end: str = "2018-12-31") -> DataFrame:
+    """Feed records of an inclusive trade-date range (2009 to 2018 by default), repeats kept."""
     return B.filter_date_range(_feed(spark, folder), start, end)
 
 
 def load_curated_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate the feed into a new scratch folder (quarantine plus trade-year partitions) and read the curated table back."""
     out = scratch_path(spark, "curated-bars")
     return curation.load_curated_bars(spark, table_path(folder, "bar_feed"), f"{out}/bars", f"{out}/quarantine")
 
 
 def export_sorted_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Export curated daily series as CSV ordered by ticker and date, and read the files back."""
     out = scratch_path(spark, "sorted-series")
     curation.export_sorted_series(B.curated_bars(_feed(spark, folder)), out)
     schema = "ticker string, trade_date date, open decimal(18,5), close decimal(18,5), low decimal(18,5), high decimal(18,5), volume bigint"
@@ -135,23 +148,28 @@ def export_sorted_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bar_upsert_merge(spark: SparkSession, folder: str, batch_days: int = 1826) -> DataFrame:
+    """Apply the feed as keyed upserts in arrival batches into a new log and return the current table."""
     out = scratch_path(spark, "bar-upsert")
     return curation.bar_upsert_merge(spark, _feed(spark, folder), f"{out}/table", f"{out}/quarantine", batch_days)
 
 
 def malformed_bar_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed records missing a value a report needs (trade date, open, close, low, high or volume)."""
     return B.malformed_bar_rows(_feed(spark, folder))
 
 
 def duplicate_bar_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticker-days delivered more than once: records, distinct versions and arrival span."""
     return B.duplicate_bar_keys(_feed(spark, folder))
 
 
 def dedup_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The last-arrived record per ticker and day, values as delivered."""
     return B.dedup_bars(_feed(spark, folder))
 
 
 def bar_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per feed record and broken price or volume rule."""
     return B.bar_consistency_check(_feed(spark, folder))
 
 
@@ -159,18 +177,22 @@ def bar_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_feed_price_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed bars parsed from the valid price lines of the raw drops."""
     return feed_text.price_rows(feed_text.classify_lines(_lines(spark, folder)))
 
 
 def split_feed_company_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed listing rows parsed from the valid company lines of the raw drops."""
     return feed_text.company_rows(feed_text.classify_lines(_lines(spark, folder)))
 
 
 def feed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw drop lines that are neither valid price nor company lines, with the reason."""
     return feed_text.rejected_lines(feed_text.classify_lines(_lines(spark, folder)))
 
 
 def feed_file_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per drop file: lines, price rows, company rows and rejects."""
     return feed_text.feed_file_profile(_lines(spark, folder))
 
 
@@ -178,41 +200,49 @@ def feed_file_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: first and last day, change, extreme prices and longest rising run with its year."""
     return reports.ticker_summary(_feed(spark, folder))
 
 
 def ticker_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: first and last trading day, highest high and lowest low."""
     bars = B.current_bars(_feed(spark, folder), ("low", "high"), ("low", "high"))
     return R.ticker_extremes(bars)
 
 
 def endpoint_closes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: the close on its first and on its last trading day."""
     bars = B.current_bars(_feed(spark, folder), ("close",), ("close",))
     return R.endpoint_closes(bars).select("ticker", "first_date", "first_close", "last_date", "last_close")
 
 
 def ticker_total_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: percentage change from first to last close."""
     bars = B.current_bars(_feed(spark, folder), ("close",), ("close",))
     return R.period_return(bars, "all").select("ticker", "change_pct")
 
 
 def ticker_year_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and year: first and last day and the change between their closes."""
     bars = B.current_bars(_feed(spark, folder), ("close",), ("close",))
     return R.period_return(bars, "year").select("ticker", F.col("year").cast("int"), "first_date", "last_date", "change_pct")
 
 
 def ticker_month_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and month: change from the month's first to its last close."""
     bars = B.current_bars(_feed(spark, folder), ("close",), ("close",))
     r = R.period_return(bars, "month")
     return r.select("ticker", F.col("year").cast("int"), F.col("month").cast("int"), "change_pct")
 
 
 def ticker_max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: the largest fall of the close from a running peak, with peak and trough days."""
     bars = B.current_bars(_feed(spark, folder), ("close",), ("close",))
     return R.ticker_max_drawdown(bars)
 
 
 def ticker_year_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and year: total volume and number of bars."""
     bars = B.current_bars(_feed(spark, folder), ("volume",), ("volume",))
     return R.ticker_year_volume(bars).select("ticker", F.col("year").cast("int"), "total_volume", "n_days")
 
@@ -222,18 +252,22 @@ def _direction_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_direction(spark: SparkSession, folder: str) -> DataFrame:
+    """Per current bar: 1, 0 or -1 as the close is above, equal to or below the same day's open."""
     return W.with_direction(_direction_bars(spark, folder)).select("ticker", "trade_date", "direction")
 
 
 def direction_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run of equal direction on consecutive calendar days per ticker."""
     return W.direction_runs(_direction_bars(spark, folder)).select("ticker", "direction", "start_date", "end_date", "days")
 
 
 def longest_up_streak(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: longest rising run and the year it ended."""
     return W.longest_up_streak(_direction_bars(spark, folder))
 
 
 def ticker_year_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and year: longest rising run ending that year."""
     return W.ticker_year_streaks(_direction_bars(spark, folder)).select("ticker", F.col("year").cast("int"), "streak_days")
 
 
@@ -245,37 +279,45 @@ def _sector_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sector_year_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector and year in 2009-2018: change, top gainer and top volume ticker."""
     return reports.sector_year_report(_feed(spark, folder), _listings(spark, folder))
 
 
 def sector_year_report_all_ties(spark: SparkSession, folder: str) -> DataFrame:
+    """The sector-year report with every tied gainer and volume leader combination."""
     return reports.sector_year_report(_feed(spark, folder), _listings(spark, folder), ties="all")
 
 
 def sector_year_report_full_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The sector-year report over every year of the feed."""
     return reports.sector_year_report(_feed(spark, folder), _listings(spark, folder), None, None)
 
 
 def sector_year_report_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The sector-year report as tab-separated lines."""
     report = reports.sector_year_report(_feed(spark, folder), _listings(spark, folder))
     return reports.sector_year_report_lines(report)
 
 
 def sector_daily_quote(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector and day: the sum of closes and the number of bars summed."""
     return X.sector_daily_quote(_sector_bars(spark, folder), _companies(spark, folder))
 
 
 def sector_rolling_change(spark: SparkSession, folder: str, days: int = 20) -> DataFrame:
+    """Per sector and day: change of the quote over the previous 20 trading days."""
     quotes = X.sector_daily_quote(_sector_bars(spark, folder), _companies(spark, folder))
     return X.sector_rolling_change(quotes, days)
 
 
 def sector_year_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector and year: first and last day with any bar."""
     quotes = X.sector_daily_quote(_sector_bars(spark, folder), _companies(spark, folder))
     return X.sector_period_bounds(quotes, "year").select("sector", F.col("year").cast("int"), "first_date", "last_date")
 
 
 def sector_year_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector and year: change of the quote from its first to its last trading day."""
     quotes = X.sector_daily_quote(_sector_bars(spark, folder), _companies(spark, folder))
     return X.sector_period_change(quotes, "year").select(
         "sector", F.col("year").cast("int"), "first_quote", "last_quote", "change_pct"
@@ -283,6 +325,7 @@ def sector_year_change(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sector_month_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector and month: change of the quote from its first to its last trading day."""
     quotes = X.sector_daily_quote(_sector_bars(spark, folder), _companies(spark, folder))
     return X.sector_period_change(quotes, "month").select(
         "sector", F.col("year").cast("int"), F.col("month").cast("int"), "first_quote", "last_quote", "change_pct"
@@ -295,40 +338,47 @@ def _ticker_years(spark: SparkSession, folder: str, required=("close", "volume")
 
 
 def sector_top_gainer(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector and year: the ticker with the largest yearly change."""
     return X.sector_top_gainer(_ticker_years(spark, folder)).select(
         "sector", F.col("year").cast("int"), "top_gainer", "top_gain_pct"
     )
 
 
 def sector_top_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector and year: the ticker with the largest total volume."""
     return X.sector_top_volume(_ticker_years(spark, folder)).select(
         "sector", F.col("year").cast("int"), "top_volume_ticker", "top_volume"
     )
 
 
 def sector_year_leaders_all_ties(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector and year: every ticker tied for the largest change or volume."""
     return X.sector_year_leaders_all_ties(_ticker_years(spark, folder)).select(
         "sector", F.col("year").cast("int"), "leader_kind", "ticker", "value"
     )
 
 
 def sector_year_top_gainers_k(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Per sector and year: the k largest yearly changes, ranked."""
     return X.sector_year_top_gainers_k(_ticker_years(spark, folder, ("close",)), k).select(
         "sector", F.col("year").cast("int"), "rank", "ticker", "change_pct"
     )
 
 
 def daily_sector_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector and day: tickers that rose, stayed flat or fell against their open."""
     return X.daily_sector_breadth(_direction_bars(spark, folder), _companies(spark, folder))
 
 
 def approx_sector_year_distinct_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector and year: an estimate of distinct tickers trading."""
     return X.approx_sector_year_distinct_tickers(_sector_bars(spark, folder), _companies(spark, folder)).select(
         "sector", F.col("year").cast("int"), "n_tickers_approx"
     )
 
 
 def approx_sector_year_change_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector and year: approximate quartiles of tickers' yearly changes."""
     return X.approx_sector_year_change_quantiles(_ticker_years(spark, folder, ("close",))).select(
         "sector", F.col("year").cast("int"), "q25", "q50", "q75", "n"
     )
@@ -346,54 +396,66 @@ def _pairs(spark: SparkSession, folder: str, year: int | None = SIMILARITY_YEAR)
 
 
 def company_month_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company and month of 2017: mean of its tickers' monthly changes."""
     return _monthly(spark, folder).select("name", F.col("month").cast("int"), "change_pct", "n_tickers")
 
 
 def month_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company: months of 2017 with a change, counted and listed."""
     return M.month_coverage(M.company_vectors(_monthly(spark, folder))).select("name", "n_months", "months")
 
 
 def company_month_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company: its twelve monthly changes of 2017 with gaps."""
     return M.company_vectors(_monthly(spark, folder)).select("name", "changes", "n_months")
 
 
 def month_pair_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Company pairs within one point in a month, for equal and sufficient month counts."""
     return M.month_pair_gaps(_monthly(spark, folder)).select(
         "name_a", "name_b", F.col("month").cast("int"), "gap", "n_months"
     )
 
 
 def fully_matched_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Company pairs within one point in every one of their months (relational division)."""
     return M.fully_matched_pairs(M.month_pair_gaps(_monthly(spark, folder))).select("name_a", "name_b", "n_months")
 
 
 def similar_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Similar company pairs of 2017, one row per pair and month."""
     return M.pair_month_detail(_pairs(spark, folder)).select(
         "pair_label", "month", "name_a", "change_a", "name_b", "change_b"
     )
 
 
 def similar_company_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Similar company pairs of 2017 with both twelve-month vectors."""
     return _pairs(spark, folder).select("name_a", "changes_a", "name_b", "changes_b")
 
 
 def similar_company_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Similar company pairs of 2017 as readable text lines."""
     return M.pair_lines(_pairs(spark, folder)).select("name_a", "name_b", "line")
 
 
 def similar_companies_all_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Similar company pairs for every year of the feed, with shared month counts."""
     return _pairs(spark, folder, None).select(F.col("year").cast("int"), "name_a", "name_b", "n_months")
 
 
 def similar_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company: its similar companies of 2017, sorted."""
     return M.similar_neighbours(_pairs(spark, folder)).select("name", "neighbours", "n")
 
 
 def similar_company_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company: the smallest name in its component of the 2017 similarity graph."""
     return M.similar_company_clusters(_pairs(spark, folder)).select("name", "cluster", "cluster_size")
 
 
 def company_return_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """KMeans clusters of companies by their 2017 monthly change vectors."""
     return M.company_return_clusters(M.company_vectors(_monthly(spark, folder)), k).select("name", "cluster", "n_months")
 
 
@@ -401,16 +463,19 @@ def company_return_clusters(spark: SparkSession, folder: str, k: int = 4) -> Dat
 
 
 def sample_exact(spark: SparkSession, folder: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """An exact-size seeded sample of feed records, nested across sizes."""
     return S.sample_exact(_feed(spark, folder), n, seed)
 
 
 def shuffle_rows(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Feed records with their position in a seeded random order."""
     return S.shuffle_rows(_feed(spark, folder), seed).select(*BAR_COLUMNS, "position")
 
 
 def build_scaled_dataset(
     spark: SparkSession, folder: str, n_period: int = 2000, n_any: int = 500, seed: int = 0
 ) -> DataFrame:
+    """A seeded sample from 2009-2018 plus one from the whole feed, in shuffled order."""
     shuffled = S.build_scaled_dataset(_feed(spark, folder), n_any, ("2009-01-01", "2018-12-31"), n_period, seed)
     return shuffled.orderBy("position").select(*BAR_COLUMNS)
 
@@ -429,18 +494,21 @@ def _drain(query) -> None:
 
 
 def stream_bar_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the upsert stream over the feed to completion and return the curated table it keeps."""
     root = scratch_path(spark, "stream-upsert")
     _drain(ST.stream_bar_upsert(_feed_stream(spark, folder), root))
     return ST.read_upserted_bars(spark, root)
 
 
 def stream_ticker_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the maintained ticker-summary stream to completion and return its table."""
     root = scratch_path(spark, "stream-summary")
     _drain(ST.stream_ticker_summary(_feed_stream(spark, folder), root))
     return ST.read_result_log(spark, f"{root}/result", ["ticker"]).select(*reports.TICKER_SUMMARY_COLUMNS)
 
 
 def stream_sector_daily_quote(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the maintained sector-quote stream to completion and return its table."""
     root = scratch_path(spark, "stream-quote")
     stream = _feed_stream(spark, folder)
     _drain(ST.stream_sector_daily_quote(stream, _companies(spark, folder), root))
@@ -450,6 +518,7 @@ def stream_sector_daily_quote(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_sector_year_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the maintained sector-year report stream to completion and return its table."""
     root = scratch_path(spark, "stream-sector-year")
     stream = _feed_stream(spark, folder)
     _drain(ST.stream_sector_year_report(stream, _listings(spark, folder), root))
@@ -457,12 +526,14 @@ def stream_sector_year_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_arrival_lag_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the arrival-lag stream to completion and return the counts per lag."""
     root = scratch_path(spark, "stream-lag")
     _drain(ST.stream_arrival_lag_histogram(_feed_stream(spark, folder), root))
     return ST.read_result_log(spark, f"{root}/result", ["lag_days"]).select("lag_days", "records")
 
 
 def stream_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the line-validation stream to completion and return the quarantined lines."""
     root = scratch_path(spark, "stream-lines")
     _drain(ST.stream_feed_quarantine(ST.read_lines_stream(spark, folder, "feed_lines.parquet"), root))
     return ST.read_appended(spark, f"{root}/quarantine").select("file_name", "line_no", "reason", "line")
