@@ -8,11 +8,15 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from marketframe.operators.bars import arrival_lag_histogram, curated_bars
+from marketframe.operators.bars import arrival_lag_histogram, curated_bars, current_bars
+from marketframe.operators.cleaning import clean_company_table
+from marketframe.operators.sectors import sector_daily_quote
 from marketframe.plans.curation import bar_upsert_merge
-from marketframe.plans.reports import ticker_summary
+from marketframe.plans.reports import sector_year_report, ticker_summary
+from marketframe.schemas import FEED_LINES
+from marketframe.sources.feed_text import classify_lines, rejected_lines
 from marketframe.streaming import maintained as ST
-from tests.helpers import bars
+from tests.helpers import bars, listings
 
 
 def deliveries(spark):
@@ -87,3 +91,40 @@ def test_batch_upserts_match_for_any_batch_size(spark):
         assert sorted_rows(got) == want
         again = bar_upsert_merge(spark, whole.where(F.lit(True)), f"{root}/t", f"{root}/q", batch_days=days)
         assert sorted_rows(again) == want
+
+
+def test_sector_streams_equal_batch_reports(spark):
+    parts = deliveries(spark)
+    lst = listings(spark, [(1, "A", "NYSE", "Alpha", "Tech", "Chips"), (2, "B", "NYSE", "Beta", "Tech", "Chips")])
+    src = tempfile.mkdtemp(prefix="run-")
+    for i, p in enumerate(parts):
+        p.write.parquet(os.path.join(src, f"d{i}"))
+    whole = parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+    root = tempfile.mkdtemp(prefix="run-")
+    stream = ST.read_feed_stream(spark, src + "/*", max_files_per_trigger=1)
+    ST.stream_sector_daily_quote(stream, clean_company_table(lst), root).awaitTermination()
+    got = ST.read_result_log(spark, f"{root}/result", ["sector", "trade_date"]).select("sector", "trade_date", "quote", "n_tickers")
+    want = sector_daily_quote(current_bars(whole, ("close",), ("close",)), clean_company_table(lst))
+    assert sorted_rows(got) == sorted_rows(want)
+
+    root = tempfile.mkdtemp(prefix="run-")
+    stream = ST.read_feed_stream(spark, src + "/*", max_files_per_trigger=1)
+    ST.stream_sector_year_report(stream, lst, root, "2017-01-01", "2017-12-31").awaitTermination()
+    want = sector_year_report(whole, lst, "2017-01-01", "2017-12-31")
+    got = ST.read_result_log(spark, f"{root}/result", ["sector", "year"]).select(*want.columns)
+    assert sorted_rows(got) == sorted_rows(want)
+
+
+def test_line_stream_equals_batch_classification(spark):
+    # Made-up drop lines, delivered as two files.
+    lines = ["A,1,2,3,1,3,10,2017-01-03", "bad line", "", "B,NYSE,Bee,Tech,Chips", "A,1,2,3,1,3,x,2017-01-04"]
+    src, root = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for i, chunk in enumerate((lines[:2], lines[2:])):
+        rows = [("drop.csv", i * 10 + j + 1, s) for j, s in enumerate(chunk)]
+        spark.createDataFrame(rows, FEED_LINES).write.parquet(os.path.join(src, f"f{i}"))
+    ST.stream_feed_quarantine(ST.read_lines_stream(spark, src + "/*", max_files_per_trigger=1), root).awaitTermination()
+    batch = spark.read.parquet(src + "/*")
+    assert sorted_rows(ST.read_appended(spark, f"{root}/quarantine")) == sorted_rows(rejected_lines(classify_lines(batch)))
+    assert ST.read_appended(spark, f"{root}/prices").count() == 1
+    assert ST.read_appended(spark, f"{root}/companies").count() == 1
