@@ -20,7 +20,6 @@ sides is checkpointed once, so the feed is read once.
 
 from __future__ import annotations
 
-import itertools
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -97,14 +96,17 @@ def _cell(value: F.Column, threshold: Decimal) -> F.Column:
 
 
 def similar_vector_pairs(
-    vectors: DataFrame, threshold=1, min_months: int = 6, block_months: int = 2
+    vectors: DataFrame, threshold=1, min_months: int = 6, block_months: int = 4
 ) -> DataFrame:
     """Ordered pairs of differently named companies with the same months and every gap within ``threshold``.
 
     Blocking uses the first ``block_months`` changes (fewer when
     ``min_months`` is smaller). The probing side is replicated to the
     ``3 ** block_months`` neighbouring cells; with ``threshold`` 0 the cells
-    are the exact values and nothing is replicated.
+    are the exact values and nothing is replicated. Replication grows the
+    company table linearly while each added month divides the companies per
+    cell, and so the candidate pairs, by the spread of that month's changes;
+    four months keep crowded cells small at any realistic scale.
     """
     t = _dec(threshold)
     dims = max(0, min(block_months, min_months))
@@ -123,13 +125,10 @@ def similar_vector_pairs(
     if t == 0 or dims == 0:
         probe = base
     else:
-        offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=dims)]
-        offset_array = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])
-        cell_cols = [f"c{d}" for d in range(dims)]
-        probe = base.select("*", F.explode(offset_array).alias("off")).select(
-            *[c for c in base.columns if c not in cell_cols],
-            *[(F.col(f"c{d}") + F.get(F.col("off"), d)).alias(f"c{d}") for d in range(dims)],
-        )
+        probe = base
+        for d in range(dims):
+            shifted = probe.select("*", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_shift"))
+            probe = shifted.withColumn(f"c{d}", F.col(f"c{d}") + F.col("_shift")).drop("_shift")
     probe = probe.select(
         F.col("name").alias("name_a"),
         "year",

@@ -99,8 +99,8 @@ def brute_force(rows, threshold, min_months):
     return sorted(out)
 
 
-@pytest.mark.parametrize("threshold", [Decimal("0"), Decimal("0.5"), Decimal("1"), Decimal("2.5")])
-def test_blocked_join_finds_exactly_the_brute_force_pairs(spark, threshold):
+@pytest.mark.parametrize("threshold,dims", [(Decimal("0"), 4), (Decimal("0.5"), 2), (Decimal("1"), 4), (Decimal("2.5"), 3)])
+def test_blocked_join_finds_exactly_the_brute_force_pairs(spark, threshold, dims):
     rnd = random.Random(int(threshold * 10) + 3)
     rows = []
     for i in range(60):
@@ -112,7 +112,8 @@ def test_blocked_join_finds_exactly_the_brute_force_pairs(spark, threshold):
             jitter = Decimal(rnd.randint(-120, 120)) / 100 if i % 2 else Decimal(rnd.randint(-3, 3)) / 10
             rows.append((f"C{i:02d}", 2017, m, (base + jitter).quantize(Decimal("0.00001"))))
     monthly = spark.createDataFrame(rows, MONTHLY)
-    got = sorted((y, a, b, n) for y, a, b, n, *_ in tuples(M.similar_vector_pairs(M.company_vectors(monthly), threshold)))
+    pairs = M.similar_vector_pairs(M.company_vectors(monthly), threshold, block_months=dims)
+    got = sorted((y, a, b, n) for y, a, b, n, *_ in tuples(pairs))
     want = brute_force(rows, threshold, 6)
     assert got == want
     if threshold >= 1:
