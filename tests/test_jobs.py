@@ -53,3 +53,10 @@ def test_shuffle_job_writes_rows_in_position_order(spark, sf0001):
 def test_scaled_dataset_job_writes_headerless_csv(spark, sf0001):
     out = jobs.run_scaled_dataset(spark, os.path.join(sf0001, "bar_feed.parquet"), tempfile.mkdtemp(prefix="run-"), 50, 20, seed=1)
     assert spark.read.csv(out).count() == 70
+
+
+def test_command_line_runs_a_job(spark, sf0001, capsys):
+    out = tempfile.mkdtemp(prefix="run-")
+    jobs.main(["clean-companies", "--companies", os.path.join(sf0001, "listings.parquet"), "--output", out])
+    run = capsys.readouterr().out.strip().splitlines()[-1]
+    assert run.startswith(out) and spark.read.csv(run).count() > 0
