@@ -56,6 +56,7 @@ def company_sector_stats(listings: DataFrame) -> DataFrame:
 
 
 def is_partial() -> F.Column:
+    """A company is partial when some, but not all, of its rows give a sector."""
     return (F.col("n_sector") > 0) & (F.col("n_sector") < F.col("n_ticker"))
 
 

@@ -137,6 +137,7 @@ def run_shuffle_rows(spark: SparkSession, prices: str, output: str, seed: int =
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run the job named by the first argument and print the run folder it wrote."""
     parser = argparse.ArgumentParser(prog="marketframe")
     parser.add_argument("job")
     parser.add_argument("--prices")
