@@ -85,6 +85,7 @@ def train(texts: list[bytes], good: np.ndarray, seed: int = 5) -> ByteNetwork:
         return net
     net.weights = random.normal(0, 0.1, 2 * FILTERS).astype(np.float32)
     cut = [cut_chunks(t) for t in texts]
+    balance = len(good) / 2 / np.array([np.sum(good == 0), np.sum(good == 1)])  # both kinds count alike
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (net.filters, net.weights, np.zeros(1, np.float32))]
     for step in range(1, STEPS + 1):
         batch = random.integers(0, len(texts), BATCH_TEXTS)
@@ -101,7 +102,7 @@ def train(texts: list[bytes], good: np.ndarray, seed: int = 5) -> ByteNetwork:
         mean, least = np.add.reduceat(top, firsts) / counts[:, None], np.minimum.reduceat(top, firsts)
         features = np.hstack([mean, least])
         error = 1 / (1 + np.exp(-(features @ net.weights + net.bias))) - good[batch]
-        error /= len(batch)
+        error *= balance[good[batch].astype(int)] / len(batch)
         back = error[owner, None] * net.weights[:FILTERS] / counts[owner, None]
         back += error[owner, None] * net.weights[FILTERS:] * (top == least[owner])
         back *= 1 - top**2
