@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.session import materialize
+
 # Copies beyond this many per distinct row expand in separately scheduled chunks.
 CHUNK = 100_000
 # Hash buckets of a permutation. Bucket totals and offsets form a table of at
@@ -90,12 +92,15 @@ def shuffle_rows(df: DataFrame, seed: int, buckets: int = BUCKETS) -> DataFrame:
 def sample_exact(df: DataFrame, n: int, seed: int, buckets: int = BUCKETS) -> DataFrame:
     """Exactly ``min(n, N)`` row occurrences: the first ``n`` positions of the seeded permutation.
 
-    Buckets entirely after position ``n`` drop out in the join with their
-    offsets, before the window, so the ranking only touches about ``n`` rows.
+    Offsets grow with the bucket number, so the rows of all buckets up to the
+    last needed one hold the sample. The others are dropped as they are read,
+    and only about ``n`` rows are grouped and ranked.
     """
     cols = df.columns
-    occ = _distinct_with_counts(df, seed, buckets)
-    offsets = _bucket_offsets(df, seed, buckets).where(F.col("_off") < F.lit(n))
+    offsets = materialize(_bucket_offsets(df, seed, buckets).where(F.col("_off") < F.lit(n)))
+    last = offsets.agg(F.max("_b")).first()[0]
+    needed = df.where(F.pmod(_row_hash(cols, seed), F.lit(buckets)) <= F.lit(-1 if last is None else last))
+    occ = _distinct_with_counts(needed, seed, buckets)
     ranged = _with_ranges(occ, offsets, cols).where(F.col("_start") <= F.lit(n))
     return _expand(ranged, cols, F.lit(n).cast("long")).select(*cols)
 

@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from marketframe.functions import format_pair_line, pair_label, pct_change
 from marketframe.operators.bars import current_bars, filter_date_range
+from marketframe.operators.components import connected_components
 from marketframe.operators.sectors import attach_company
 from marketframe.schemas import PERCENT
-from marketframe.session import checkpoint_root, materialize
+from marketframe.session import materialize
 
 MONTHS = list(range(1, 13))
 
@@ -118,14 +119,11 @@ def similar_vector_pairs(
         F.col("name").alias("name_b"),
         "year",
         "mask",
-        F.col("changes").alias("changes_b"),
         F.col("values").alias("values_b"),
         *[F.col(f"c{d}") for d in range(dims)],
     )
-    if t == 0 or dims == 0:
-        probe = base
-    else:
-        probe = base
+    probe = base.select("name", "year", "mask", "values", *[f"c{d}" for d in range(dims)])
+    if t != 0:
         for d in range(dims):
             shifted = probe.select("*", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_shift"))
             probe = shifted.withColumn(f"c{d}", F.col(f"c{d}") + F.col("_shift")).drop("_shift")
@@ -133,9 +131,6 @@ def similar_vector_pairs(
         F.col("name").alias("name_a"),
         "year",
         "mask",
-        "n_months",
-        "months",
-        F.col("changes").alias("changes_a"),
         F.col("values").alias("values_a"),
         *[F.col(f"c{d}") for d in range(dims)],
     )
@@ -144,6 +139,10 @@ def similar_vector_pairs(
         F.zip_with("values_a", "values_b", lambda x, y: F.abs(x - y) <= F.lit(t)), lambda ok: ok
     )
     pairs = probe.join(build, keys).where((F.col("name_a") != F.col("name_b")) & close_everywhere)
+    # The wide columns join the few pairs found, not the many candidates.
+    left = base.select("year", F.col("name").alias("name_a"), "n_months", "months", F.col("changes").alias("changes_a"))
+    right = base.select("year", F.col("name").alias("name_b"), F.col("changes").alias("changes_b"))
+    pairs = pairs.select("year", "name_a", "name_b").join(left, ["year", "name_a"]).join(right, ["year", "name_b"])
     return pairs.select("year", "name_a", "name_b", "n_months", "months", "changes_a", "changes_b")
 
 
@@ -217,59 +216,41 @@ def similar_neighbours(pairs: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Label every vertex of an undirected graph with the smallest vertex of its component.
-
-    ``edges`` has columns ``(year, src, dst)`` listing both directions. Labels
-    propagate as the minimum over a vertex and its neighbours until no label
-    changes; each round is a join and an aggregate, and the lineage is cut
-    with a reliable checkpoint so long chains stay cheap to recover.
-    """
-    checkpoint_root(edges.sparkSession)
-    vertices = edges.select("year", F.col("src").alias("v")).distinct()
-    labels = vertices.select("year", "v", F.col("v").alias("label"))
-    for _ in range(max_iterations):
-        offered = edges.join(labels.withColumnRenamed("v", "dst"), ["year", "dst"]).select(
-            "year", F.col("src").alias("v"), "label"
-        )
-        new = (
-            offered.unionByName(labels)
-            .groupBy("year", "v")
-            .agg(F.min("label").alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), ["year", "v"]).where(
-            F.col("label") != F.col("old")
-        )
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels
-
-
-def similar_company_clusters(pairs: DataFrame, max_iterations: int = 100) -> DataFrame:
+def similar_company_clusters(pairs: DataFrame) -> DataFrame:
     """Per company with a similar company: the smallest name in its component and the component size."""
-    edges = pairs.select("year", F.col("name_a").alias("src"), F.col("name_b").alias("dst"))
-    labels = connected_components(edges, max_iterations)
-    sizes = labels.groupBy("year", "label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, ["year", "label"]).select(
-        "year", F.col("v").alias("name"), F.col("label").alias("cluster"), "cluster_size"
+    vertex = lambda name: F.struct("year", F.col(name).alias("name"))
+    edges = pairs.where(F.col("name_a") < F.col("name_b")).select(vertex("name_a").alias("src"), vertex("name_b").alias("dst"))
+    labels = materialize(connected_components(edges))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select(
+        F.col("vertex.year").alias("year"),
+        F.col("vertex.name").alias("name"),
+        F.col("component.name").alias("cluster"),
+        "cluster_size",
     )
 
 
-def company_return_clusters(vectors: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 20) -> DataFrame:
-    """KMeans over companies' 12-month change vectors (missing months as 0); one row per company.
+def company_return_clusters(vectors: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 1000) -> DataFrame:
+    """KMeans over companies' 12-month change vectors; one row per company.
 
-    Training and assignment run as Spark ML jobs over the vector table.
+    A missing month counts as the mean of the company's other months, so gaps
+    do not make a company look flat. Training and assignment run as Spark ML
+    jobs over the vector table; training that has not settled after
+    ``max_iter`` steps is an error.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
+    known = F.filter("changes", lambda x: x.isNotNull())
+    total = F.aggregate(known, F.lit(0.0), lambda acc, x: acc + x.cast("double"))
+    vectors = materialize(vectors.withColumn("usual", F.coalesce(total / F.nullif(F.size(known), F.lit(0)), F.lit(0.0))))
     feats = vectors.select(
         "name",
         "year",
         "n_months",
-        array_to_vector(F.transform("changes", lambda x: F.coalesce(x.cast("double"), F.lit(0.0)))).alias("features"),
+        array_to_vector(F.transform("changes", lambda x: F.coalesce(x.cast("double"), F.col("usual")))).alias("features"),
     )
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(feats)
+    if model.hasSummary and model.summary.numIter >= max_iter:
+        raise RuntimeError(f"the clusters still moved after {max_iter} steps")
     return model.transform(feats).select("name", "year", F.col("cluster").cast("int"), "n_months")

@@ -395,31 +395,31 @@ def _pairs(spark: SparkSession, folder: str, year: int | None = SIMILARITY_YEAR)
     return M.similar_vector_pairs(M.company_vectors(_monthly(spark, folder, year)))
 
 
-def company_month_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Per company and month of 2017: mean of its tickers' monthly changes."""
-    return _monthly(spark, folder).select("name", F.col("month").cast("int"), "change_pct", "n_tickers")
+def company_month_change(spark: SparkSession, folder: str, year: int = SIMILARITY_YEAR) -> DataFrame:
+    """Per company and month of a year: mean of its tickers' monthly changes."""
+    return _monthly(spark, folder, year).select("name", F.col("month").cast("int"), "change_pct", "n_tickers")
 
 
-def month_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Per company: months of 2017 with a change, counted and listed."""
-    return M.month_coverage(M.company_vectors(_monthly(spark, folder))).select("name", "n_months", "months")
+def month_coverage(spark: SparkSession, folder: str, year: int = SIMILARITY_YEAR) -> DataFrame:
+    """Per company: months of a year with a change, counted and listed."""
+    return M.month_coverage(M.company_vectors(_monthly(spark, folder, year))).select("name", "n_months", "months")
 
 
-def company_month_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """Per company: its twelve monthly changes of 2017 with gaps."""
-    return M.company_vectors(_monthly(spark, folder)).select("name", "changes", "n_months")
+def company_month_vectors(spark: SparkSession, folder: str, year: int = SIMILARITY_YEAR) -> DataFrame:
+    """Per company: its twelve monthly changes of a year with gaps."""
+    return M.company_vectors(_monthly(spark, folder, year)).select("name", "changes", "n_months")
 
 
-def month_pair_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def month_pair_gaps(spark: SparkSession, folder: str, year: int = SIMILARITY_YEAR) -> DataFrame:
     """Company pairs within one point in a month, for equal and sufficient month counts."""
-    return M.month_pair_gaps(_monthly(spark, folder)).select(
+    return M.month_pair_gaps(_monthly(spark, folder, year)).select(
         "name_a", "name_b", F.col("month").cast("int"), "gap", "n_months"
     )
 
 
-def fully_matched_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Company pairs within one point in every one of their months (relational division)."""
-    return M.fully_matched_pairs(M.month_pair_gaps(_monthly(spark, folder))).select("name_a", "name_b", "n_months")
+def fully_matched_pairs(spark: SparkSession, folder: str, year: int = SIMILARITY_YEAR) -> DataFrame:
+    """Company pairs within one point in every one of their months."""
+    return _pairs(spark, folder, year).select("name_a", "name_b", "n_months")
 
 
 def similar_companies(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,14 +444,14 @@ def similar_companies_all_years(spark: SparkSession, folder: str) -> DataFrame:
     return _pairs(spark, folder, None).select(F.col("year").cast("int"), "name_a", "name_b", "n_months")
 
 
-def similar_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """Per company: its similar companies of 2017, sorted."""
-    return M.similar_neighbours(_pairs(spark, folder)).select("name", "neighbours", "n")
+def similar_neighbours(spark: SparkSession, folder: str, year: int = SIMILARITY_YEAR) -> DataFrame:
+    """Per company: its similar companies of a year, sorted."""
+    return M.similar_neighbours(_pairs(spark, folder, year)).select("name", "neighbours", "n")
 
 
-def similar_company_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def similar_company_clusters(spark: SparkSession, folder: str, year: int = SIMILARITY_YEAR) -> DataFrame:
     """Per company: the smallest name in its component of the 2017 similarity graph."""
-    return M.similar_company_clusters(_pairs(spark, folder)).select("name", "cluster", "cluster_size")
+    return M.similar_company_clusters(_pairs(spark, folder, year)).select("name", "cluster", "cluster_size")
 
 
 def company_return_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
@@ -473,10 +473,16 @@ def shuffle_rows(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
 
 
 def build_scaled_dataset(
-    spark: SparkSession, folder: str, n_period: int = 2000, n_any: int = 500, seed: int = 0
+    spark: SparkSession,
+    folder: str,
+    n_period: int = 2000,
+    n_any: int = 500,
+    seed: int = 0,
+    start: str = "2009-01-01",
+    end: str = "2018-12-31",
 ) -> DataFrame:
-    """A seeded sample from 2009-2018 plus one from the whole feed, in shuffled order."""
-    shuffled = S.build_scaled_dataset(_feed(spark, folder), n_any, ("2009-01-01", "2018-12-31"), n_period, seed)
+    """A seeded sample from a favoured period plus one from the whole feed, in shuffled order."""
+    shuffled = S.build_scaled_dataset(_feed(spark, folder), n_any, (start, end), n_period, seed)
     return shuffled.orderBy("position").select(*BAR_COLUMNS)
 
 

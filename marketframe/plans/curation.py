@@ -23,7 +23,7 @@ from marketframe.functions import all_not_null
 from marketframe.operators.bars import KEY, curated_bars, latest_per_key, malformed_bar_rows
 from marketframe.schemas import BAR_COLUMNS, BAR_VALUES, REQUIRED_BAR_VALUES
 from marketframe.sources.feed_text import classify_lines, company_rows, price_rows, rejected_lines
-from marketframe.sources.files import register_table, write_sorted_csv, write_table
+from marketframe.sources.files import point_table, write_sorted_csv, write_table
 from marketframe.sources.tables import read_bar_feed, read_feed_lines
 
 
@@ -124,21 +124,23 @@ def bar_upsert_merge(
     quarantine_path: str,
     batch_days: int = 1826,
 ) -> DataFrame:
-    """Apply the feed as upserts in batches of ascending arrival time, resuming after the last merged batch.
+    """Apply the feed as upserts in batches of ascending arrival time, resuming from the last merged batch.
 
-    Incomplete records go to the quarantine (one folder per batch). A
+    The last merged batch is merged again, since records may have arrived in
+    its time span after it was first merged. Incomplete records go to the quarantine (one folder per batch). A
     replayed batch writes a new attempt with the same rows, so it changes
     nothing. Returns the current table.
     """
     batch_ids = sorted(r["b"] for r in feed.select(arrival_batch(batch_days).alias("b")).distinct().collect())
     done = set(merged_batches(spark, table_path))
+    last = max(done, default=None)
     for b in batch_ids:
-        if b in done:
+        if b in done and b != last:
             continue
         batch = feed.where(arrived_in_batch(b, batch_days))
         write_batch(malformed_bar_rows(batch), quarantine_path, b)
         accepted = curated_bars_input(batch)
-        merge_batch(spark, accepted, table_path, b, has_table=bool(done))
+        merge_batch(spark, accepted, table_path, b, has_table=bool(done - {b}))
         done.add(b)
     return read_keyed_log(spark, table_path)
 
@@ -152,7 +154,7 @@ def split_feed_drops(
     spark: SparkSession, lines_path: str, prices_path: str, companies_path: str, quarantine_path: str
 ) -> None:
     """Register the drop folder as an external table, then write typed bars, company rows and rejects."""
-    register_table(spark, "feed_lines", lines_path)
+    point_table(spark, "feed_lines", lines_path)
     classified = classify_lines(read_feed_lines(spark, lines_path))
     write_table(price_rows(classified), prices_path)
     write_table(company_rows(classified), companies_path)

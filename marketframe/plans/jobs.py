@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators import sampling
@@ -34,8 +34,12 @@ from marketframe.operators.similarity import similar_vector_pairs, ticker_month_
 from marketframe.plans import curation, reports
 from marketframe.session import build_session
 from marketframe.sources.files import (
+    feed_in_file_order,
+    listings_in_file_order,
     new_run_folder,
     point_table,
+    read_prices_csv,
+    read_stocks_csv,
     save_report_table,
     write_csv,
     write_table,
@@ -44,41 +48,59 @@ from marketframe.sources.files import (
 from marketframe.sources.tables import read_bar_feed, read_listings
 
 
+def read_prices(spark: SparkSession, path: str) -> DataFrame:
+    """The price feed: headerless CSV where ``path`` ends in .csv, else Parquet."""
+    if path.endswith(".csv"):
+        return feed_in_file_order(read_prices_csv(spark, path))
+    return read_bar_feed(spark, path)
+
+
+def read_companies(spark: SparkSession, path: str) -> DataFrame:
+    """The company listings: headerless CSV where ``path`` ends in .csv, else Parquet."""
+    if path.endswith(".csv"):
+        return listings_in_file_order(read_stocks_csv(spark, path))
+    return read_listings(spark, path)
+
+
 def run_ticker_summary(spark: SparkSession, prices: str, output: str, table: str = "ticker_summary") -> str:
     """Per-ticker summary, stored ordered by last date descending, then ticker."""
     run = new_run_folder(output)
-    report = reports.ticker_summary(read_bar_feed(spark, prices))
+    report = reports.ticker_summary(read_prices(spark, prices))
     save_report_table(report, table, run, [F.col("last_date").desc(), F.col("ticker")])
     return run
 
 
 def run_sector_year_report(
-    spark: SparkSession, prices: str, companies: str, output: str, ties: str = "first", table: str = "sector_year_report"
+    spark: SparkSession, prices: str, companies: str, output: str, ties: str = "first", table: str = "sector_year_report",
+    start: str = "2009-01-01", end: str = "2018-12-31",
 ) -> str:
-    """Sector-year report for 2009-2018, stored ordered by sector and year (and leaders with all ties)."""
+    """Sector-year report over a date range, stored ordered by sector and year (and leaders with all ties)."""
     run = new_run_folder(output)
-    report = reports.sector_year_report(read_bar_feed(spark, prices), read_listings(spark, companies), ties=ties)
+    report = reports.sector_year_report(read_prices(spark, prices), read_companies(spark, companies), start, end, ties)
     order = ["sector", "year"] + (["top_gainer", "top_volume_ticker"] if ties == "all" else [])
     save_report_table(report, table, run, order)
     return run
 
 
-def run_sector_year_text(spark: SparkSession, prices: str, companies: str, output: str) -> str:
+def run_sector_year_text(
+    spark: SparkSession, prices: str, companies: str, output: str, start: str = "2009-01-01", end: str = "2018-12-31"
+) -> str:
     """The sector-year report as one tab-separated text file, ordered by sector and year."""
     run = new_run_folder(output)
-    report = reports.sector_year_report(read_bar_feed(spark, prices), read_listings(spark, companies))
+    report = reports.sector_year_report(read_prices(spark, prices), read_companies(spark, companies), start, end)
     write_text_report(reports.sector_year_report_lines(report), run, ["sector", "year"])
     return run
 
 
 def run_similar_companies(
-    spark: SparkSession, prices: str, companies: str, output: str, year: int = 2017, table: str = "similar_companies"
+    spark: SparkSession, prices: str, companies: str, output: str, year: int = 2017, table: str = "similar_companies",
+    threshold: float = 1, min_months: int = 6,
 ) -> str:
     """Similar pairs of a year, one row per pair and month, plus readable lines under the run's ``lines``."""
     run = new_run_folder(output)
-    feed, listings = read_bar_feed(spark, prices), read_listings(spark, companies)
+    feed, listings = read_prices(spark, prices), read_companies(spark, companies)
     monthly = company_month_change(ticker_month_changes(feed, year), clean_company_table(listings))
-    pairs = similar_vector_pairs(company_vectors(monthly))
+    pairs = similar_vector_pairs(company_vectors(monthly), threshold, min_months)
     detail = pair_month_detail(pairs).drop("year")
     save_report_table(detail, table, f"{run}/months", ["pair_label", "month"])
     write_text_report(pair_lines(pairs), f"{run}/lines", ["name_a", "name_b"], single_file=False)
@@ -89,7 +111,7 @@ def run_curate_bars(spark: SparkSession, prices: str, output: str, table: str =
     """Curated bar table (partitioned by trade year), its quarantine and the consistency flags."""
     run = new_run_folder(output)
     curation.load_curated_bars(spark, prices, f"{run}/bars", f"{run}/quarantine")
-    write_table(bar_consistency_check(read_bar_feed(spark, prices)), f"{run}/flagged")
+    write_table(bar_consistency_check(read_prices(spark, prices)), f"{run}/flagged")
     point_table(spark, table, f"{run}/bars")
     return run
 
@@ -97,7 +119,7 @@ def run_curate_bars(spark: SparkSession, prices: str, output: str, table: str =
 def run_clean_companies(spark: SparkSession, companies: str, output: str) -> str:
     """Cleaned company table as headerless CSV."""
     run = new_run_folder(output)
-    write_csv(clean_company_table(read_listings(spark, companies)), run, header=False)
+    write_csv(clean_company_table(read_companies(spark, companies)), run, header=False)
     return run
 
 
@@ -114,7 +136,7 @@ def run_scaled_dataset(
 ) -> str:
     """A shuffled, seeded input of a chosen size as headerless CSV in shuffled order."""
     run = new_run_folder(output)
-    feed = read_bar_feed(spark, prices)
+    feed = read_prices(spark, prices)
     out = sampling.build_scaled_dataset(feed, n_any, (start, end), n_period, seed)
     ordered = out.repartitionByRange("position").sortWithinPartitions("position").drop("position")
     write_csv(ordered, run, header=False)
@@ -124,14 +146,14 @@ def run_scaled_dataset(
 def run_export_series(spark: SparkSession, prices: str, output: str) -> str:
     """Each ticker's curated daily series as CSV files ordered by ticker, then date."""
     run = new_run_folder(output)
-    curation.export_sorted_series(curated_bars(read_bar_feed(spark, prices)), run)
+    curation.export_sorted_series(curated_bars(read_prices(spark, prices)), run)
     return run
 
 
 def run_shuffle_rows(spark: SparkSession, prices: str, output: str, seed: int = 0) -> str:
     """The feed in a seeded random order, written as Parquet in position order."""
     run = new_run_folder(output)
-    shuffled = sampling.shuffle_rows(read_bar_feed(spark, prices), seed)
+    shuffled = sampling.shuffle_rows(read_prices(spark, prices), seed)
     shuffled.repartitionByRange("position").sortWithinPartitions("position").write.parquet(run)
     return run
 
@@ -146,6 +168,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True)
     parser.add_argument("--ties", default="first")
     parser.add_argument("--year", type=int, default=2017)
+    parser.add_argument("--threshold", default="1", help="largest gap in points between similar companies")
+    parser.add_argument("--min-months", type=int, default=6)
+    parser.add_argument("--start", default="2009-01-01", help="first day of the sector report or favoured period")
+    parser.add_argument("--end", default="2018-12-31", help="last day of the sector report or favoured period")
     parser.add_argument("--n-any", type=int, default=0)
     parser.add_argument("--n-period", type=int)
     parser.add_argument("--seed", type=int, default=0)
@@ -156,15 +182,15 @@ def main(argv: list[str] | None = None) -> None:
         spark.conf.set("spark.checkpoint.dir", a.checkpoint_dir)
     jobs = {
         "ticker-summary": lambda: run_ticker_summary(spark, a.prices, a.output),
-        "sector-year-report": lambda: run_sector_year_report(spark, a.prices, a.companies, a.output, a.ties),
-        "sector-year-text": lambda: run_sector_year_text(spark, a.prices, a.companies, a.output),
-        "similar-companies": lambda: run_similar_companies(spark, a.prices, a.companies, a.output, a.year),
+        "sector-year-report": lambda: run_sector_year_report(spark, a.prices, a.companies, a.output, a.ties, start=a.start, end=a.end),
+        "sector-year-text": lambda: run_sector_year_text(spark, a.prices, a.companies, a.output, a.start, a.end),
+        "similar-companies": lambda: run_similar_companies(spark, a.prices, a.companies, a.output, a.year, threshold=a.threshold, min_months=a.min_months),
         "curate-bars": lambda: run_curate_bars(spark, a.prices, a.output),
         "clean-companies": lambda: run_clean_companies(spark, a.companies, a.output),
         "split-drops": lambda: run_split_drops(spark, a.lines, a.output),
         "export-series": lambda: run_export_series(spark, a.prices, a.output),
         "shuffle-rows": lambda: run_shuffle_rows(spark, a.prices, a.output, a.seed),
-        "scaled-dataset": lambda: run_scaled_dataset(spark, a.prices, a.output, a.n_any, a.n_period, seed=a.seed),
+        "scaled-dataset": lambda: run_scaled_dataset(spark, a.prices, a.output, a.n_any, a.n_period, a.start, a.end, a.seed),
     }
     print(jobs[a.job]())
 

@@ -23,10 +23,6 @@ COMPANY_FIELDS = ["ticker", "exchange", "name", "sector", "industry"]
 _WS = r"[\s\x{1c}-\x{1f}]"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-# A comma is outside quotes when an even number of quotes precede it, i.e.
-# when the quotes after it have the parity of the line's total.
-_COMMA_EVEN_AFTER = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_COMMA_ODD_AFTER = r',(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def strip_outer(c: Column) -> Column:
@@ -43,20 +39,21 @@ def normalise_line(line: Column | str) -> Column:
 
 
 def split_fields(norm: Column) -> Column:
-    """Split on commas outside double-quoted spans and trim each field."""
-    quotes = F.length(norm) - F.length(F.regexp_replace(norm, '"', ""))
-    parts = (
-        F.when(quotes == 0, F.split(norm, ",", -1))
-        .when(quotes % 2 == 0, F.split(norm, _COMMA_EVEN_AFTER, -1))
-        .otherwise(F.split(norm, _COMMA_ODD_AFTER, -1))
+    """Split on commas outside double-quoted spans and trim each field.
+
+    Between quotes, the pieces of a line lie outside and inside quotes in
+    turn. Commas outside become line feeds, which no line can hold.
+    """
+    pieces = F.transform(
+        F.split(norm, '"', -1), lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ",", "\n")).otherwise(piece)
     )
-    return F.transform(parts, strip_outer)
+    return F.transform(F.split(F.array_join(pieces, '"'), "\n", -1), strip_outer)
 
 
 def unquote(field: Column) -> Column:
     """A quoted field loses its outer quotes and doubled quotes become one; empty becomes null."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     value = F.when(quoted, inner).otherwise(field)
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
@@ -66,23 +63,31 @@ def _number(field: Column) -> Column:
 
 
 def _volume(field: Column) -> Column:
-    exact = F.when(field.rlike(_NUMBER), field.try_cast("decimal(38,6)"))
-    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    """A whole number, also in exponent form; the digits decide, since casting may round."""
+    number = F.when(field.rlike(_NUMBER), field.try_cast("decimal(38,18)"))
+    fraction = F.length(F.regexp_extract(field, r"\.([0-9]*?)0*(?:[eE]|$)", 1))
+    exponent = F.coalesce(F.regexp_extract(field, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    whole = F.when(fraction > 0, fraction <= exponent).otherwise((exponent >= -18) & (number == F.floor(number)))
+    return F.when(whole, number.try_cast("bigint"))
 
 
 def _date(field: Column) -> Column:
     return F.when(field.rlike(_DATE), F.try_to_date(field, "yyyy-M-d"))
 
 
+def _once(value: Column) -> Column:
+    """``value`` computed once per row: the planner copies plain expressions into their uses, but not this generator."""
+    return F.explode(F.array(value))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``norm``, ``fields``, ``n_fields``, ``kind`` (price, company or reject) and ``reason``.
 
     Parsed values are kept in ``price`` and ``company`` structs so callers
     read them without parsing twice.
     """
-    norm = normalise_line("line")
-    df = lines.select("*", norm.alias("norm"))
-    df = df.select("*", split_fields(F.col("norm")).alias("fields"))
+    df = lines.select("*", _once(normalise_line("line")).alias("norm"))
+    df = df.select("*", _once(split_fields(F.col("norm"))).alias("fields"))
     f = [F.get(F.col("fields"), i) for i in range(8)]
     price = F.struct(
         f[0].alias("ticker"),
@@ -95,7 +100,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         _date(f[7]).alias("trade_date"),
     )
     company = F.struct(*[unquote(f[i]).alias(name) for i, name in enumerate(COMPANY_FIELDS)])
-    df = df.select("*", F.size("fields").alias("n_fields"), price.alias("price"), company.alias("company"))
+    parsed = F.struct(F.size("fields").alias("n_fields"), price.alias("price"), company.alias("company"))
+    df = df.select("*", _once(parsed).alias("_parsed")).select("*", "_parsed.*").drop("_parsed")
     valid_price = (F.col("n_fields") == 8) & (F.length("price.ticker") > 0)
     for c in ("open", "close", "low", "high", "volume", "trade_date"):
         valid_price = valid_price & F.col(f"price.{c}").isNotNull()
@@ -129,12 +135,6 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == "reject").select("file_name", "line_no", "reason", "line")
 
 
-def split_mixed_records(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(price rows, company rows, rejects) of raw drop lines, sharing one classification."""
-    classified = classify_lines(lines)
-    return price_rows(classified), company_rows(classified), rejected_lines(classified)
-
-
 def feed_file_profile(lines: DataFrame) -> DataFrame:
     """Per drop file: lines, price rows, company rows and rejects."""
     kind = F.col("kind")

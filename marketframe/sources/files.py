@@ -59,6 +59,16 @@ def read_stocks_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.STOCKS).option("quote", '"').option("escape", '"').csv(path)
 
 
+def feed_in_file_order(prices: DataFrame) -> DataFrame:
+    """Rows of a price file as feed records: a later row of a ticker and day counts as a later arrival."""
+    return prices.withColumn("received_at", F.timestamp_micros(F.monotonically_increasing_id()))
+
+
+def listings_in_file_order(stocks: DataFrame) -> DataFrame:
+    """Rows of a company file with their order there in ``row_order``."""
+    return stocks.withColumn("row_order", F.monotonically_increasing_id())
+
+
 def read_raw_csv(
     spark: SparkSession,
     path: str,
@@ -121,7 +131,11 @@ def point_table(spark: SparkSession, name: str, path: str, source: str = "parque
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"table {name} is not an external table; refusing to replace it")
         spark.sql(f"DROP TABLE {name}")
-    return spark.catalog.createTable(name, path=path, source=source)
+    table = spark.catalog.createTable(name, path=path, source=source)
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)  # a partitioned table shows no rows before
+        table = spark.table(name)
+    return table
 
 
 def save_report_table(df: DataFrame, name: str, path: str, order_by: Sequence[Column | str] = ()) -> None:

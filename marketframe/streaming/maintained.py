@@ -37,28 +37,33 @@ from marketframe.schemas import BAR_COLUMNS, BAR_FEED, FEED_LINES
 from marketframe.sources.feed_text import classify_lines, company_rows, price_rows, rejected_lines
 
 
+def stream_source(path: str, pattern: str | None) -> str:
+    """Where a stream looks for files. A plain name becomes a pattern, since a stream's source must be a folder or a pattern."""
+    if not pattern:
+        return path
+    if not set(pattern) & set("*?[{"):
+        pattern = f"{pattern[:-1]}[{pattern[-1]}]"
+    return f"{path.rstrip('/')}/{pattern}"
+
+
 def read_feed_stream(
     spark: SparkSession, path: str, file_pattern: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The price feed as a stream of Parquet files arriving in folder ``path`` (optionally matching ``file_pattern``)."""
+    """The price feed as a stream of Parquet files arriving in folder ``path``, or in what ``file_pattern`` matches there: files or folders of files."""
     reader = spark.readStream.schema(BAR_FEED)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_source(path, file_pattern))
 
 
 def read_lines_stream(
     spark: SparkSession, path: str, file_pattern: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Raw drop lines as a stream of Parquet files arriving in folder ``path`` (optionally matching ``file_pattern``)."""
+    """Raw drop lines as a stream of Parquet files arriving in folder ``path``, or in what ``file_pattern`` matches there: files or folders of files."""
     reader = spark.readStream.schema(FEED_LINES)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_source(path, file_pattern))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
