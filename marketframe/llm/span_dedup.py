@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ WIDTH = 13
 EDGES_PER_RANGE = 2_000_000
 BYTES_PER_WORD = 6
 HASH_BYTES = 6  # kept of each edge's hash, besides its range; spans are confirmed by their words
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 EDGE_NAMES = ["range", "n", "edges", "docs", "places", "sources", "source_places"]
 EDGE_SCHEMA = "range int, n int, edges binary, docs binary, places binary, sources binary, source_places binary"
@@ -161,7 +162,7 @@ def _source_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """A digest of the words at each of the places asked for in a source document."""
     for part in slices(batches, "text"):
         out = []
-        for row in part.to_pylist():
+        for row in part.filter(pc.is_valid(part["wanted"])).to_pylist():
             words = row["text"].split()
             for start, length in {(p["source_start"], p["length"]) for p in row["wanted"]}:
                 out.append((row["doc_id"], start, length, _digest(words[start : start + length])))
@@ -202,7 +203,8 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     spans = materialize(repeated_spans(texts))
     place = F.struct("source_start", "length")
     wanted = spans.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set(place).alias("wanted"))
-    digests = texts.join(wanted, "doc_id").mapInArrow(
+    # Both joins read the texts alike, so Spark moves them once for both.
+    digests = texts.join(wanted, "doc_id", "left").mapInArrow(
         _source_digests, "source_id long, source_start int, length int, digest binary"
     )
     own = (
