@@ -195,13 +195,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     then only the base rules reject. An empty ``docs`` gives no rows.
     """
     statistics = materialize(rule_statistics(docs))
-    sample = (
-        statistics.where(~F.col("base_failed"))
-        .orderBy(F.xxhash64("doc_id", *COUNTS))
-        .limit(TREES * SAMPLE)
-        .select(*COUNTS)
-        .collect()
-    )
+    passed = statistics.where(~F.col("base_failed"))
+    # The smallest hashes make the sample. Reading no more than a share that holds four times
+    # as many keeps what tasks send to the driver from growing with their number.
+    wanted, mark = TREES * SAMPLE, F.xxhash64("doc_id", *COUNTS)
+    last = min(2**63 - 1, int(2**64 * 4 * wanted / max(passed.count(), 1)) - 2**63)
+    sample = passed.where(mark <= last).orderBy(mark).limit(wanted).select(*COUNTS).collect()
     forest = fit_forest(shares(np.array(sample, np.int64).reshape(-1, len(COUNTS))))
     scored = statistics.mapInArrow(_scorer(forest), STATISTICS_SCHEMA + ", base_failed boolean, anomaly double")
     threshold = calibrate(scored, labels)
