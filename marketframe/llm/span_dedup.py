@@ -28,7 +28,7 @@ from marketframe.llm.text import slices, utf8, window_hashes
 from marketframe.session import materialize
 
 WIDTH = 13
-EDGES_PER_RANGE = 2_000_000
+EDGES_PER_RANGE = 1_000_000
 BYTES_PER_WORD = 6
 HASH_BYTES = 6  # kept of each edge's hash, besides its range; spans are confirmed by their words
 BATCH_BYTES = 8 << 20
