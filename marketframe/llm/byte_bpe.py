@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
+import struct
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import chain
 
@@ -26,10 +29,15 @@ from marketframe.llm.text import slices, utf8
 #: How texts are cut into pieces before merging: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_PIECES = 400_000
+#: The same for texts of ASCII characters only, where plain character classes are faster.
+ASCII_PATTERN = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+)
+
+CACHED_PIECES = 700_000
 
 #: Pieces encoded by earlier tasks of the same Python worker, by the hash of the vocabulary.
-_encoded: dict[int, dict[str, tuple[int, ...]]] = {}
+_encoded: dict[int, dict[str, bytes]] = {}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -56,50 +64,59 @@ def replay_merges(pieces: list[bytes], ranks: dict[bytes, int]) -> list[tuple[in
     order = list(index)
     heapq.heapify(order)
     token_of = {rank: token for token, rank in ranks.items()} if index else {}
+    find = ranks.get
     while order:
         rank = heapq.heappop(order)
-        positions = index.pop(rank, None)
-        if not positions:
-            continue
-        merged = token_of[rank]
-        heapq.heapify(positions)
-        while positions:
-            i = heapq.heappop(positions)
-            j = after[i]
+        merged, waiting, held_until = token_of[rank], [], 0
+        positions = index.pop(rank)
+        positions.sort()
+        for i in positions:
+            if i < held_until:
+                waiting.append(i)
+                continue
+            left, j = tokens[i], after[i]
             # A position is stale once a merge has changed one of its two tokens.
-            if tokens[i] is None or j < 0 or len(tokens[i]) + len(tokens[j]) != len(merged) or tokens[i] + tokens[j] != merged:
+            if left is None or j < 0 or left + tokens[j] != merged:
                 continue
             tokens[i], tokens[j] = merged, None
-            k = after[i] = after[j]
+            k, h = after[j], before[i]
+            after[i] = k
+            lower = False
             if k >= 0:
                 before[k] = i
-            lower = False
-            for left, right in ((before[i], i), (i, k)):
-                if left >= 0 and right >= 0 and (new := ranks.get(tokens[left] + tokens[right])) is not None:
-                    if new == rank:
-                        heapq.heappush(positions, left)
+                if (new := find(merged + tokens[k])) is not None:
+                    lower = new < rank
+                    if new in index:
+                        index[new].append(i)
                     else:
-                        if new not in index:
-                            index[new] = []
-                            heapq.heappush(order, new)
-                        index[new].append(left)
-                        lower |= new < rank
-            if lower and positions:  # a merge of lower rank goes first; the rest waits for its turn
-                index[rank] = positions
-                heapq.heappush(order, rank)
-                break
+                        index[new] = [i]
+                        heapq.heappush(order, new)
+            if h >= 0 and (new := find(tokens[h] + merged)) is not None:
+                lower |= new < rank
+                if new in index:
+                    index[new].append(h)
+                else:
+                    index[new] = [h]
+                    heapq.heappush(order, new)
+            if lower:  # a merge of lower rank goes first in this piece; its other positions wait
+                held_until = starts[bisect_right(starts, i)]
+        if waiting:
+            index[rank] = waiting
+            heapq.heappush(order, rank)
     return [tuple(ranks[t] for t in tokens[a:b] if t is not None) for a, b in zip(starts, starts[1:], strict=False)]
 
 
-def encode_texts(texts: list[str], ranks: dict[bytes, int], pattern: str, known: dict[str, tuple[int, ...]]) -> list[list[int]]:
-    """Token ids of each text; ``known`` keeps the pieces encoded so far."""
+def encode_texts(texts: list[str], ranks: dict[bytes, int], pattern: str, known: dict[str, bytes]) -> list[bytes]:
+    """Token ids of each text as little-endian 32-bit numbers; ``known`` keeps the pieces encoded so far."""
     split = regex.compile(pattern).findall
-    cut = [split(text) for text in texts]
+    plain = ASCII_PATTERN.findall if pattern == SPLIT_PATTERN else split
+    cut = [plain(text) if text.isascii() else split(text) for text in texts]
     if len(known) > CACHED_PIECES:
         known.clear()
-    new = list({piece for pieces in cut for piece in pieces if piece not in known})
-    known.update(zip(new, replay_merges([p.encode() for p in new], ranks), strict=True))
-    return [list(chain.from_iterable(map(known.__getitem__, pieces))) for pieces in cut]
+    new = list(set(chain.from_iterable(cut)).difference(known))
+    for piece, ids in zip(new, replay_merges([p.encode() for p in new], ranks), strict=True):
+        known[piece] = struct.pack(f"<{len(ids)}i", *ids)
+    return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -114,8 +131,8 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SP
         for part in slices(batches, "text"):
             texts = [t.decode("utf-8", "replace") for t in part["text"].to_pylist()]
             ids = encode_texts(texts, ranks, pattern, known)
-            lengths = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, lengths[-1])
+            lengths = (np.cumsum([0, *map(len, ids)]) // 4).astype(np.int32)
+            flat = np.frombuffer(b"".join(ids), "<i4")
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.ListArray.from_arrays(pa.array(lengths), pa.array(flat))], ["doc_id", "ids"]
             )
