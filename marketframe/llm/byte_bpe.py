@@ -13,8 +13,8 @@ import base64
 import heapq
 import re
 import struct
-from bisect import bisect_right
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -36,8 +36,10 @@ ASCII_PATTERN = re.compile(
 
 CACHED_PIECES = 700_000
 
-#: Pieces encoded by earlier tasks of the same Python worker, by the hash of the vocabulary.
-_encoded: dict[int, dict[str, bytes]] = {}
+NO_MERGE = 2**31 - 1
+
+#: The merge table and the pieces encoded by earlier tasks of the same Python worker, by the hash of the vocabulary.
+_encoded: dict[int, tuple[MergeTable, dict[str, bytes]]] = {}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,67 +48,115 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def replay_merges(pieces: list[bytes], ranks: dict[bytes, int]) -> list[tuple[int, ...]]:
-    """Token ids of each piece after all merges that ``ranks`` allows, the lowest rank first, left to right."""
-    data = b"".join(pieces)
-    tokens: list[bytes | None] = [data[i : i + 1] for i in range(len(data))]
-    starts = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(int).tolist()
-    after, before = list(range(1, len(data) + 1)), list(range(-1, len(data) - 1))
-    for a in starts:
-        if a < len(data):
-            before[a] = -1
-        if 0 < a:
-            after[a - 1] = -1
-    index: dict[int, list[int]] = {}
-    for i, j in enumerate(after):
-        if j >= 0 and (rank := ranks.get(data[i : j + 1])) is not None:
-            index.setdefault(rank, []).append(i)
-    order = list(index)
+@dataclass
+class MergeTable:
+    """Which neighbouring tokens merge: the sorted ``pairs`` (left id, right id) with the ``merged`` id of each.
+
+    A token is ``early`` when it can merge further with a rank below its own.
+    """
+
+    pairs: np.ndarray
+    merged: np.ndarray
+    bytes_ids: np.ndarray
+    early: np.ndarray
+
+    @classmethod
+    def of(cls, ranks: dict[bytes, int]) -> MergeTable:
+        size, find = max(ranks.values(), default=-1) + 1, ranks.get
+        rows = [
+            (left, right, rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if (left := find(token[:cut])) is not None and (right := find(token[cut:])) is not None
+        ]
+        left, right, merged = np.array(rows, np.int64).reshape(-1, 3).T
+        early = np.zeros(size, bool)
+        early[left[merged < left]] = early[right[merged < right]] = True
+        pairs = left << 32 | right
+        order = np.argsort(pairs)
+        # The last entry matches no pair and keeps every search inside the table.
+        pairs, merged = np.append(pairs[order], 2**63 - 1), np.append(merged[order], NO_MERGE)
+        return cls(pairs, merged, np.array([find(bytes([b]), size) for b in range(256)]), early)
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The id that each pair merges to, or ``NO_MERGE``."""
+        wanted = left << 32 | right
+        at = np.searchsorted(self.pairs, wanted)
+        return np.where(self.pairs[at] == wanted, self.merged[at], NO_MERGE)
+
+
+def file_positions(index: dict[int, list[np.ndarray]], ranks: np.ndarray, positions: np.ndarray) -> list[int]:
+    """Add positions to the inverted index under the rank of their pair; returns the ranks that are new there."""
+    order = np.argsort(ranks, kind="stable")
+    ranks, positions = ranks[order], positions[order]
+    ends = [*(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)]
+    start, added = 0, []
+    for rank, end in zip(ranks[[e - 1 for e in ends]].tolist() if len(ranks) else [], ends, strict=False):
+        if rank in index:
+            index[rank].append(positions[start:end])
+        else:
+            index[rank] = [positions[start:end]]
+            added.append(rank)
+        start = end
+    return added
+
+
+def replay_merges(pieces: list[bytes], table: MergeTable) -> list[bytes]:
+    """Each piece's token ids after all merges of ``table``, the lowest rank first, left to right, as 32-bit numbers."""
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    n = len(data)
+    bounds = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int64)
+    # Position n stands for "no neighbour"; its token is in no pair.
+    tokens = np.append(table.bytes_ids[data], len(table.early))
+    after, before = np.arange(1, n + 2), np.arange(-1, n)
+    after[bounds[1:][bounds[1:] > 0] - 1] = after[n] = n
+    before[bounds] = n
+    pair = table.find(tokens, tokens[after])
+    index: dict[int, list[np.ndarray]] = {}
+    mergeable = np.flatnonzero(pair != NO_MERGE)
+    order = file_positions(index, pair[mergeable], mergeable)
     heapq.heapify(order)
-    token_of = {rank: token for token, rank in ranks.items()} if index else {}
-    find = ranks.get
     while order:
         rank = heapq.heappop(order)
-        merged, waiting, held_until = token_of[rank], [], 0
-        positions = index.pop(rank)
-        positions.sort()
-        for i in positions:
-            if i < held_until:
-                waiting.append(i)
-                continue
-            left, j = tokens[i], after[i]
-            # A position is stale once a merge has changed one of its two tokens.
-            if left is None or j < 0 or left + tokens[j] != merged:
-                continue
-            tokens[i], tokens[j] = merged, None
-            k, h = after[j], before[i]
-            after[i] = k
-            lower = False
-            if k >= 0:
-                before[k] = i
-                if (new := find(merged + tokens[k])) is not None:
-                    lower = new < rank
-                    if new in index:
-                        index[new].append(i)
-                    else:
-                        index[new] = [i]
-                        heapq.heappush(order, new)
-            if h >= 0 and (new := find(tokens[h] + merged)) is not None:
-                lower |= new < rank
-                if new in index:
-                    index[new].append(h)
-                else:
-                    index[new] = [h]
-                    heapq.heappush(order, new)
-            if lower:  # a merge of lower rank goes first in this piece; its other positions wait
-                held_until = starts[bisect_right(starts, i)]
-        if waiting:
-            index[rank] = waiting
-            heapq.heappush(order, rank)
-    return [tuple(ranks[t] for t in tokens[a:b] if t is not None) for a, b in zip(starts, starts[1:], strict=False)]
-
-
-def encode_texts(texts: list[str], ranks: dict[bytes, int], pattern: str, known: dict[str, bytes]) -> list[bytes]:
+        found = index.pop(rank)
+        at = np.concatenate(found) if len(found) > 1 else found[0]
+        at = at[pair[at] == rank]  # the others are stale: a merge has changed one of their tokens
+        if len(at) > 1:
+            at.sort()
+            at = at[np.append(True, at[1:] != at[:-1])]
+            if table.early[rank]:
+                # A merge of lower rank may follow and goes first in its piece, so only the leftmost is applied now.
+                piece = np.searchsorted(bounds, at, side="right")
+                first = np.append(True, piece[1:] != piece[:-1])
+                if not first.all():
+                    index[rank] = [at[~first]]
+                    heapq.heappush(order, rank)
+                    at = at[first]
+            else:
+                # Of pairs that overlap, as in a run of one letter, every second is applied.
+                place = np.arange(len(at))
+                apart = np.append(True, after[at[:-1]] != at[1:])
+                at = at[(place - np.maximum.accumulate(np.where(apart, place, 0))) % 2 == 0]
+        gone = after[at]
+        following = after[gone]
+        tokens[at], tokens[gone], pair[gone] = rank, -1, NO_MERGE
+        after[at], before[following] = following, at
+        touched = np.concatenate([at, before[at]])
+        ranks = table.find(tokens[touched], tokens[after[touched]])
+        pair[touched] = ranks
+        grown = ranks != NO_MERGE
+        if grown.any():
+            for new in file_positions(index, ranks[grown], touched[grown]):
+                heapq.heappush(order, new)
+    left = tokens[:n] >= 0
+    ends = (4 * np.append(0, np.cumsum(left))[bounds]).tolist()
+    ids = tokens[:n][left].astype("<i4").tobytes()
+    return [ids[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+
+
+def encode_texts(
+    texts: list[str], ranks: dict[bytes, int], table: MergeTable, pattern: str, known: dict[str, bytes]
+) -> list[bytes]:
     """Token ids of each text as little-endian 32-bit numbers; ``known`` keeps the pieces encoded so far."""
     split = regex.compile(pattern).findall
     plain = ASCII_PATTERN.findall if pattern == SPLIT_PATTERN else split
@@ -114,8 +164,10 @@ def encode_texts(texts: list[str], ranks: dict[bytes, int], pattern: str, known:
     if len(known) > CACHED_PIECES:
         known.clear()
     new = list(set(chain.from_iterable(cut)).difference(known))
-    for piece, ids in zip(new, replay_merges([p.encode() for p in new], ranks), strict=True):
-        known[piece] = struct.pack(f"<{len(ids)}i", *ids)
+    as_bytes = [piece.encode() for piece in new]
+    for piece, data, ids in zip(new, as_bytes, replay_merges(as_bytes, table), strict=True):
+        # A piece that is a token itself stays whole, even if no merges lead to it.
+        known[piece] = struct.pack("<i", ranks[data]) if data in ranks else ids
     return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
 
 
@@ -127,10 +179,12 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SP
     vocabulary = hash(frozenset(ranks.items()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _encoded.setdefault(vocabulary, {})
+        if vocabulary not in _encoded:
+            _encoded[vocabulary] = MergeTable.of(ranks), {}
+        table, known = _encoded[vocabulary]
         for part in slices(batches, "text"):
             texts = [t.decode("utf-8", "replace") for t in part["text"].to_pylist()]
-            ids = encode_texts(texts, ranks, pattern, known)
+            ids = encode_texts(texts, ranks, table, pattern, known)
             lengths = (np.cumsum([0, *map(len, ids)]) // 4).astype(np.int32)
             flat = np.frombuffer(b"".join(ids), "<i4")
             yield pa.RecordBatch.from_arrays(

@@ -131,9 +131,9 @@ def test_merges_replay_in_rank_order_with_arbitrary_ranks():
     ranks = {t: i for i, t in enumerate(tokens[:256] + pick.sample(tokens[256:], len(tokens) - 256))}
     known = tiktoken.Encoding("own", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
     pieces = ["".join(pick.choice("abcd") for _ in range(pick.randrange(1, 40))) for _ in range(300)]
-    assert [list(p) for p in byte_bpe.replay_merges([p.encode() for p in pieces], ranks)] == [
-        known.encode_ordinary(p) for p in pieces
-    ]
+    pieces += ["a" * 5_000, "ab" * 3_000, "", "c"]
+    replayed = byte_bpe.replay_merges([p.encode() for p in pieces], byte_bpe.MergeTable.of(ranks))
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in replayed] == [known.encode_ordinary(p) for p in pieces]
 
 
 def test_repeated_spans_are_removed(docs, odd, none, monkeypatch):
