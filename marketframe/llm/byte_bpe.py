@@ -34,7 +34,9 @@ ASCII_PATTERN = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 )
 
-CACHED_PIECES = 700_000
+#: Pieces of a text take about ten times its size in memory, so few bytes are encoded at once.
+ENCODED_AT_ONCE = 3 << 20
+CACHED_PIECES = 300_000
 
 NO_MERGE = 2**31 - 1
 
@@ -182,7 +184,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SP
         if vocabulary not in _encoded:
             _encoded[vocabulary] = MergeTable.of(ranks), {}
         table, known = _encoded[vocabulary]
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", ENCODED_AT_ONCE):
             texts = [t.decode("utf-8", "replace") for t in part["text"].to_pylist()]
             ids = encode_texts(texts, ranks, table, pattern, known)
             lengths = (np.cumsum([0, *map(len, ids)]) // 4).astype(np.int32)
