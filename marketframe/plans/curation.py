@@ -6,14 +6,18 @@ folder and readers use the latest committed attempt of each batch, so a
 replayed batch replaces what an interrupted attempt wrote without anything
 being deleted. Only records that beat the stored version of their key are
 appended. The current table is the latest record per key over the log, which
-``read_keyed_log`` resolves and ``compact_keyed_log`` can materialise. No
-input file is ever changed.
+``read_keyed_log`` resolves. Bars lie in one folder per trade year, so a batch
+reads only the years it touches, and every ``COMPACT_AFTER`` batches a
+snapshot takes the place of the batches before it. No input file is ever
+changed.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +25,17 @@ from pyspark.sql.utils import AnalysisException
 
 from marketframe.functions import all_not_null
 from marketframe.operators.bars import KEY, curated_bars, latest_per_key, malformed_bar_rows
-from marketframe.schemas import BAR_COLUMNS, BAR_VALUES, REQUIRED_BAR_VALUES
+from marketframe.schemas import BAR_COLUMNS, BAR_STORE, BAR_VALUES, REQUIRED_BAR_VALUES
 from marketframe.sources.feed_text import classify_lines, company_rows, price_rows, rejected_lines
 from marketframe.sources.files import point_table, write_sorted_csv, write_table
 from marketframe.sources.tables import read_bar_feed, read_feed_lines
 
+COMPACT_AFTER = 50
+
+#: First letters of attempt folders. A snapshot sorts after, and so replaces, all other attempts at its batch.
+BATCH, SNAPSHOT = "a", "s"
+ATTEMPT_FOLDER = re.compile(r"/batch_id=(-?\d+)/attempt=(\w+)/")
+
 
 def load_curated_bars(spark: SparkSession, feed_path: str, output_path: str, quarantine_path: str) -> DataFrame:
     """Read the feed with its schema, quarantine incomplete records and write the curated table.
@@ -61,26 +71,65 @@ def arrived_in_batch(batch_id: int, batch_days: int) -> F.Column:
     return (F.col("received_at") >= lo) & (F.col("received_at") < hi)
 
 
+def latest_attempts(log: DataFrame) -> dict[int, str]:
+    """The latest committed attempt at each batch of a log, from the names of its files."""
+    found: dict[int, str] = {}
+    for file in log.inputFiles():
+        batch, attempt = ATTEMPT_FOLDER.search(file).groups()
+        found[int(batch)] = max(attempt, found.get(int(batch), ""))
+    return found
+
+
+def current_attempts(log: DataFrame) -> dict[int, str]:
+    """The latest attempts that still count: those from the newest snapshot on."""
+    attempts = latest_attempts(log)
+    first = max((b for b, name in attempts.items() if name.startswith(SNAPSHOT)), default=None)
+    return {b: name for b, name in attempts.items() if first is None or b >= first}
+
+
 def merged_batches(spark: SparkSession, table_path: str) -> list[int]:
-    """Batch ids already merged into a keyed log (empty for a new table)."""
+    """Batch ids already merged into a keyed log (empty for a new table); batches without rows are left out."""
     try:
-        rows = spark.read.parquet(table_path).select("batch_id").distinct().collect()
+        return sorted(latest_attempts(spark.read.schema(BAR_STORE).parquet(table_path)))
     except AnalysisException:
         return []
-    return sorted(r["batch_id"] for r in rows)
 
 
-def read_keyed_log(spark: SparkSession, table_path: str, columns: list[str] = BAR_COLUMNS) -> DataFrame:
-    """The current table of a keyed log: the latest record per (ticker, trade_date)."""
-    log = read_batches(spark, table_path)
+def read_batches(spark: SparkSession, table_path: str) -> DataFrame:
+    """All rows of a batch log, taking for each batch only its latest committed attempt."""
+    log = spark.read.parquet(table_path)
+    return log.where(F.col("attempt").isin(*current_attempts(log).values())).drop("attempt")
+
+
+def read_stored_bars(
+    spark: SparkSession, table_path: str, years: Iterable[int] | None = None, before: int | None = None
+) -> DataFrame:
+    """Records of a keyed log: of all trade years or only of ``years``, and of all batches or only those ``before`` one."""
+    log = spark.read.schema(BAR_STORE).parquet(table_path)
+    attempts = [name for b, name in current_attempts(log).items() if before is None or b < before]
+    log = log.where(F.col("attempt").isin(*attempts))
+    return log if years is None else log.where(F.col("trade_year").isin(*years))
+
+
+def read_keyed_log(
+    spark: SparkSession, table_path: str, columns: list[str] = BAR_COLUMNS, years: Iterable[int] | None = None
+) -> DataFrame:
+    """The current table of a keyed log, or its part in ``years``: the latest record per (ticker, trade_date)."""
     values = [c for c in columns if c not in (*KEY, "received_at")]
-    return latest_per_key(log, KEY, "received_at", values).select(*columns)
+    return latest_per_key(read_stored_bars(spark, table_path, years), KEY, "received_at", values).select(*columns)
 
 
-def compact_keyed_log(spark: SparkSession, table_path: str, output_path: str) -> None:
-    """Materialise the current table of a keyed log as a table partitioned by trade year."""
-    current = read_keyed_log(spark, table_path).withColumn("trade_year", F.year("trade_date"))
-    write_table(current, output_path, partition_by=["trade_year"])
+def compact_keyed_log(spark: SparkSession, table_path: str) -> None:
+    """Add a snapshot that readers take instead of all batches but the last, which may be merged again."""
+    batches = sorted(current_attempts(spark.read.schema(BAR_STORE).parquet(table_path)))
+    if len(batches) > 2:
+        stored = read_stored_bars(spark, table_path, before=batches[-1])
+        write_bars(latest_per_key(stored, KEY, "received_at", BAR_VALUES), table_path, batches[-2], SNAPSHOT)
+
+
+def trade_years(records: DataFrame) -> list[int]:
+    """The calendar years of the records' trade dates."""
+    return sorted(r["y"] for r in records.select(F.year("trade_date").alias("y")).distinct().collect())
 
 
 def merge_batch(spark: SparkSession, records: DataFrame, table_path: str, batch_id: int, has_table: bool) -> None:
@@ -91,17 +140,19 @@ def merge_batch(spark: SparkSession, records: DataFrame, table_path: str, batch_
     """
     delta = latest_per_key(records, KEY, "received_at", BAR_VALUES)
     if has_table:
-        stored = read_batches(spark, table_path).where(F.col("batch_id") < batch_id)
+        stored = read_stored_bars(spark, table_path, trade_years(records), before=batch_id)
         newest = stored.groupBy(*KEY).agg(F.max("received_at").alias("_stored"))
         delta = delta.join(newest, KEY, "left").where(
             F.col("_stored").isNull() | (F.col("received_at") > F.col("_stored"))
         ).drop("_stored")
-    write_batch(delta.select(*BAR_COLUMNS), table_path, batch_id)
+    write_bars(delta, table_path, batch_id)
+    if len(current_attempts(spark.read.schema(BAR_STORE).parquet(table_path))) > COMPACT_AFTER:
+        compact_keyed_log(spark, table_path)
 
 
-def batch_partition(table_path: str, batch_id: int) -> str:
+def batch_partition(table_path: str, batch_id: int, kind: str = BATCH) -> str:
     """A new folder for one attempt at one batch of a log partitioned by ``batch_id`` and ``attempt``."""
-    attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+    attempt = f"{kind}{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
     return f"{table_path.rstrip('/')}/batch_id={batch_id}/attempt={attempt}"
 
 
@@ -110,11 +161,10 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     df.write.parquet(batch_partition(table_path, batch_id))
 
 
-def read_batches(spark: SparkSession, table_path: str) -> DataFrame:
-    """All rows of a batch log, taking for each batch only its latest committed attempt."""
-    log = spark.read.parquet(table_path)
-    latest = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return log.join(F.broadcast(latest), ["batch_id", "attempt"], "left_semi").drop("attempt")
+def write_bars(bars: DataFrame, table_path: str, batch_id: int, kind: str = BATCH) -> None:
+    """Write one attempt at a batch of the keyed log, in a folder per trade year; no rows leave no files."""
+    by_year = bars.select(*BAR_COLUMNS, F.year("trade_date").alias("trade_year")).hint("rebalance", "trade_year")
+    by_year.write.partitionBy("trade_year").parquet(batch_partition(table_path, batch_id, kind))
 
 
 def bar_upsert_merge(
@@ -127,9 +177,9 @@ def bar_upsert_merge(
     """Apply the feed as upserts in batches of ascending arrival time, resuming from the last merged batch.
 
     The last merged batch is merged again, since records may have arrived in
-    its time span after it was first merged. Incomplete records go to the quarantine (one folder per batch). A
-    replayed batch writes a new attempt with the same rows, so it changes
-    nothing. Returns the current table.
+    its time span after it was first merged. Incomplete records go to the
+    quarantine (one folder per batch). A replayed batch writes a new attempt
+    with the same rows, so it changes nothing. Returns the current table.
     """
     batch_ids = sorted(r["b"] for r in feed.select(arrival_batch(batch_days).alias("b")).distinct().collect())
     done = set(merged_batches(spark, table_path))

@@ -25,6 +25,16 @@ BAR_FEED = T.StructType(
     ]
 )
 
+# The keyed store of bars: the feed's columns, then the folders its files lie in.
+BAR_STORE = T.StructType(
+    [
+        *BAR_FEED.fields,
+        T.StructField("batch_id", T.LongType(), True),
+        T.StructField("attempt", T.StringType(), True),
+        T.StructField("trade_year", T.IntegerType(), True),
+    ]
+)
+
 # The eight columns of a headerless price file, in file order.
 PRICES = T.StructType([f for f in BAR_FEED.fields if f.name != "received_at"])
 

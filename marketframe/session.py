@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,19 +35,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, lineage cuts and staged tables live under it, so
     they survive the loss of an executor. When the session sets none, a
-    ``_checkpoints`` folder under the warehouse directory (shared storage on a
-    cluster) is used and recorded on the session.
+    ``_checkpoints`` folder under the warehouse directory is used and recorded
+    on the session. On a cluster that directory must be shared storage: one on
+    the machine's own disk raises an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        check_shared(root, sc.master)
         spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
 
 
+def check_shared(path: str, master: str) -> None:
+    """Raise an error if ``path`` lies on a machine's own disk while the work runs on several machines."""
+    on_disk = path.startswith(("file:", "/"))
+    if on_disk and not re.fullmatch(r"local(\[.*\])?", master):
+        raise ValueError(f"{path} is not shared between machines; set spark.checkpoint.dir to a shared folder")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")

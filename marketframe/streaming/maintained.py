@@ -31,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from marketframe.functions import all_not_null, any_null
 from marketframe.operators.bars import arrival_lag_days, latest_per_key
 from marketframe.operators.sectors import sector_daily_quote
-from marketframe.plans.curation import merge_batch, read_batches, read_keyed_log, write_batch
+from marketframe.plans.curation import merge_batch, read_batches, read_keyed_log, trade_years, write_batch
 from marketframe.plans.reports import sector_year_report, summarise_tickers
 from marketframe.schemas import BAR_COLUMNS, BAR_FEED, FEED_LINES
 from marketframe.sources.feed_text import classify_lines, company_rows, price_rows, rejected_lines
@@ -94,11 +94,14 @@ def maintain_from_store(
     touched: Callable[[DataFrame], DataFrame],
     recompute: Callable[[DataFrame, DataFrame], DataFrame],
     once: bool = True,
+    within_year: bool = True,
 ) -> StreamingQuery:
     """Run the quarantine / merge / recompute cycle for every micro-batch.
 
     ``touched(accepted)`` returns the keys a batch changes; ``recompute(store,
     keys)`` returns the result rows for those keys from the resolved store.
+    With ``within_year``, a result depends only on bars of the trade years the
+    batch touches, and only these are read.
     Folders under ``root``: ``store``, ``quarantine``, ``result`` and ``checkpoint``.
     """
     spark = feed_stream.sparkSession
@@ -111,7 +114,7 @@ def maintain_from_store(
         store_path = f"{root}/store"
         merge_batch(spark, accepted, store_path, batch_id, has_table=_exists(spark, store_path))
         keys = touched(accepted).distinct()
-        store = read_keyed_log(spark, store_path)
+        store = read_keyed_log(spark, store_path, years=trade_years(accepted) if within_year else None)
         write_batch(recompute(store, keys), f"{root}/result", batch_id)
         batch.unpersist()
 
@@ -144,7 +147,13 @@ def stream_ticker_summary(feed_stream: DataFrame, root: str, once: bool = True)
         return summarise_tickers(store.join(keys, "ticker", "left_semi"))
 
     return maintain_from_store(
-        feed_stream, root, ("open", "close", "low", "high"), lambda b: b.select("ticker"), recompute, once
+        feed_stream,
+        root,
+        ("open", "close", "low", "high"),
+        lambda b: b.select("ticker"),
+        recompute,
+        once,
+        within_year=False,
     )
 
 

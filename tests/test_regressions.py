@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketframe.operators.components import connected_components
 from marketframe.operators.sampling import sample_exact
 from marketframe.plans import curation, jobs
 from marketframe.plans.catalog import fully_matched_pairs, month_coverage
+from marketframe.session import check_shared
 from marketframe.sources.feed_text import classify_lines
 from marketframe.sources.tables import read_bar_feed
 from marketframe.streaming import maintained
@@ -110,3 +112,11 @@ def test_company_queries_take_a_year(spark, sf0001):
     assert month_coverage(spark, sf0001, year=2016).count() > 0
     assert month_coverage(spark, sf0001, year=1900).count() == 0
     assert fully_matched_pairs(spark, sf0001, year=1900).count() == 0
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_scratch_on_one_machine_is_refused_on_a_cluster(master):
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        check_shared("file:/spark-warehouse/_checkpoints", master)
+    check_shared("hdfs://store/warehouse/_checkpoints", master)
+    check_shared("/spark-warehouse/_checkpoints", "local[8]")

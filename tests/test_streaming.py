@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.operators.bars import arrival_lag_histogram, curated_bars, current_bars
 from marketframe.operators.cleaning import clean_company_table
 from marketframe.operators.sectors import sector_daily_quote
+from marketframe.plans import curation
 from marketframe.plans.curation import bar_upsert_merge
 from marketframe.plans.reports import sector_year_report, ticker_summary
 from marketframe.schemas import FEED_LINES
@@ -93,6 +96,42 @@ def test_batch_upserts_match_for_any_batch_size(spark):
         assert sorted_rows(again) == want
 
 
+def test_compacted_store_keeps_its_rows_and_takes_corrections(spark, monkeypatch):
+    monkeypatch.setattr(curation, "COMPACT_AFTER", 2)
+    whole = reduce(DataFrame.unionByName, deliveries(spark))
+    root = tempfile.mkdtemp(prefix="run-")
+    early = whole.where("received_at < '2017-01-10'")
+    assert sorted_rows(bar_upsert_merge(spark, early, f"{root}/t", f"{root}/q", 1)) == sorted_rows(curated_bars(early))
+    next_days = [
+        bars(spark, [dict(ticker="A", trade_date="2017-01-02", open=1, close=day, low=1, high=9, volume=5,
+                          received_at=dt.datetime(2017, 1, day, 22))])
+        for day in (13, 14, 15)
+    ]
+    later = reduce(DataFrame.unionByName, next_days, whole)
+    assert sorted_rows(bar_upsert_merge(spark, later, f"{root}/t", f"{root}/q", 1)) == sorted_rows(curated_bars(later))
+    log = spark.read.parquet(f"{root}/t")
+    assert len(curation.current_attempts(log)) < len(curation.latest_attempts(log))
+
+
+def test_store_reads_only_touched_years_and_takes_empty_batches(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    rows = [
+        dict(ticker="A", trade_date=f"{year}-03-01", open=1, close=2, low=1, high=2, volume=5, received_at=dt.datetime(2018, 1, 1))
+        for year in (2015, 2016, 2017)
+    ]
+    records = bars(spark, rows)
+    curation.merge_batch(spark, records.limit(0), root, 0, has_table=False)
+    assert curation.read_keyed_log(spark, root).count() == 0
+    curation.merge_batch(spark, records, root, 1, has_table=True)
+    curation.merge_batch(spark, records.limit(0), root, 2, has_table=True)
+    assert curation.read_keyed_log(spark, root).count() == 3
+    one_year = curation.read_stored_bars(spark, root, [2016])
+    files = one_year.select(F.input_file_name().alias("f")).distinct().collect()
+    assert [("trade_year=2016" in r["f"]) for r in files] == [True]
+    plan = one_year._jdf.queryExecution().executedPlan().toString()
+    assert "trade_year" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+
+
 def test_sector_streams_equal_batch_reports(spark):
     parts = deliveries(spark)
     lst = listings(spark, [(1, "A", "NYSE", "Alpha", "Tech", "Chips"), (2, "B", "NYSE", "Beta", "Tech", "Chips")])
