@@ -4,111 +4,175 @@ Two bigram models, one of a target corpus and one of all documents, judge
 every word of a text. The mean difference of their losses tells how much more
 the text resembles the target than the corpus at large. The models are
 matched: they share one vocabulary, one smoothing, and the same total weight.
-
-The vocabulary has a fixed size, so that models fit in every task however
-large the corpus is: words and word pairs are hashed into ``WORDS`` and
-``PAIRS`` entries. The counts behind them cover every document.
 A document that is part of a corpus is judged by the rest of it.
+
+Every distinct word and pair of neighbouring words has counts of its own, told
+apart by 63-bit hashes, so the models grow with the corpus and no machine holds
+them whole. Texts are encoded in batches. A batch sends each of its distinct
+words and pairs once to the hash range where its counts are summed over the
+corpus, and gets the sums back in the same order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.text import slices, utf8, window_hashes
+from marketframe.llm.text import mix, slices, utf8, window_hashes
+from marketframe.session import materialize
 
-WORDS = 1 << 18
-PAIRS = 1 << 21
-PARTS = 32
-TASKS_PER_SUM = 64
+BATCH_BYTES = 8 << 20
+WORDS_PER_RANGE = 600_000
 PRIOR_WEIGHT = 16.0  # how many observations of a word's history the word's own frequency is worth
 
-COUNT_SCHEMA = "part int, helper int, entries binary, target binary, background binary"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+BATCH_SCHEMA = (
+    "doc_ids array<long>, in_target array<boolean>, lengths array<long>, "
+    "all_words long, target_words long, n int, words binary, codes binary"
+)
+COUNT_SCHEMA = "batch long, range int, n int, keys binary, target binary, background binary"
+TOTAL_SCHEMA = "batch long, range int, n int, vocabulary long, target binary, background binary"
 SCORE_SCHEMA = "doc_id long, n_words long, target_loss double, background_loss double, loss_difference double"
 
 
-def vocabulary_entries(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The entry of each word of a text, and of each pair of neighbouring words."""
-    words, pairs = window_hashes(text, 1), window_hashes(text, 2)
-    return (words % np.uint64(WORDS)).astype(np.int64), (pairs % np.uint64(PAIRS)).astype(np.int64)
-
-
-def _packed_counts(target: np.ndarray, background: np.ndarray, first: int, helper: int) -> Iterator[pa.RecordBatch]:
-    """The entries in use, cut into parts; ``first`` is the entry of the arrays' first element."""
-    size = (WORDS + PAIRS) // PARTS
-    for start in range(0, len(background), size):
-        used = np.flatnonzero(background[start : start + size]).astype(np.uint32)
-        row = [[(first + start) // size], [helper], [used.tobytes()]]
-        row += [[c[start : start + size][used].astype(np.int64).tobytes()] for c in (target, background)]
-        kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-        names = ["part", "helper", "entries", "target", "background"]
-        yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(row, kinds, strict=True)], names)
-
-
-def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts over all texts of a task; the words come first, then the pairs."""
-    target, background = np.zeros(WORDS + PAIRS, np.int64), np.zeros(WORDS + PAIRS, np.int64)
-    helper = 0
-    for part in slices(batches, "text"):
-        chosen = part["in_target"].to_pylist()
-        entries = [np.concatenate([w, p + WORDS]) for w, p in map(vocabulary_entries, part["text"].to_pylist())]
-        background += np.bincount(np.concatenate(entries), minlength=len(background))
-        if any(chosen):
-            target += np.bincount(np.concatenate([e for e, c in zip(entries, chosen, strict=True) if c]), minlength=len(target))
-        helper = hash(part["doc_id"][0].as_py()) % (1 << 30)
-    yield from _packed_counts(target, background, 0, helper)
-
-
-def _sum_counts(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sum of one part's counts, holding one part however many tasks have counted."""
-    size = (WORDS + PAIRS) // PARTS
-    target, background = np.zeros(size, np.int64), np.zeros(size, np.int64)
-    for batch in batches:
-        for row in batch.to_pylist():
-            entries = np.frombuffer(row["entries"], np.uint32)
-            target[entries] += np.frombuffer(row["target"], np.int64)
-            background[entries] += np.frombuffer(row["background"], np.int64)
-    yield from _packed_counts(target, background, key[0].as_py() * size, 0)
+def _table(schema: str, *columns: list | np.ndarray) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
+    kinds |= {"array<long>": pa.list_(pa.int64()), "array<boolean>": pa.list_(pa.bool_())}
+    fields = [field.split() for field in schema.split(", ")]
+    arrays = [pa.array(c, kinds[kind]) for c, (_, kind) in zip(columns, fields, strict=True)]
+    return pa.RecordBatch.from_arrays(arrays, [name for name, _ in fields])
 
 
-def repeats(entries: np.ndarray) -> np.ndarray:
-    """How often each element occurs among ``entries``."""
-    _, place, counts = np.unique(entries, return_inverse=True, return_counts=True)
-    return counts[place]
+def _pack(values: np.ndarray) -> bytes:
+    """The values compressed byte plane by byte plane, which suits numbers whose high bytes are mostly zero."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(parts: list[bytes], sizes: list[int], kind: type) -> np.ndarray:
+    """The values of all ``parts``, each written by ``_pack``."""
+    width = np.dtype(kind).itemsize
+    planes = [pa.decompress(p, n * width, "zstd", asbytes=True) for p, n in zip(parts, sizes, strict=True)]
+    whole = [np.frombuffer(p, np.uint8).reshape(width, n).T for p, n in zip(planes, sizes, strict=True)]
+    return np.ascontiguousarray(np.concatenate(whole)).view(kind).ravel()
 
 
-@dataclass
-class BigramModel:
-    """Counts of words and pairs, each document weighing ``weight``; a word's own frequency smooths its pairs."""
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per batch of texts: the hashes of its distinct words, and each word of the texts as a number among them."""
+    for part in slices(batches, "text", BATCH_BYTES):
+        found = [window_hashes(t, 1) for t in part["text"].to_pylist()]
+        words, codes = np.unique(np.concatenate(found), return_inverse=True)
+        chosen, lengths = [bool(c) for c in part["in_target"].to_pylist()], [len(f) for f in found]
+        packed = [_pack(v) for v in (np.diff(words, prepend=np.uint64(0)), codes.astype(np.uint32))]
+        row = [part["doc_id"].to_pylist(), chosen, lengths, len(codes), int(np.dot(chosen, lengths)), len(words)]
+        yield _table(BATCH_SCHEMA, *([v] for v in row), *([p] for p in packed))
 
-    words: np.ndarray
-    pairs: np.ndarray
-    weight: float = 1.0
 
-    def losses(self, words: np.ndarray, pairs: np.ndarray, counted: bool) -> np.ndarray:
-        """The loss of each word of a text; the first is judged by its own frequency.
+class Batch:
+    """The words and pairs of a batch of texts, as places among its sorted distinct ``keys``.
+
+    ``doc`` is the text of each word, and ``after`` the places of the words
+    that follow another one in their text. Keys of words are even, those of
+    pairs odd.
+    """
+
+    def __init__(self, row: dict) -> None:
+        self.doc_ids, self.lengths = row["doc_ids"], np.array(row["lengths"], np.int64)
+        self.in_target = np.array(row["in_target"], bool)
+        words = np.cumsum(_unpack([row["words"]], [row["n"]], np.uint64), dtype=np.uint64)
+        codes = _unpack([row["codes"]], [row["all_words"]], np.uint32).astype(np.int64)
+        self.doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        self.after = np.flatnonzero(self.doc[1:] == self.doc[:-1]) + 1
+        n = max(len(words), 1)
+        pairs, pair_codes = np.unique(codes[self.after - 1] * n + codes[self.after], return_inverse=True)
+        pair_keys = mix(words[pairs // n] * _PAIR_FACTOR + words[pairs % n]) | np.uint64(1)
+        self.keys, places = np.unique(np.concatenate([words & ~np.uint64(1), pair_keys]), return_inverse=True)
+        self.words, self.pairs = places[: len(words)][codes], places[len(words) :][pair_codes]
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often each key occurs in the texts of the target, and in all."""
+        chosen = self.in_target[self.doc]
+        of = lambda words, pairs: np.bincount(words, minlength=len(self.keys)) + np.bincount(pairs, minlength=len(self.keys))
+        return of(self.words[chosen], self.pairs[chosen[self.after]]), of(self.words, self.pairs)
+
+
+def _batch_counts(n_ranges: int):
+    """Per batch, a row for each hash range with the keys that lie there and their counts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for i in range(rows.num_rows):
+                row = rows.slice(i, 1).to_pylist()[0]
+                batch = Batch(row)
+                target, background = batch.counts()
+                ranges = (batch.keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
+                cuts = np.searchsorted(ranges, np.arange(n_ranges + 1, dtype=np.uint64)).tolist()
+                parts = [slice(a, b) for a, b in zip(cuts, cuts[1:], strict=False)]
+                yield _table(
+                    COUNT_SCHEMA,
+                    [row["batch"]] * n_ranges,
+                    range(n_ranges),
+                    [p.stop - p.start for p in parts],
+                    [_pack(np.diff(batch.keys[p], prepend=np.uint64(0))) for p in parts],
+                    *([_pack(c[p].astype(np.uint32)) for p in parts] for c in (target, background)),
+                )
+
+    return count
+
+
+def _range_totals(rows: pa.Table) -> pa.Table:
+    """For every batch the counts of its keys over all batches, and how many different words the hash range has."""
+    sizes = rows["n"].to_pylist()
+    cuts = np.cumsum(sizes)[:-1]
+    steps = np.split(_unpack(rows["keys"].to_pylist(), sizes, np.uint64), cuts)
+    keys = np.concatenate([np.cumsum(s, dtype=np.uint64) for s in steps])
+    distinct, places = np.unique(keys, return_inverse=True)
+    totals = []
+    for name in ("target", "background"):
+        sums = np.bincount(places, _unpack(rows[name].to_pylist(), sizes, np.uint32), len(distinct)).astype(np.int64)
+        totals.append([_pack(t) for t in np.split(sums[places], cuts)])
+    vocabulary = [int(np.count_nonzero(distinct & np.uint64(1) == 0))] * len(sizes)
+    columns = rows["batch"].to_pylist(), rows["range"].to_pylist(), sizes, vocabulary
+    return pa.Table.from_batches([_table(TOTAL_SCHEMA, *columns, *totals)])
+
+
+def repeats(entries: np.ndarray) -> np.ndarray:
+    """How often each element occurs among ``entries``."""
+    _, place, counts = np.unique(entries, return_inverse=True, return_counts=True)
+    return counts[place]
 
-        A text that was ``counted`` is judged by the others alone.
-        """
-        own = self.weight if counted else 0.0
-        seen = np.maximum(self.words[words] - own * repeats(words), 0)
-        together = np.maximum(self.pairs[pairs] - own * repeats(pairs), 0)
-        likely = (seen + 1) / (self.total + WORDS)
-        # Different pairs can share an entry, so a pair may seem more frequent than its first word.
-        after = (likely[1:] * PRIOR_WEIGHT + together) / (PRIOR_WEIGHT + np.maximum(seen[:-1], together))
-        return -np.log(np.concatenate([likely[:1], after]))
 
-    @property
-    def total(self) -> float:
-        if not hasattr(self, "_total"):
-            self._total = float(self.words.sum(dtype=np.float64))
-        return self._total
+def _scorer(target_words: int, all_words: int):
+    """Scores of a batch of texts by the total counts of its keys; both models weigh as much as the target corpus."""
+
+    def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        batch, totals = Batch(rows.to_pylist()[0]), totals.sort_by("range")
+        vocabulary = sum(totals["vocabulary"].to_pylist())
+        own_words = repeats(batch.doc * len(batch.keys) + batch.words)
+        own_pairs = repeats(batch.doc[batch.after] * len(batch.keys) + batch.pairs)
+        means = []
+        for name, weight, counted in (
+            ("target", 1.0, batch.in_target[batch.doc]),
+            ("background", target_words / max(all_words, 1), np.ones(len(batch.doc), bool)),
+        ):
+            counts = _unpack(totals[name].to_pylist(), totals["n"].to_pylist(), np.int64)
+            seen = (counts[batch.words] - own_words * counted) * weight
+            together = (counts[batch.pairs] - own_pairs * counted[batch.after]) * weight
+            # The first word of a text is judged by its own frequency, which also smooths the pairs.
+            likely = (seen + 1) / (target_words + vocabulary)
+            likely[batch.after] = (likely[batch.after] * PRIOR_WEIGHT + together) / (PRIOR_WEIGHT + seen[batch.after - 1])
+            losses = np.bincount(batch.doc, -np.log(likely), len(batch.lengths))
+            means.append(losses / np.maximum(batch.lengths, 1))
+        return pa.Table.from_batches([_table(SCORE_SCHEMA, batch.doc_ids, batch.lengths, *means, means[0] - means[1])])
+
+    return score
 
 
 def marked_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -117,27 +181,20 @@ def marked_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
     return docs.select("doc_id", utf8("text").alias("text")).join(chosen, "doc_id", "left")
 
 
-def fit_models(texts: DataFrame) -> tuple[BigramModel, BigramModel]:
-    """The models of the ``marked_texts`` in the target and of all of them.
+def encode_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """The encoded batches of all texts, written once, so that a batch is the same wherever it is read.
 
-    Both get the total weight of the target corpus. Counts are summed per part
-    of the vocabulary, first over groups of tasks and then over the groups.
+    The shuffled texts are as large as the corpus and are not read again, so
+    Spark is asked to drop their shuffle files as soon as the batches are written.
     """
-    counts = texts.mapInArrow(_count_texts, COUNT_SCHEMA)
-    counts = counts.withColumn("helper", F.pmod("helper", F.lit(TASKS_PER_SUM)))
-    sums = counts.groupBy("part", "helper").applyInArrow(_sum_counts, COUNT_SCHEMA)
-    total = sums.groupBy("part").applyInArrow(_sum_counts, COUNT_SCHEMA)
-    size = (WORDS + PAIRS) // PARTS
-    both = np.zeros((2, WORDS + PAIRS))
-    for row in total.collect():
-        entries = np.frombuffer(row["entries"], np.uint32) + row["part"] * size
-        both[0, entries] = np.frombuffer(row["target"], np.int64)
-        both[1, entries] = np.frombuffer(row["background"], np.int64)
-    weight = both[0, :WORDS].sum() / max(both[1, :WORDS].sum(), 1)
-    return tuple(
-        BigramModel((c[:WORDS] * w).astype(np.float32), (c[WORDS:] * w).astype(np.float32), w)
-        for c, w in zip(both, (1.0, weight), strict=True)
-    )
+    conf = docs.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        encoded = marked_texts(docs, target).mapInArrow(_encode, BATCH_SCHEMA)
+        return materialize(encoded.withColumn("batch", F.monotonically_increasing_id()))
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
 
 
 def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -146,22 +203,10 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     ``target`` lists the doc_ids of the target corpus. Texts that are null or
     have no words get zeros. With an empty target, both models are uniform.
     """
-    texts = marked_texts(docs, target)
-    ours, all_texts = fit_models(texts)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            found = []
-            for text, chosen in zip(part["text"].to_pylist(), part["in_target"].to_pylist(), strict=True):
-                words, pairs = vocabulary_entries(text)
-                near = far = 0.0
-                if len(words):
-                    near = float(ours.losses(words, pairs, bool(chosen)).mean())
-                    far = float(all_texts.losses(words, pairs, True).mean())
-                found.append((len(words), near, far, near - far))
-            kinds = [pa.int64(), pa.float64(), pa.float64(), pa.float64()]
-            columns = [pa.array([f[i] for f in found], k) for i, k in enumerate(kinds)]
-            names = ["doc_id", "n_words", "target_loss", "background_loss", "loss_difference"]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], *columns], names)
-
-    return texts.mapInArrow(score, SCORE_SCHEMA)
+    encoded = encode_texts(docs, target)
+    words = encoded.agg(F.sum("target_words"), F.sum("all_words")).first()
+    target_words, all_words = (n or 0 for n in words)
+    counts = encoded.mapInArrow(_batch_counts(all_words // WORDS_PER_RANGE + 1), COUNT_SCHEMA)
+    totals = counts.groupBy("range").applyInArrow(_range_totals, TOTAL_SCHEMA)
+    score = _scorer(target_words, all_words)
+    return encoded.groupBy("batch").cogroup(totals.groupBy("batch")).applyInArrow(score, SCORE_SCHEMA)

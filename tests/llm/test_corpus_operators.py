@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -161,6 +163,36 @@ def test_language_model_prefers_the_target(spark, none):
     assert lm_scoring.score_documents(none, target).count() == 0
 
 
+def test_language_model_counts_every_word_and_pair_exactly(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BATCH_BYTES", 2_000)
+    monkeypatch.setattr(lm_scoring, "WORDS_PER_RANGE", 100)
+    # Made-up texts; the last one has so many different words that a table of fixed size would mix their counts.
+    texts = [prose(i, 5 + 9 * i) for i in range(12)] + ["", " ".join(f"w{i * i % 1_000_003}" for i in range(400_000))]
+    rows = spark.createDataFrame([*enumerate(texts), (3, texts[3])], "doc_id long, text string").repartition(3)
+    target = {0, 3, 5, 8}
+    found = lm_scoring.score_documents(rows, spark.createDataFrame([(i,) for i in target], "doc_id long")).collect()
+    split = [(i, words(t)) for i, t in [*enumerate(texts), (3, texts[3])]]
+    grams = lambda w: Counter(w) + Counter(zip(w, w[1:], strict=False))
+    every, ours = Counter(), Counter()
+    for i, w in split:
+        every.update(grams(w))
+        ours.update(grams(w) if i in target else {})
+    n_ours, n_all = (sum(len(w) for i, w in split if i in chosen) for chosen in (target, range(99)))
+    vocabulary = len({x for _, w in split for x in w})
+    expected = []
+    for i, w in split:
+        losses = []
+        for counts, weight, counted in ((ours, 1, i in target), (every, n_ours / n_all, True)):
+            own = grams(w) if counted else Counter()
+            rest = lambda gram, c=counts, o=own, k=weight: (c[gram] - o[gram]) * k
+            likely = [(rest(x) + 1) / (n_ours + vocabulary) for x in w]
+            likely[1:] = [(16 * p + rest((a, b))) / (16 + rest(a)) for p, a, b in zip(likely[1:], w, w[1:], strict=False)]
+            losses.append(-sum(map(math.log, likely)) / max(len(w), 1))
+        expected.append((i, len(w), *losses, losses[0] - losses[1]))
+    for row, wanted in zip(sorted(found), sorted(expected), strict=True):
+        assert tuple(row) == pytest.approx(wanted, abs=1e-9)
+
+
 def test_packing_places_every_token_once(docs, odd, none):
     from tokenizers import Tokenizer
 
