@@ -31,8 +31,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each component of near duplicates."""
-    return keep_documents(docs, near_duplicates(docs).where("kept"))
+    """One document of each component of near duplicates, which share 80 percent of their shingles or more."""
+    return keep_documents(docs, near_duplicates(docs, percent=80).where("kept"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

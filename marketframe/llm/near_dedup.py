@@ -32,7 +32,7 @@ from marketframe.session import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 85
-BANDS = 32
+BANDS = 48  # a pair with a similarity of 0.8 shares none with a chance of 5e-7
 BAND_ROWS = 6
 REGISTERS = BANDS * BAND_ROWS
 MANTISSA_BITS = 10
@@ -111,13 +111,15 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sorted shingle sets reach the threshold."""
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted shingle sets have a Jaccard similarity of at least ``percent``."""
     common = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * common >= THRESHOLD_PERCENT * (len(a) + len(b) - common)
+    return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def spanning_links(ids: list, blocks: np.ndarray, registers: np.ndarray, texts: list[bytes]) -> list[tuple]:
+def spanning_links(
+    ids: list, blocks: np.ndarray, registers: np.ndarray, texts: list[bytes], percent: int
+) -> list[tuple]:
     """Confirmed links that join all near duplicates among ``texts``, directly or by way of others.
 
     With texts of two blocks, only pairs across the blocks are compared; the
@@ -125,7 +127,7 @@ def spanning_links(ids: list, blocks: np.ndarray, registers: np.ndarray, texts:
     """
     sets = [shingles(t) for t in texts]
     sizes = np.array([len(s) for s in sets])
-    least, apart = THRESHOLD_PERCENT / 100, len(set(blocks.tolist())) > 1
+    least, apart = percent / 100, len(set(blocks.tolist())) > 1
     occupied = REGISTERS * (1 - np.exp(-sizes / REGISTERS))
     limit = least - ESTIMATE_MARGIN * np.sqrt(least * (1 - least) / np.maximum(occupied, 1))
     joined, links = np.arange(len(ids)), []
@@ -141,26 +143,30 @@ def spanning_links(ids: list, blocks: np.ndarray, registers: np.ndarray, texts:
             order = np.argsort(-likely)
             near = near[order][likely[order] >= np.minimum(limit[i], limit[near[order]])]
         for j in near.tolist():
-            if joined[i] != joined[j] and similar(sets[i], sets[j]):
+            if joined[i] != joined[j] and similar(sets[i], sets[j], percent):
                 links.append((ids[i], ids[j]))
                 joined[joined == joined[j]] = joined[i]
     return links
 
 
-def _link_groups(rows: pa.Table) -> pa.Table:
-    """Links inside each candidate group among ``rows``."""
-    rows = rows.sort_by("group")
-    ids, texts = rows["a"].to_pylist(), rows["text"].to_pylist()
-    blocks = rows["block"].to_numpy()
-    registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), "<u2").reshape(-1, REGISTERS)
-    groups = rows["group"].to_numpy()
-    cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
-    links = [
-        link
-        for start, end in zip(cuts, cuts[1:], strict=False)
-        for link in spanning_links(ids[start:end], blocks[start:end], registers[start:end], texts[start:end])
-    ]
-    return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+def _link_groups(percent: int):
+    """Links inside each candidate group among the rows of a task."""
+
+    def link(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("group")
+        ids, texts = rows["a"].to_pylist(), rows["text"].to_pylist()
+        blocks = rows["block"].to_numpy()
+        registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), "<u2").reshape(-1, REGISTERS)
+        groups = rows["group"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
+        links = [
+            found
+            for start, end in zip(cuts, cuts[1:], strict=False)
+            for found in spanning_links(ids[start:end], blocks[start:end], registers[start:end], texts[start:end], percent)
+        ]
+        return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return link
 
 
 def candidate_groups(classes: DataFrame) -> DataFrame:
@@ -173,7 +179,7 @@ def candidate_groups(classes: DataFrame) -> DataFrame:
     return connected_components(edges, "a", "b").select(F.col("vertex").alias("a"), F.col("component").alias("group"))
 
 
-def near_duplicate_links(classes: DataFrame, texts: DataFrame) -> DataFrame:
+def near_duplicate_links(classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Confirmed links ``(a, b)`` between classes; they join two classes exactly when a chain of near duplicates does."""
     groups = materialize(candidate_groups(classes))
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
@@ -196,14 +202,14 @@ def near_duplicate_links(classes: DataFrame, texts: DataFrame) -> DataFrame:
             *("group", "block", "a", "registers", "text"),
         )
     )
-    return placed.groupBy("task", "low", "high").applyInArrow(_link_groups, "a long, b long")
+    return placed.groupBy("task", "low", "high").applyInArrow(_link_groups(percent), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """Per row of ``docs``: the size of its shingle set, the smallest doc_id it is linked with, and whether it is that one.
 
     Links are pairs whose shingle sets have a Jaccard similarity of at least
-    ``THRESHOLD_PERCENT``, and they chain. Null and wordless texts have no
+    ``percent``, and they chain. Below 80 percent, bands miss more pairs. Null and wordless texts have no
     shingles and stay alone. A row without doc_id joins the group of equal
     shingle sets if there is one, and is kept only if no row of it has an id.
     """
@@ -215,7 +221,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("a"), F.first("registers").alias("registers"))
     )
     named = classes.where(F.col("a").isNotNull())
-    linked = connected_components(near_duplicate_links(named, texts), "a", "b")
+    linked = connected_components(near_duplicate_links(named, texts, percent), "a", "b")
     smallest = classes.select("set_key", "a").join(linked, F.col("a") == F.col("vertex"), "left")
     smallest = smallest.select("set_key", F.coalesce("component", "a").alias("least"))
     alone = F.col("n_shingles") == 0

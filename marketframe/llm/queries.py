@@ -59,7 +59,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its component of near duplicates."""
-    return near_duplicates(table(spark, folder, "documents"))
+    return near_duplicates(table(spark, folder, "documents"), percent=85)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

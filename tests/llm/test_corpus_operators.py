@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketframe.llm import byte_bpe, byte_cnn, exact_dedup, lm_scoring, near_dedup, packing, quality_rules, secret_scan
 from marketframe.llm import span_dedup, warc
 from marketframe.llm.text import window_hashes
@@ -271,6 +272,14 @@ def test_near_duplicates_equal_brute_force(spark, none, odd, monkeypatch):
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_pipeline_drops_near_copies_from_80_percent(spark):
+    w = prose(21, 104).split()
+    changed = [*w[:50], "other", *w[51:80], "more", *w[81:]]  # 90 of 110 shingles are common
+    docs = spark.createDataFrame([(1, " ".join(w)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+    assert near_dedup.near_duplicates(docs, percent=85).where("kept").count() == 2
+
+
 def test_secrets_equal_plain_search(docs, odd, none):
     found = {r["doc"]["doc_id"]: r for r in secret_scan.find_secrets(docs).collect()}
     for key, text in TEXTS.items():
