@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.text import slices, utf8, window_hashes
+from marketframe.llm.text import mix, slices, utf8, window_hashes
 from marketframe.operators.components import connected_components
 from marketframe.session import materialize
 
@@ -38,12 +38,11 @@ REGISTERS = BANDS * BAND_ROWS
 MANTISSA_BITS = 10
 ESTIMATE_MARGIN = 5  # standard errors below the threshold at which an estimate rules a pair out
 BLOCK_TEXTS = 1_000
-PROBES = 24
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, registers binary"
 
-#: The buckets from which an empty bucket borrows, in the order in which it asks them.
-_LENDERS = np.random.default_rng(20240609).integers(0, REGISTERS, (PROBES, REGISTERS))
+#: Gives each bucket an order of its own over all hashes, for sets that leave it empty.
+_SALTS = np.random.default_rng(20240609).integers(0, 2**64, (REGISTERS, 1), np.uint64)
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -58,24 +57,20 @@ def shingles(text: bytes) -> np.ndarray:
 def sketch(hashes: np.ndarray) -> np.ndarray:
     """Compressed registers of a set of 64-bit hashes; all are 0 for an empty set.
 
-    An empty bucket borrows the register of another one, chosen alike for all
-    sets, so that registers of two sets agree as often as the sets are similar.
+    An empty bucket takes the smallest of all hashes in an order of its own, so
+    that registers of two sets agree as often as the sets are similar, and
+    independently of each other even in sets of few hashes.
     """
     bucket = ((hashes >> np.uint64(32)) * np.uint64(REGISTERS)) >> np.uint64(32)
     least = np.full(REGISTERS, 1 << 32, np.int64)
     np.minimum.at(least, bucket.astype(np.int64), (hashes & np.uint64(0xFFFFFFFF)).astype(np.int64))
+    empty = np.flatnonzero(least == 1 << 32)
+    if len(hashes) and len(empty):
+        least[empty] = (mix(hashes ^ _SALTS[empty]) >> np.uint64(32)).min(axis=1)
     # frexp gives the position of the leading one bit; the bits after it are the mantissa.
     fraction, exponent = np.frexp(np.maximum(least, 1).astype(float))
     mantissa = ((fraction * 2 - 1) * 2**MANTISSA_BITS).astype(np.int64)
-    own = np.where(least == 1 << 32, 0, ((33 - exponent) << MANTISSA_BITS) + mantissa)
-    filled = own.copy()
-    for lenders in _LENDERS:
-        if filled.all():
-            break
-        filled = np.where(filled == 0, own[lenders], filled)
-    if not filled.all() and own.any():
-        filled[filled == 0] = own[np.flatnonzero(own)[0]]
-    return filled.astype("<u2")
+    return np.where(least == 1 << 32, 0, ((33 - exponent) << MANTISSA_BITS) + mantissa).astype("<u2")
 
 
 @lru_cache(4096)

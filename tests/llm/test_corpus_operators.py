@@ -272,6 +272,14 @@ def test_near_duplicates_equal_brute_force(spark, none, odd, monkeypatch):
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_near_copies_of_short_texts_share_a_band():
+    for n in range(10, 16):
+        for seed in range(500):
+            w = prose(1_000 * n + seed, n + 1).encode()
+            a, b = (near_dedup.sketch(near_dedup.shingles(t)) for t in (w, w.rsplit(b" ", 1)[0]))
+            assert (a == b).reshape(-1, near_dedup.BAND_ROWS).all(axis=1).any(), w
+
+
 def test_pipeline_drops_near_copies_from_80_percent(spark):
     w = prose(21, 104).split()
     changed = [*w[:50], "other", *w[51:80], "more", *w[81:]]  # 90 of 110 shingles are common
