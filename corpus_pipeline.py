@@ -16,7 +16,7 @@ from marketframe.llm.packing import pack_documents
 from marketframe.llm.quality_rules import judge_quality
 from marketframe.llm.queries import table, tokenizer_file
 from marketframe.llm.secret_scan import mask_secrets
-from marketframe.llm.text import keep_documents
+from marketframe.llm.text import keep_documents, row_key
 from marketframe.session import scratch_path
 
 
@@ -27,7 +27,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts; repeated rows of it count once."""
-    return keep_documents(docs, exact_duplicates(docs).where("kept")).dropDuplicates(["doc_id"])
+    kept = keep_documents(docs, exact_duplicates(docs).where("kept"))
+    return kept.withColumn("document_key", row_key()).dropDuplicates(["document_key"]).drop("document_key")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

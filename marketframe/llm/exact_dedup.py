@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.text import slices, utf8
+from marketframe.llm.text import row_key, slices, utf8
 from marketframe.session import materialize
 
 CHUNK_BITS = 13  # chunks of 2**13 bytes on average
@@ -26,7 +26,7 @@ BLOCK = 1 << 20
 
 _GEAR = np.random.default_rng(20240608).integers(0, 2**32, 256, dtype=np.uint32)
 
-RECIPE_SCHEMA = "row_key long, doc_id long, text_sha256 string, fast array<long>, digests array<binary>"
+RECIPE_SCHEMA = "row_key long, document_key string, doc_id long, text_sha256 string, fast array<long>, digests array<binary>"
 
 
 def chunk_ends(data: bytes) -> list[int]:
@@ -64,8 +64,8 @@ def _recipes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # bytes.lower() changes A-Z only.
         made = list(zip(*(_recipe(t.lower()) for t in part["text"].to_pylist()), strict=True))
         yield pa.RecordBatch.from_arrays(
-            [part["row_key"], part["doc_id"], *(pa.array(m, t) for m, t in zip(made, types, strict=True))],
-            ["row_key", "doc_id", "text_sha256", "fast", "digests"],
+            [part["row_key"], part["document_key"], part["doc_id"], *(pa.array(m, t) for m, t in zip(made, types, strict=True))],
+            ["row_key", "document_key", "doc_id", "text_sha256", "fast", "digests"],
         )
 
 
@@ -76,7 +76,7 @@ def chunk_recipes(docs: DataFrame) -> DataFrame:
     digests share these, their chunks are told apart by the whole digest, so
     equal recipes always mean equal chunks in equal order.
     """
-    keyed = docs.select(F.monotonically_increasing_id().alias("row_key"), "doc_id", utf8("text").alias("text"))
+    keyed = docs.select(F.monotonically_increasing_id().alias("row_key"), row_key(), "doc_id", utf8("text").alias("text"))
     cut = materialize(keyed.mapInArrow(_recipes, RECIPE_SCHEMA))
     chunks = cut.select(F.explode(F.arrays_zip("fast", "digests")).alias("c")).select("c.fast", "c.digests")
     shared = chunks.groupBy("fast").agg(F.min("digests").alias("a"), F.max("digests").alias("b")).where("a != b")
@@ -86,7 +86,7 @@ def chunk_recipes(docs: DataFrame) -> DataFrame:
     plain = F.transform("fast", lambda x: x.cast("string"))
     full = F.transform("digests", lambda x: F.hex(x))
     return cut.join(clashes.withColumn("clash", F.lit(True)), "row_key", "left").select(
-        "row_key", "doc_id", "text_sha256", F.when(F.col("clash"), full).otherwise(plain).alias("recipe")
+        "row_key", "document_key", "doc_id", "text_sha256", F.when(F.col("clash"), full).otherwise(plain).alias("recipe")
     )
 
 
@@ -101,6 +101,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     order = F.struct(F.col("doc_id"), F.col("row_key"))
     groups = recipes.groupBy("recipe").agg(F.max(order).alias("stays"), F.count(F.lit(1)).alias("group_size"))
     return recipes.join(groups, "recipe").select(
+        "document_key",
         "doc_id",
         F.col("stays.doc_id").alias("keep_id"),
         "group_size",

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.text import mix, slices, utf8, window_hashes
+from marketframe.llm.text import mix, row_key, slices, utf8, window_hashes
 from marketframe.operators.components import connected_components
 from marketframe.session import materialize
 
@@ -39,7 +39,7 @@ MANTISSA_BITS = 10
 ESTIMATE_MARGIN = 5  # standard errors below the threshold at which an estimate rules a pair out
 BLOCK_TEXTS = 1_000
 
-SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, registers binary"
+SKETCH_SCHEMA = "document_key string, doc_id long, n_shingles long, set_key binary, registers binary"
 
 #: Gives each bucket an order of its own over all hashes, for sets that leave it empty.
 _SALTS = np.random.default_rng(20240609).integers(0, 2**64, (REGISTERS, 1), np.uint64)
@@ -97,12 +97,13 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = [shingles(t) for t in part["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [
+                part["document_key"],
                 part["doc_id"],
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
                 pa.array([sketch(s).tobytes() for s in sets], pa.binary()),
             ],
-            ["doc_id", "n_shingles", "set_key", "registers"],
+            ["document_key", "doc_id", "n_shingles", "set_key", "registers"],
         )
 
 
@@ -208,7 +209,7 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
     shingles and stay alone. A row without doc_id joins the group of equal
     shingle sets if there is one, and is kept only if no row of it has an id.
     """
-    texts = docs.select("doc_id", utf8("text").alias("text"))
+    texts = docs.select(row_key(), "doc_id", utf8("text").alias("text"))
     sketches = materialize(texts.mapInArrow(_sketches, SKETCH_SCHEMA))
     classes = materialize(
         sketches.where(F.col("n_shingles") > 0)
@@ -223,6 +224,6 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
     component = F.when(alone, F.col("doc_id")).otherwise(F.col("least"))
     return (
         sketches.join(smallest, "set_key", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"))
+        .select("document_key", "doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )

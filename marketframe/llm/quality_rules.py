@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.text import slices, utf8, window_hashes
+from marketframe.llm.text import row_key, slices, utf8, window_hashes
 from marketframe.session import materialize
 
 TREES = 100
@@ -34,7 +34,7 @@ SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals"]
-STATISTICS_SCHEMA = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)
+STATISTICS_SCHEMA = "document_key string, doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)
 
 
 def repeated_words(text: bytes, width: int = 3) -> int:
@@ -69,7 +69,8 @@ def count_text(text: bytes) -> tuple[int, ...]:
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
         counts = np.array([count_text(t) for t in part["text"].to_pylist()], np.int64)
-        yield pa.RecordBatch.from_arrays([part["doc_id"], *(pa.array(c) for c in counts.T)], ["doc_id", *COUNTS])
+        columns = [part["document_key"], part["doc_id"], *(pa.array(c) for c in counts.T)]
+        yield pa.RecordBatch.from_arrays(columns, ["document_key", "doc_id", *COUNTS])
 
 
 def rule_statistics(docs: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     A null text counts as one without words. Rows with a null or repeated
     doc_id each get their own row.
     """
-    counted = docs.select("doc_id", utf8("text").alias("text")).mapInArrow(_count_batches, STATISTICS_SCHEMA)
+    counted = docs.select(row_key(), "doc_id", utf8("text").alias("text")).mapInArrow(_count_batches, STATISTICS_SCHEMA)
     return counted.withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     )

@@ -31,7 +31,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts, anomaly score and verdict of every document."""
-    return judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels")).drop("document_key")
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,12 +54,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of its group of equal texts."""
-    return exact_duplicates(table(spark, folder, "documents"))
+    return exact_duplicates(table(spark, folder, "documents")).drop("document_key")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its component of near duplicates."""
-    return near_duplicates(table(spark, folder, "documents"), percent=85)
+    return near_duplicates(table(spark, folder, "documents"), percent=85).drop("document_key")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

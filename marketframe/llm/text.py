@@ -29,6 +29,12 @@ def utf8(column: str | Column) -> Column:
     return F.coalesce((F.col(column) if isinstance(column, str) else column).cast("binary"), F.lit(b""))
 
 
+def row_key() -> Column:
+    """A key made of a row's doc_id and text, the same wherever it is computed; only repeats of a document share it."""
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")
+    return F.sha2(F.concat(name, F.lit(b":"), utf8("text")), 256).alias("document_key")
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of rows whose ``column`` holds about ``limit`` bytes, at least one row each."""
     for batch in batches:
@@ -90,6 +96,5 @@ def window_hashes(text: bytes, width: int) -> np.ndarray:
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is among those of ``kept``, nulls matching nulls; columns stay as they are."""
-    ids = kept.select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept_id"]), "left_semi")
+    """Rows of ``docs`` whose ``row_key`` is among the document_keys of ``kept``; columns stay as they are."""
+    return docs.withColumn("document_key", row_key()).join(kept, "document_key", "left_semi").select(*docs.columns)

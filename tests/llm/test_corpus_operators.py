@@ -280,6 +280,16 @@ def test_near_copies_of_short_texts_share_a_band():
             assert (a == b).reshape(-1, near_dedup.BAND_ROWS).all(axis=1).any(), w
 
 
+def test_pipeline_keeps_different_texts_without_an_id_or_with_a_shared_one(spark):
+    good = [prose(30 + i, 80) for i in range(4)]
+    rows = [(None, good[0]), (None, good[1]), (7, good[2]), (7, good[3]), (7, good[3]), (None, "too short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    kept = corpus_pipeline.keep_documents(docs, quality_rules.judge_quality(docs, labels).where("kept"))
+    assert sorted(r["text"] for r in kept.collect()) == sorted([*good, good[3]])
+    assert sorted(r["text"] for r in corpus_pipeline.drop_exact_copies(spark, kept, "").collect()) == sorted(good)
+
+
 def test_pipeline_drops_near_copies_from_80_percent(spark):
     w = prose(21, 104).split()
     changed = [*w[:50], "other", *w[51:80], "more", *w[81:]]  # 90 of 110 shingles are common
