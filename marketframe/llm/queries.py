@@ -15,7 +15,9 @@ from marketframe.llm.near_dedup import near_duplicates
 from marketframe.llm.packing import pack_documents
 from marketframe.llm.quality_rules import judge_quality
 from marketframe.llm.secret_scan import secret_report
+from marketframe.llm.source_audit import audit_sources
 from marketframe.llm.span_dedup import remove_repeated_spans
+from marketframe.llm.two_fit import pack_documents_tightly
 from marketframe.llm.warc import read_pages, write_archives
 from marketframe.session import scratch_path
 
@@ -83,3 +85,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of every document to be labelled good."""
     return classify_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def tight_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document, tokenized and packed into as few sequences of 2,048 tokens as best-two-fit needs."""
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        return pack_documents_tightly(table(spark, folder, "documents"), file.read(), end_id=0)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their use of words."""
+    return audit_sources(table(spark, folder, "documents"))

@@ -47,6 +47,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             yield batch.slice(start, end - start)
 
 
+def blocks(data: bytes, size: int = BLOCK_BYTES) -> Iterator[bytes]:
+    """Cut ``data`` at spaces into blocks of about ``size`` bytes, so that no word is divided."""
+    start = 0
+    while start < len(data):
+        end = data.find(b" ", start + size)
+        end = len(data) if end < 0 else end
+        yield data[start:end]
+        start = end
+
+
 def _tables(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and their inverses modulo 2**64, at least ``length`` of each."""
     global _powers, _inverses
