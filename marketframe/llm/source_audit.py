@@ -1,17 +1,20 @@
 """Compares how the sources of each language use words, moving the words' texts late.
 
-Terms are counted per task and source, and written to shared storage with a
-64-bit digest. All grouping and joining goes by the digest, which has a fixed
-width however long the terms are. The smallest and the largest text of a digest
-show whether two terms share it; such terms are split by their text. Only the
-terms that a report names are joined with their texts in the end.
+Each task counts its terms and writes the counts to shared storage under a
+64-bit digest, so all grouping and joining has a fixed width however long the
+terms are. Their texts are written once per task and language, and read again
+for frequent digests only: the smallest and the largest text of a digest show
+whether terms share it. If so, a new seed splits them. The report is joined
+with the texts of the terms that it names in the end.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,56 +22,76 @@ from pyspark.sql import functions as F
 from marketframe.llm.text import blocks, utf8
 from marketframe.session import materialize, scratch_path
 
-COUNTED_TERMS = 300_000
+COUNTED_TERMS = 600_000
+BROADCAST_TERMS = 1_000_000  # of two fixed-width columns
 SCALE = 1_000_000_000  # shares are whole billionths
 SMOOTHING = 5  # added to each count, so that no share is 0
 
+COUNTS_SCHEMA = "lang string, source string, term string, digest long, n long"
+
 #: UTF-8 bytes: letters from A to Z in lower case, other letters and all bytes of other characters unchanged, the rest as white space.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0x80 else 32 for b in range(256))
 
-#: What identifies a term: its digest, and its text only where terms share the digest.
-TERM = ["digest", "split"]
 
+def seeded_digest(term: bytes, seed: int) -> int:
+    """A 64-bit digest of a term; other seeds give unrelated digests."""
+    return int.from_bytes(blake2b(term, digest_size=8, salt=seed.to_bytes(8, "little")).digest(), "little", signed=True)
+
+
+def count_terms(docs: DataFrame, seed: int, digest: Callable[[bytes, int], int] = seeded_digest) -> DataFrame:
+    """Counts of each task, in two kinds of rows.
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def made() -> Iterator[pa.RecordBatch]:
-        for (lang, source), n in occurrences.items():
+    Rows with a ``term`` give the number ``n`` of documents of the language
+    that have it. Rows with a ``source`` give its occurrences there, under its
+    digest alone.
+    """
+
+    def made(occurrences: dict[tuple[str, str], Counter], documents: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        digests = {term: digest(term, seed) for n in documents.values() for term in n}
+        groups = [(lang, None, n) for lang, n in documents.items()]
+        groups += [(lang, source, n) for (lang, source), n in occurrences.items()]
+        for lang, source, n in groups:
+            terms = [t.decode("utf-8", "replace") for t in n] if source is None else [None] * len(n)
             columns = [
                 pa.array([lang] * len(n), pa.string()),
                 pa.array([source] * len(n), pa.string()),
-                pa.array([t.decode("utf-8", "replace") for t in n], pa.string()),
-                pa.array(n.values(), pa.int64()),
-                pa.array([documents[lang, source][t] for t in n], pa.int64()),
+                pa.array(terms, pa.string()),
+                pa.array(np.fromiter(map(digests.__getitem__, n), np.int64, len(n))),
+                pa.array(np.fromiter(n.values(), np.int64, len(n))),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "n_docs"])
-        occurrences.clear()
-        documents.clear()
-
-    occurrences: dict[tuple[str, str], Counter[bytes]] = defaultdict(Counter)
-    documents: dict[tuple[str, str], Counter[bytes]] = defaultdict(Counter)
-    for batch in batches:
-        for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"], strict=True):
-            n, seen = occurrences[lang, source], set()
-            for block in blocks(text.as_py().translate(_LETTERS)):
-                terms = block.split()
-                n.update(terms)
-                seen.update(terms)
-            documents[lang, source].update(seen)
-        if sum(map(len, occurrences.values())) > COUNTED_TERMS:
-            yield from made()
-    yield from made()
-
-
-def _split_clashes(counted: DataFrame, min_docs: int) -> DataFrame:
-    """Add ``split``: the term's text where a frequent digest stands for several terms, else empty."""
-    frequent = counted.groupBy("lang", "digest").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= min_docs)
-    texts = counted.select("digest", "term").join(frequent.select("digest").distinct(), "digest", "left_semi")
-    spans = texts.groupBy("digest").agg(F.min("term").alias("least"), F.max("term").alias("most"))
-    clashes = materialize(spans.where("least != most").select("digest", F.lit(True).alias("clash")))
-    if clashes.isEmpty():
-        return counted.withColumn("split", F.lit(""))
-    split = F.when(F.col("clash"), F.col("term")).otherwise("")
-    return counted.join(clashes, "digest", "left").withColumn("split", split).drop("clash")
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "digest", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        occurrences, documents = defaultdict(Counter), defaultdict(Counter)
+        for batch in batches:
+            for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"], strict=True):
+                seen = set()
+                for block in blocks(text.as_py().translate(_LETTERS)):
+                    terms = block.split()
+                    occurrences[lang, source].update(terms)
+                    seen.update(terms)
+                documents[lang].update(seen)
+            if sum(map(len, occurrences.values())) > COUNTED_TERMS:
+                yield from made(occurrences, documents)
+                occurrences.clear()
+                documents.clear()
+        yield from made(occurrences, documents)
+
+    texts = docs.select("lang", "source", utf8("text").alias("text"))
+    return texts.mapInArrow(count, COUNTS_SCHEMA)
+
+
+def _kept_terms(counted: DataFrame, min_docs: int) -> DataFrame:
+    """The digests of each language's frequent terms, with the smallest and largest text of each."""
+    texts = counted.where("term is not null")
+    frequent = texts.groupBy("lang", "digest").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs)
+    found = texts.join(_small(materialize(frequent.drop("n"))), ["lang", "digest"])
+    return materialize(found.groupBy("lang", "digest").agg(F.min("term").alias("item"), F.max("term").alias("last_item")))
+
+
+def _small(terms: DataFrame) -> DataFrame:
+    """Fixed-width rows, sent to all machines if there are no more than ``BROADCAST_TERMS``."""
+    return F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -96,10 +119,10 @@ def _gaps(groups: DataFrame, shares: DataFrame) -> DataFrame:
     def gap(x: str, y: str) -> Column:
         return F.abs(F.col(x) - F.col(y))
 
-    a = shares.select("lang", *TERM, *[F.col(c).alias(f"{c}_a") for c in ("source", "share", "absent")])
-    b = shares.select("lang", *TERM, *[F.col(c).alias(f"{c}_b") for c in ("source", "share", "absent")])
+    a = shares.select("lang", "digest", *[F.col(c).alias(f"{c}_a") for c in ("source", "share", "absent")])
+    b = shares.select("lang", "digest", *[F.col(c).alias(f"{c}_b") for c in ("source", "share", "absent")])
     correction = gap("share_a", "share_b") - gap("share_a", "absent_b") - gap("absent_a", "share_b") + gap("absent_a", "absent_b")
-    common = a.join(b, ["lang", *TERM]).where("source_a < source_b").select("lang", "source_a", "source_b", correction.alias("value"))
+    common = a.join(b, ["lang", "digest"]).where("source_a < source_b").select("lang", "source_a", "source_b", correction.alias("value"))
 
     keys = ["lang", "source_a", "source_b"]
     one_way = alone.unionAll(common).groupBy(*keys).agg(F.sum("value").alias("value"))
@@ -116,7 +139,7 @@ def _gaps(groups: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def audit_sources(
-    docs: DataFrame, min_docs: int = 30, top: int = 50, digest: Callable[[str], Column] = F.xxhash64
+    docs: DataFrame, min_docs: int = 30, top: int = 50, digest: Callable[[bytes, int], int] = seeded_digest
 ) -> DataFrame:
     """How each source of a language differs from its other sources, and by which terms from the whole language.
 
@@ -133,29 +156,34 @@ def audit_sources(
     text, lang or source counts as empty; repeated rows count repeatedly; an
     empty table gives no rows.
     """
-    names = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]
-    path = scratch_path(docs.sparkSession, "terms")
-    schema = "lang string, source string, term string, n long, n_docs long"
-    docs.select(*names, utf8("text").alias("text")).mapInArrow(_counted, schema).withColumn("digest", digest("term")).write.parquet(path)
-    counted = docs.sparkSession.read.parquet(path)
-
-    split = _split_clashes(counted, min_docs)
-    counts = materialize(split.groupBy("lang", "source", *TERM).agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")))
-    kept = counts.groupBy("lang", *TERM).agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("docs")).where(F.col("docs") >= min_docs)
-    used = materialize(counts.select("lang", "source", *TERM, "n").join(kept.drop("docs"), ["lang", *TERM]))
-
-    in_lang = used.select("lang", *TERM, "lang_n").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_total"))
+    spark, named = docs.sparkSession, [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]
+    docs, seed = docs.select(*named, "text"), 0
+    while True:
+        path = scratch_path(spark, "terms")
+        count_terms(docs, seed, digest).write.parquet(path)
+        counted = spark.read.parquet(path)
+        kept = _kept_terms(counted, min_docs)
+        if kept.where("item != last_item").isEmpty():
+            break
+        seed += 1
+
+    counts = counted.where("source is not null").join(_small(kept.select("lang", "digest")), ["lang", "digest"])
+    used = materialize(counts.groupBy("lang", "source", "digest").agg(F.sum("n").alias("n")))
+    in_lang = materialize(used.groupBy("lang", "digest").agg(F.sum("n").alias("lang_n")))
+    totals = in_lang.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_total"))
     in_source = used.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("present"), F.sum("n").alias("total"))
-    groups = docs.select(*names).distinct().join(in_lang, "lang", "left").join(in_source, ["lang", "source"], "left")
+    groups = docs.select("lang", "source").distinct().join(totals, "lang", "left").join(in_source, ["lang", "source"], "left")
     groups = groups.fillna(0, ["terms", "lang_total", "present", "total"])
     absent = F.when(F.col("terms") > 0, _share(F.lit(0), F.col("total"), F.col("terms")))
     groups = materialize(groups.withColumn("absent", absent))
 
     shares = materialize(
-        used.join(groups, ["lang", "source"]).select(
+        used.join(groups, ["lang", "source"])
+        .join(in_lang, ["lang", "digest"])
+        .select(
             "lang",
             "source",
-            *TERM,
+            "digest",
             "absent",
             _share(F.col("n"), F.col("total"), F.col("terms")).alias("share"),
             _share(F.col("lang_n"), F.col("lang_total"), F.col("terms")).alias("lang_share"),
@@ -171,12 +199,11 @@ def audit_sources(
         .where("value > 0")
         .withColumn("place", F.rank().over(source.orderBy(order)))
         .where(F.col("place") <= top)
-        .select("lang", "source", *TERM, "value")
     )
-    leading = materialize(leading)
-    texts = split.select(*TERM, "term").join(leading.select(*TERM).distinct(), TERM, "left_semi").groupBy(*TERM).agg(F.min("term").alias("item"))
-    terms = leading.join(texts, TERM).withColumn("rank", F.row_number().over(source.orderBy(order, "item"))).where(F.col("rank") <= top)
+    terms = leading.join(kept, ["lang", "digest"]).withColumn("rank", F.row_number().over(source.orderBy(order, "item")))
     columns = ["lang", "source", "part", "item", "value", "rank"]
     return (
-        gaps.withColumn("part", F.lit("pair")).select(*columns).unionAll(terms.withColumn("part", F.lit("term")).select(*columns))
+        gaps.withColumn("part", F.lit("pair"))
+        .select(*columns)
+        .unionAll(terms.where(F.col("rank") <= top).withColumn("part", F.lit("term")).select(*columns))
     )
