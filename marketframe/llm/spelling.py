@@ -25,6 +25,7 @@ from marketframe.llm.text import blocks, utf8
 from marketframe.session import materialize
 
 COUNTED_WORDS = 400_000
+SHORT_WORD = 60
 
 #: Latin-1 bytes: letters from A to Z in lower case, other letters unchanged, the rest as white space.
 _LETTERS = bytes(
@@ -78,6 +79,13 @@ def _signatures(longer_by: int) -> Column:
     )
 
 
+def _equal_start(shorter: Column, longer: Column) -> Column:
+    """How many letters two words have in common from the start on, in time that grows with their length."""
+    equal = F.zip_with(F.split(shorter, ""), F.split(longer, ""), lambda x, y: x == y)
+    difference = F.array_position(equal, False)
+    return F.when(difference == 0, F.length(shorter)).otherwise(difference - 1)
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of near words, once each, as (a, n_a, b, n_b); ``words`` holds distinct words and their ``n``."""
     chunks = words.select(F.explode(_signatures(0)).alias("signature"), F.col("word").alias("a"), F.col("n").alias("n_a"))
@@ -85,7 +93,11 @@ def near_words(words: DataFrame) -> DataFrame:
     met = chunks.join(grams.withColumnsRenamed({"word": "b", "n": "n_b"}), "signature")
     # Words of equal length meet in both directions; of these, one is enough.
     met = met.where((F.length("a") < F.length("b")) | (F.col("a") < F.col("b")))
-    return met.where(F.levenshtein("a", "b", 1) == 1).select("a", "n_a", "b", "n_b").distinct()
+    a, b = F.col("a"), F.col("b")
+    equal = _equal_start(a, b) + _equal_start(F.reverse(a), F.reverse(b))
+    # Spark's edit distance is fast on short words, but its time grows with the square of the length.
+    one_edit = F.when(F.length(b) <= SHORT_WORD, F.levenshtein(a, b, 1) == 1).otherwise(equal >= F.length(b) - 1)
+    return met.where(one_edit).select("a", "n_a", "b", "n_b").distinct()
 
 
 def follow_links(links: DataFrame) -> DataFrame:
