@@ -44,7 +44,7 @@ BASE_RULES = (
 
 #: Private key blocks and prefixed access tokens.
 ADDED_RULES = (
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN (?:[A-Z ]* )?PRIVATE KEY-----"),
     Rule("prefixed", r"gh[opsu]_[A-Za-z0-9]{36,}"),
 )
 
