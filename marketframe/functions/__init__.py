@@ -9,6 +9,7 @@ from marketframe.functions.expressions import (
     days_before,
     days_between,
     format_pair_line,
+    nulls_for,
     pair_label,
     pct_change,
     plain_decimal_text,
@@ -28,6 +29,7 @@ __all__ = [
     "days_before",
     "days_between",
     "format_pair_line",
+    "nulls_for",
     "pair_label",
     "pct_change",
     "plain_decimal_text",

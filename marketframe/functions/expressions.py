@@ -70,6 +70,11 @@ def days_between(later: Column | str, earlier: Column | str) -> Column:
     return F.datediff(_col(later), _col(earlier))
 
 
+def nulls_for(text: Column | str, values: Sequence[str]) -> Column:
+    """The text, or null where it reads exactly like one of ``values``."""
+    return F.when(~_col(text).isin(*values), _col(text))
+
+
 def strip_commas(name: Column | str) -> Column:
     """Remove every comma from a string."""
     return F.translate(_col(name), ",", "")

@@ -13,13 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.schemas import PRICE
+from marketframe.functions import nulls_for
+from marketframe.schemas import COMPANY_COLUMNS, PRICE
 
 # The header line some drops start with.
 PRICE_HEADER = "ticker,open,close,adj_close,low,high,volume,date"
 PRICE_FIELDS = ["ticker", "open", "close", "adj_close", "low", "high", "volume", "trade_date"]
 COMPANY_FIELDS = ["ticker", "exchange", "name", "sector", "industry"]
 
+# Field values of company lines that stand for a missing value.
+MISSING = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
+
 _WS = r"[\s\x{1c}-\x{1f}]"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
@@ -63,12 +67,8 @@ def _number(field: Column) -> Column:
 
 
 def _volume(field: Column) -> Column:
-    """A whole number, also in exponent form; the digits decide, since casting may round."""
-    number = F.when(field.rlike(_NUMBER), field.try_cast("decimal(38,18)"))
-    fraction = F.length(F.regexp_extract(field, r"\.([0-9]*?)0*(?:[eE]|$)", 1))
-    exponent = F.coalesce(F.regexp_extract(field, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
-    whole = F.when(fraction > 0, fraction <= exponent).otherwise((exponent >= -18) & (number == F.floor(number)))
-    return F.when(whole, number.try_cast("bigint"))
+    """A whole number in plain digits with an optional sign; exponent and decimal forms are no volumes."""
+    return F.when(field.rlike(r"^[+-]?[0-9]+$"), field.try_cast("bigint"))
 
 
 def _date(field: Column) -> Column:
@@ -130,6 +130,23 @@ def company_rows(classified: DataFrame) -> DataFrame:
     )
 
 
+def arrival() -> Column:
+    """The order in which lines count as delivered: by file name, then by line."""
+    return F.struct("file_name", "line_no")
+
+
+def bars_in_line_order(classified: DataFrame) -> DataFrame:
+    """The valid price lines as feed records, where a later line counts as a later arrival."""
+    return price_rows(classified).withColumn("received_at", arrival()).drop("file_name", "line_no")
+
+
+def listings_in_line_order(classified: DataFrame) -> DataFrame:
+    """The valid company lines as listing rows in the order of their lines; a ticker may read like a missing value."""
+    rows = company_rows(classified)
+    values = [F.col(c) if c == "ticker" else nulls_for(c, MISSING).alias(c) for c in COMPANY_COLUMNS]
+    return rows.select(*values, arrival().alias("row_order"))
+
+
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """Lines that are neither valid price nor valid company lines, with the reason and the raw text."""
     return classified.where(F.col("kind") == "reject").select("file_name", "line_no", "reason", "line")

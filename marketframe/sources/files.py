@@ -49,9 +49,9 @@ def drop_malformed(df: DataFrame, required: Sequence[str]) -> DataFrame:
     return df.dropna(subset=list(required))
 
 
-def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed scan of a headerless 8-column price file (read as text, then cast)."""
-    return cast_prices(spark.read.schema(_strings(schemas.PRICES)).csv(path))
+def read_prices_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """Typed scan of an 8-column price file (read as text, then cast), with or without a header line."""
+    return cast_prices(spark.read.schema(_strings(schemas.PRICES)).option("header", header).csv(path))
 
 
 def read_stocks_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -69,30 +69,51 @@ def listings_in_file_order(stocks: DataFrame) -> DataFrame:
     return stocks.withColumn("row_order", F.monotonically_increasing_id())
 
 
+def infer_types(df: DataFrame, exempt: Sequence[str] = ()) -> DataFrame:
+    """Text columns as whole numbers, numbers or dates where every value reads like one, found in one pass.
+
+    Columns without values, and ``exempt`` ones, stay text.
+    """
+    patterns = {
+        "bigint": r"^[+-]?[0-9]{1,18}$",
+        "double": r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$",
+        "date": r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$",
+    }
+
+    def fits(name: str, kind: str) -> Column:
+        value = F.col(name)
+        reads = F.when(value.isNotNull(), value.rlike(patterns[kind]) & value.try_cast(kind).isNotNull())
+        return F.bool_and(reads).alias(f"{name} {kind}")
+
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in exempt]
+    if not texts:
+        return df
+    found = df.agg(*[fits(name, kind) for name in texts for kind in patterns]).first()
+    kinds = {name: next((kind for kind in patterns if found[f"{name} {kind}"]), "string") for name in texts}
+    return df.withColumns({name: F.col(name).cast(kind) for name, kind in kinds.items()})
+
+
 def read_raw_csv(
     spark: SparkSession,
     path: str,
-    na_values: Sequence[str] = ("", "NA", "N/A", "NaN", "nan", "null", "NULL"),
+    na_values: Sequence[str] = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL"),
     exempt: Sequence[str] = ("ticker",),
     schema: T.StructType | None = None,
 ) -> DataFrame:
-    """Header CSV with quoted fields; listed missing-value tokens become null (``exempt`` columns keep them).
+    """Header CSV with quoted fields, and the rows' order in the file as ``row_order``.
 
-    Without a ``schema`` the types are inferred, which costs an extra pass.
+    Fields that read like one of ``na_values`` become null, except in
+    ``exempt`` columns. Without a ``schema`` the types are inferred from the
+    remaining values, which costs an extra pass.
     """
     reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
-    reader = reader.schema(_strings(schema)) if schema is not None else reader
-    df = reader.csv(path)
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if f.name not in exempt and isinstance(f.dataType, T.StringType):
-            c = F.when(F.trim(c).isin(*na_values), F.lit(None).cast("string")).otherwise(c)
-        cols.append(c.alias(f.name))
-    out = df.select(*cols)
+    df = (reader.schema(_strings(schema)) if schema is not None else reader).csv(path)
+    df = df.select(*[F.col(c) if c in exempt else F.when(~F.trim(c).isin(*na_values), F.col(c)).alias(c) for c in df.columns])
     if schema is not None:
-        out = out.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
-    return out
+        df = df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    else:
+        df = infer_types(df, exempt)
+    return df.withColumn("row_order", F.monotonically_increasing_id())
 
 
 def register_csv_table(

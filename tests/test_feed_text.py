@@ -12,7 +12,7 @@ from tests.helpers import d, tuples
 LINES = [
     "﻿ticker,open,close,adj_close,low,high,volume,date",
     "AAA,1.5,2.25,N/A,1,3,100,2017-01-03",
-    "  AAA , 1.123456 ,2e1,2,1,3, 3.5e+02 ,2017-1-4\r",
+    "  AAA , 1.123456 ,2e1,2,1,3, 350 ,2017-1-4\r",
     'BBB,AMEX,"Bee, Inc.",Tech,',
     'CCC,AMEX,"Say ""hi"" Co",Energy,Oil',
     "",

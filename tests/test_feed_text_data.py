@@ -48,10 +48,7 @@ def number(s: str):
 
 
 def volume(s: str):
-    if not NUMBER.fullmatch(s):
-        return None
-    v = Decimal(s)
-    return int(v) if v == v.to_integral_value() and abs(v) < 2**63 else None
+    return int(s) if re.fullmatch("[+-]?[0-9]+", s) and -(2**63) <= int(s) < 2**63 else None
 
 
 def date(s: str):

@@ -17,7 +17,7 @@ from marketframe.sources.files import (
     write_csv,
     write_sorted_csv,
 )
-from tests.helpers import bars
+from tests.helpers import bars, d
 
 
 def scratch() -> str:
@@ -47,8 +47,21 @@ def test_raw_csv_reads_missing_tokens_as_null_but_keeps_ticker(spark):
     path = os.path.join(scratch(), "raw.csv")
     with open(path, "w", encoding="utf-8") as fh:
         fh.write('ticker,exchange,name,sector,industry\nNA,NYSE,"Nano, Inc.",N/A,NA\nB,NASDAQ,Bee,Tech,\n')
-    rows = sorted(map(tuple, read_raw_csv(spark, path, schema=schemas.STOCKS).collect()))
-    assert rows == [("B", "NASDAQ", "Bee", "Tech", None), ("NA", "NYSE", "Nano, Inc.", None, None)]
+    rows = list(map(tuple, read_raw_csv(spark, path, schema=schemas.STOCKS).orderBy("row_order").collect()))
+    assert rows == [("NA", "NYSE", "Nano, Inc.", None, None, 0), ("B", "NASDAQ", "Bee", "Tech", None, 1)]
+
+
+def test_raw_csv_infers_types_around_missing_values(spark):
+    path = os.path.join(scratch(), "raw.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("ticker,close,volume,date,note,none\n1,1.5,NA,2017-01-03, 7d ,NA\n2,N/A,12,2017-1-4,1.0,\n3,2e1,-3,null,x,\n")
+    df = read_raw_csv(spark, path)
+    assert df.dtypes == [
+        ("ticker", "string"), ("close", "double"), ("volume", "bigint"), ("date", "date"), ("note", "string"),
+        ("none", "string"), ("row_order", "bigint"),
+    ]
+    rows = [tuple(r)[:5] for r in df.orderBy("row_order").collect()]
+    assert rows == [("1", 1.5, None, d("2017-01-03"), " 7d "), ("2", None, 12, d("2017-01-04"), "1.0"), ("3", 20.0, -3, None, "x")]
 
 
 def test_sorted_export_reads_back_in_order(spark):

@@ -53,10 +53,10 @@ def test_commas_inside_quotes_do_not_split(spark):
     assert tuple(row) == ("company", 'Xyz, "Best" Inc.')
 
 
-def test_volume_must_be_whole(spark):
-    volumes = ["5.0000001", "5.00", "3.826800e+05", "1.5e0", "1200e-2", "1e-30", "7"]
+def test_volume_is_a_whole_number_in_plain_digits(spark):
+    volumes = ["5.0", "5.", "3.8e+05", "3e5", "+12", "-3", "9223372036854775808", "7"]
     rows = classified(spark, [f"AB,1,1,1,1,1,{v},2018-01-02" for v in volumes]).orderBy("line_no")
-    assert [r["price"]["volume"] for r in rows.collect()] == [None, 5, 382680, None, 12, None, 7]
+    assert [r["price"]["volume"] for r in rows.collect()] == [None, None, None, None, 12, -3, None, 7]
 
 
 def test_parsing_steps_are_not_copied_into_each_other(spark, sf0001):
