@@ -62,6 +62,11 @@ def curated_bars(feed: DataFrame) -> DataFrame:
     return current_bars(feed, REQUIRED_BAR_VALUES).select(*BAR_COLUMNS)
 
 
+def complete_records(feed: DataFrame) -> DataFrame:
+    """Records with a trade date and every value a report needs, repeats kept."""
+    return feed.where(all_not_null(["trade_date", *REQUIRED_BAR_VALUES]))
+
+
 def dedup_bars(feed: DataFrame) -> DataFrame:
     """The last-arrived record per (ticker, trade_date), values as they are, nulls included."""
     return current_bars(feed, required=()).select(*BAR_COLUMNS)

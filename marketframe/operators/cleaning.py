@@ -110,6 +110,19 @@ def clean_company_table(listings: DataFrame) -> DataFrame:
     )
 
 
+def clean_repeated_listings(listings: DataFrame) -> DataFrame:
+    """The cleaned company table of listings that name tickers repeatedly: the last row left of each ticker stays.
+
+    All rows take part in the repair, repeats included. ``row_order`` may be
+    of any orderable type.
+    """
+    complete = drop_incomplete(impute_from_group(listings), COMPANY_COLUMNS)
+    last = complete.groupBy("ticker").agg(
+        *[F.max_by(c, "row_order").alias(c) for c in ("exchange", "name", "sector", "industry")]
+    )
+    return last.withColumn("name", strip_commas("name")).select(*COMPANY_COLUMNS)
+
+
 def lookup_company(listings: DataFrame, name: str) -> DataFrame:
     """Every listing whose name equals ``name`` exactly."""
     return listings.where(F.col("name") == F.lit(name))

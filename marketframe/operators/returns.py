@@ -6,6 +6,8 @@ group's first and last close without joining back to the bars.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,9 +50,12 @@ def period_return(bars: DataFrame, period: str = "all") -> DataFrame:
     return ends.select(*keys, "first_date", "last_date", pct_change("first_close", "last_close").alias("change_pct"))
 
 
-def ticker_year_stats(bars: DataFrame) -> DataFrame:
-    """Per ticker and year: first and last day and close, change, total volume and bar count, in one aggregate."""
-    agg = bars.groupBy("ticker", F.year("trade_date").alias("year")).agg(
+def ticker_year_stats(bars: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per ticker and year: first and last day and close, change, total volume and bar count, in one aggregate.
+
+    ``keys`` are further grouping columns.
+    """
+    agg = bars.groupBy(*keys, "ticker", F.year("trade_date").alias("year")).agg(
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
         F.min_by("close", "trade_date").alias("first_close"),
@@ -59,6 +64,7 @@ def ticker_year_stats(bars: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_days"),
     )
     return agg.select(
+        *keys,
         "ticker",
         "year",
         "first_date",

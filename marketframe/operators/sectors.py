@@ -11,6 +11,8 @@ sees one row per ticker and year instead of one per bar.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,9 +73,9 @@ def sector_period_change(quotes: DataFrame, period: str = "year") -> DataFrame:
     )
 
 
-def sector_ticker_years(bars: DataFrame, companies: DataFrame) -> DataFrame:
-    """Per ticker and year: change, total volume and sector (aggregated before the join)."""
-    return attach_company(ticker_year_stats(bars), companies)
+def sector_ticker_years(bars: DataFrame, companies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per ticker and year (and ``keys``): change, total volume and sector (aggregated before the join)."""
+    return attach_company(ticker_year_stats(bars, keys), companies)
 
 
 def _leader(value: str, gain: bool) -> F.Column:
@@ -97,8 +99,8 @@ def sector_leaders(ticker_years: DataFrame) -> DataFrame:
     )
 
 
-def sector_year_summary(ticker_years: DataFrame) -> DataFrame:
-    """Per sector and year: first and last quote, change, top gainer and top volume ticker, in one pass.
+def sector_year_summary(ticker_years: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per sector and year (and ``keys``): first and last quote, change, top gainer and top volume ticker, in one pass.
 
     The sector's first trading day of a year is the earliest first day of its
     tickers, and the tickers trading on it are exactly those whose first day
@@ -109,21 +111,22 @@ def sector_year_summary(ticker_years: DataFrame) -> DataFrame:
     rows finds the sector's days, and the final aggregate reuses its
     partitioning. The feed is therefore scanned and resolved once.
     """
-    combos = ticker_years.groupBy("sector", "year", "first_date", "last_date").agg(
+    combos = ticker_years.groupBy(*keys, "sector", "year", "first_date", "last_date").agg(
         F.sum("first_close").alias("q0"),
         F.sum("last_close").alias("q1"),
         _leader("change_pct", True).alias("g"),
         _leader("total_volume", False).alias("v"),
     )
-    w = Window.partitionBy("sector", "year")
+    w = Window.partitionBy(*keys, "sector", "year")
     combos = combos.withColumn("d0", F.min("first_date").over(w)).withColumn("d1", F.max("last_date").over(w))
-    agg = combos.groupBy("sector", "year").agg(
+    agg = combos.groupBy(*keys, "sector", "year").agg(
         F.sum(F.when(F.col("first_date") == F.col("d0"), F.col("q0"))).cast(QUOTE).alias("first_quote"),
         F.sum(F.when(F.col("last_date") == F.col("d1"), F.col("q1"))).cast(QUOTE).alias("last_quote"),
         F.min("g").alias("g"),
         F.min("v").alias("v"),
     )
     return agg.select(
+        *keys,
         "sector",
         "year",
         "first_quote",

@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from marketframe.operators import bars as B
 from marketframe.operators import cleaning as C
+from marketframe.operators import history as H
+from marketframe.operators import periods as P
 from marketframe.operators import returns as R
 from marketframe.operators import sampling as S
 from marketframe.operators import sectors as X
 from marketframe.operators import similarity as M
 from marketframe.operators import streaks as W
-from marketframe.plans import curation, reports
+from marketframe.operators import studies as D
+from marketframe.plans import curation, reports, text_reports
 from marketframe.schemas import BAR_COLUMNS, LISTING_COLUMNS
 from marketframe.session import scratch_path
 from marketframe.sources import feed_text
@@ -136,7 +139,7 @@ def filter_date_range(spark: SparkSession, folder: str, start: str = "2009-01-01
 def load_curated_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Curate the feed into a new scratch folder (quarantine plus trade-year partitions) and read the curated table back."""
     out = scratch_path(spark, "curated-bars")
-    return curation.load_curated_bars(spark, table_path(folder, "bar_feed"), f"{out}/bars", f"{out}/quarantine")
+    return curation.load_curated_bars(_feed(spark, folder), f"{out}/bars", f"{out}/quarantine")
 
 
 def export_sorted_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,6 +199,53 @@ def feed_file_profile(spark: SparkSession, folder: str) -> DataFrame:
     return feed_text.feed_file_profile(_lines(spark, folder))
 
 
+def text_company_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned company table of the raw drops, written as CSV and read back."""
+    out = scratch_path(spark, "text-companies")
+    return text_reports.write_text_companies(spark, table_path(folder, "feed_lines"), out)
+
+
+def text_market_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """All market reports straight from the raw drops; returns the 2009-2018 sector-year report."""
+    return text_reports.text_market_reports(spark, table_path(folder, "feed_lines"), scratch_path(spark, "text-reports"))
+
+
+# Versions, periods and studies
+
+
+def bar_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each ticker's daily bar with the time span in which it was current."""
+    return H.bar_version_history(_feed(spark, folder))
+
+
+def sector_report_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line of the sector-year report as published at its year's end beside the current one."""
+    return H.sector_report_restatements(_feed(spark, folder), _companies(spark, folder))
+
+
+def resample_bars(spark: SparkSession, folder: str, period: str = "week") -> DataFrame:
+    """Weekly bars (or monthly, quarterly, yearly ones) per ticker."""
+    return P.resample_bars(B.curated_bars(_feed(spark, folder)), period).select(
+        "ticker", "period_start", "open", "high", "low", "close", "volume", "n_days"
+    )
+
+
+def trading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: stretches of market days without a complete bar."""
+    return P.trading_gaps(B.complete_records(_feed(spark, folder)).select("ticker", "trade_date").distinct())
+
+
+def momentum_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and momentum group: the mean past change and that of the following month."""
+    return D.momentum_backtest(B.current_bars(_feed(spark, folder), ("close",), ("close",)))
+
+
+def ticker_sector_beta(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and year: beta and correlation of its daily changes with its sector's."""
+    bars = B.current_bars(_feed(spark, folder), ("close",), ("close",))
+    return D.ticker_sector_beta(bars, _companies(spark, folder))
+
+
 # Per-ticker returns and streaks
 
 

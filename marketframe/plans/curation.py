@@ -23,12 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from marketframe.functions import all_not_null
-from marketframe.operators.bars import KEY, curated_bars, latest_per_key, malformed_bar_rows
-from marketframe.schemas import BAR_COLUMNS, BAR_STORE, BAR_VALUES, REQUIRED_BAR_VALUES
+from marketframe.operators.bars import KEY, complete_records, curated_bars, latest_per_key, malformed_bar_rows
+from marketframe.schemas import BAR_COLUMNS, BAR_STORE, BAR_VALUES
 from marketframe.sources.feed_text import classify_lines, company_rows, price_rows, rejected_lines
 from marketframe.sources.files import point_table, write_sorted_csv, write_table
-from marketframe.sources.tables import read_bar_feed, read_feed_lines
+from marketframe.sources.tables import read_feed_lines
 
 COMPACT_AFTER = 50
 
@@ -37,19 +36,18 @@ BATCH, SNAPSHOT = "a", "s"
 ATTEMPT_FOLDER = re.compile(r"/batch_id=(-?\d+)/attempt=(\w+)/")
 
 
-def load_curated_bars(spark: SparkSession, feed_path: str, output_path: str, quarantine_path: str) -> DataFrame:
-    """Read the feed with its schema, quarantine incomplete records and write the curated table.
+def load_curated_bars(feed: DataFrame, output_path: str, quarantine_path: str) -> DataFrame:
+    """Quarantine the feed's incomplete records and write the curated table, partitioned by trade year.
 
     ``output_path`` and ``quarantine_path`` must be new folders; the jobs
     give each run its own folder and point the table at the newest, so a
     rerun replaces what the table shows and gives the same rows. Returns the
     curated table as written.
     """
-    feed = read_bar_feed(spark, feed_path)
     write_table(malformed_bar_rows(feed), quarantine_path)
-    curated = curated_bars(feed).withColumn("trade_year", F.year("trade_date"))
+    curated = curated_bars(feed).withColumn("trade_year", F.year("trade_date")).hint("rebalance", "trade_year")
     write_table(curated, output_path, partition_by=["trade_year"])
-    return spark.read.parquet(output_path).select(*BAR_COLUMNS)
+    return feed.sparkSession.read.parquet(output_path).select(*BAR_COLUMNS)
 
 
 def export_sorted_series(bars: DataFrame, path: str) -> None:
@@ -189,17 +187,12 @@ def bar_upsert_merge(
             continue
         batch = feed.where(arrived_in_batch(b, batch_days))
         write_batch(malformed_bar_rows(batch), quarantine_path, b)
-        accepted = curated_bars_input(batch)
+        accepted = complete_records(batch)
         merge_batch(spark, accepted, table_path, b, has_table=bool(done - {b}))
         done.add(b)
     return read_keyed_log(spark, table_path)
 
 
-def curated_bars_input(feed: DataFrame) -> DataFrame:
-    """Records a curated table accepts: trade date and every value a report needs present."""
-    return feed.where(all_not_null(["trade_date", *REQUIRED_BAR_VALUES]))
-
-
 def split_feed_drops(
     spark: SparkSession, lines_path: str, prices_path: str, companies_path: str, quarantine_path: str
 ) -> None:

@@ -9,7 +9,11 @@ run, so a rerun replaces what they show and gives the same rows::
     python -m marketframe.plans.jobs sector-year-report --prices P --companies L --output O
     python -m marketframe.plans.jobs similar-companies --prices P --companies L --output O
     python -m marketframe.plans.jobs curate-bars --prices P --output O
-    python -m marketframe.plans.jobs clean-companies --companies L --output O
+    python -m marketframe.plans.jobs clean-companies --companies L --output O [--header]
+    python -m marketframe.plans.jobs bar-history --prices P --output O
+    python -m marketframe.plans.jobs restatements --prices P --companies L --output O
+    python -m marketframe.plans.jobs text-companies --lines D --output O
+    python -m marketframe.plans.jobs text-reports --lines D --output O
     python -m marketframe.plans.jobs split-drops --lines D --output O
     python -m marketframe.plans.jobs scaled-dataset --prices P --output O --n-any N [--n-period M]
     python -m marketframe.plans.jobs export-series --prices P --output O
@@ -29,9 +33,12 @@ from pyspark.sql import functions as F
 from marketframe.operators import sampling
 from marketframe.operators.bars import bar_consistency_check, curated_bars
 from marketframe.operators.cleaning import clean_company_table
+from marketframe.operators.history import bar_version_history, sector_report_restatements
 from marketframe.operators.similarity import company_month_change, company_vectors, pair_lines, pair_month_detail
 from marketframe.operators.similarity import similar_vector_pairs, ticker_month_changes
 from marketframe.plans import curation, reports
+from marketframe.plans.text_reports import text_market_reports, write_text_companies
+from marketframe.schemas import STOCKS
 from marketframe.session import build_session
 from marketframe.sources.files import (
     feed_in_file_order,
@@ -39,6 +46,7 @@ from marketframe.sources.files import (
     new_run_folder,
     point_table,
     read_prices_csv,
+    read_raw_csv,
     read_stocks_csv,
     save_report_table,
     write_csv,
@@ -48,15 +56,17 @@ from marketframe.sources.files import (
 from marketframe.sources.tables import read_bar_feed, read_listings
 
 
-def read_prices(spark: SparkSession, path: str) -> DataFrame:
-    """The price feed: headerless CSV where ``path`` ends in .csv, else Parquet."""
+def read_prices(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """The price feed: CSV where ``path`` ends in .csv, else Parquet."""
     if path.endswith(".csv"):
-        return feed_in_file_order(read_prices_csv(spark, path))
+        return feed_in_file_order(read_prices_csv(spark, path, header))
     return read_bar_feed(spark, path)
 
 
-def read_companies(spark: SparkSession, path: str) -> DataFrame:
-    """The company listings: headerless CSV where ``path`` ends in .csv, else Parquet."""
+def read_companies(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """The company listings: CSV where ``path`` ends in .csv, else Parquet. A raw file with a header may name missing values."""
+    if header:
+        return read_raw_csv(spark, path, schema=STOCKS)
     if path.endswith(".csv"):
         return listings_in_file_order(read_stocks_csv(spark, path))
     return read_listings(spark, path)
@@ -110,16 +120,51 @@ def run_similar_companies(
 def run_curate_bars(spark: SparkSession, prices: str, output: str, table: str = "curated_bars") -> str:
     """Curated bar table (partitioned by trade year), its quarantine and the consistency flags."""
     run = new_run_folder(output)
-    curation.load_curated_bars(spark, prices, f"{run}/bars", f"{run}/quarantine")
-    write_table(bar_consistency_check(read_prices(spark, prices)), f"{run}/flagged")
+    feed = read_prices(spark, prices)
+    curation.load_curated_bars(feed, f"{run}/bars", f"{run}/quarantine")
+    write_table(bar_consistency_check(feed), f"{run}/flagged")
     point_table(spark, table, f"{run}/bars")
     return run
 
 
-def run_clean_companies(spark: SparkSession, companies: str, output: str) -> str:
-    """Cleaned company table as headerless CSV."""
+def run_clean_companies(spark: SparkSession, companies: str, output: str, header: bool = False) -> str:
+    """Cleaned company table as headerless CSV, from the listings or from a raw file with a ``header``."""
+    run = new_run_folder(output)
+    write_csv(clean_company_table(read_companies(spark, companies, header)), run, header=False)
+    return run
+
+
+def run_bar_history(spark: SparkSession, prices: str, output: str, table: str = "bar_versions") -> str:
+    """Every version of every daily bar, with the time span in which it was current."""
+    run = new_run_folder(output)
+    save_report_table(bar_version_history(read_prices(spark, prices)), table, run)
+    return run
+
+
+def run_restatements(
+    spark: SparkSession, prices: str, companies: str, output: str, table: str = "sector_report_restatements",
+    start: str = "2009-01-01", end: str = "2018-12-31",
+) -> str:
+    """The sector-year report as first published beside the current one, stored ordered by sector and year."""
+    run = new_run_folder(output)
+    cleaned = clean_company_table(read_companies(spark, companies))
+    save_report_table(sector_report_restatements(read_prices(spark, prices), cleaned, start, end), table, run, ["sector", "year"])
+    return run
+
+
+def run_text_companies(spark: SparkSession, lines: str, output: str) -> str:
+    """The cleaned company table of raw text drops as headerless CSV."""
+    run = new_run_folder(output)
+    write_text_companies(spark, lines, run)
+    return run
+
+
+def run_text_reports(
+    spark: SparkSession, lines: str, output: str, start: str = "2009-01-01", end: str = "2018-12-31", year: int = 2017
+) -> str:
+    """All market reports straight from raw text drops, each in its own folder of the run."""
     run = new_run_folder(output)
-    write_csv(clean_company_table(read_companies(spark, companies)), run, header=False)
+    text_market_reports(spark, lines, run, start, end, year)
     return run
 
 
@@ -166,6 +211,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--companies")
     parser.add_argument("--lines")
     parser.add_argument("--output", required=True)
+    parser.add_argument("--header", action="store_true", help="the company file is a raw CSV file with a header line")
     parser.add_argument("--ties", default="first")
     parser.add_argument("--year", type=int, default=2017)
     parser.add_argument("--threshold", default="1", help="largest gap in points between similar companies")
@@ -186,7 +232,11 @@ def main(argv: list[str] | None = None) -> None:
         "sector-year-text": lambda: run_sector_year_text(spark, a.prices, a.companies, a.output, a.start, a.end),
         "similar-companies": lambda: run_similar_companies(spark, a.prices, a.companies, a.output, a.year, threshold=a.threshold, min_months=a.min_months),
         "curate-bars": lambda: run_curate_bars(spark, a.prices, a.output),
-        "clean-companies": lambda: run_clean_companies(spark, a.companies, a.output),
+        "clean-companies": lambda: run_clean_companies(spark, a.companies, a.output, a.header),
+        "bar-history": lambda: run_bar_history(spark, a.prices, a.output),
+        "restatements": lambda: run_restatements(spark, a.prices, a.companies, a.output, start=a.start, end=a.end),
+        "text-companies": lambda: run_text_companies(spark, a.lines, a.output),
+        "text-reports": lambda: run_text_reports(spark, a.lines, a.output, a.start, a.end, a.year),
         "split-drops": lambda: run_split_drops(spark, a.lines, a.output),
         "export-series": lambda: run_export_series(spark, a.prices, a.output),
         "shuffle-rows": lambda: run_shuffle_rows(spark, a.prices, a.output, a.seed),

@@ -31,6 +31,26 @@ def test_clean_companies_round_trip_keeps_names(spark, sf0001):
     assert back.where("name like '%,%'").count() == 0
 
 
+def test_companies_are_cleaned_from_a_raw_file_with_a_header(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    path = os.path.join(folder, "raw.csv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write('ticker,exchange,name,sector,industry\nAA,NYSE,"A, Inc.",Energy,Oil\nAB,NYSE,"A, Inc.",NA,NA\nB,NYSE,B,N/A,Gas\n')
+    out = jobs.run_clean_companies(spark, path, folder, header=True)
+    rows = sorted(map(tuple, read_stocks_csv(spark, out).collect()))
+    assert rows == [("AA", "NYSE", "A Inc.", "Energy", "Oil"), ("AB", "NYSE", "A Inc.", "Energy", "Oil")]
+
+
+def test_bars_are_curated_from_csv(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    path = os.path.join(folder, "prices.csv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("A,1,2,2,1,3,10,2017-01-03\nA,1,2.5,2,1,3,11,2017-01-03\nA,,2,2,1,3,10,2017-01-04\n")
+    run = jobs.run_curate_bars(spark, path, folder, table="curated_from_csv")
+    assert [(str(r["close"]), r["volume"]) for r in spark.read.parquet(f"{run}/bars").collect()] == [("2.50000", 11)]
+    assert spark.read.parquet(f"{run}/quarantine").count() == 1
+
+
 def test_sector_year_text_is_one_ordered_file(spark, sf0001):
     out = jobs.run_sector_year_text(
         spark, os.path.join(sf0001, "bar_feed.parquet"), os.path.join(sf0001, "listings.parquet"), tempfile.mkdtemp(prefix="run-")
