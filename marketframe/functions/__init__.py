@@ -6,7 +6,6 @@ from marketframe.functions.expressions import (
     any_null,
     daily_direction,
     date_parts,
-    days_before,
     days_between,
     format_pair_line,
     nulls_for,
@@ -26,7 +25,6 @@ __all__ = [
     "any_null",
     "daily_direction",
     "date_parts",
-    "days_before",
     "days_between",
     "format_pair_line",
     "nulls_for",

@@ -60,11 +60,6 @@ def date_parts(d: Column | str) -> tuple[Column, Column]:
     return F.year(d), F.month(d)
 
 
-def days_before(d: Column | str, n: Column | int) -> Column:
-    """The date ``n`` days before ``d``."""
-    return F.date_sub(_col(d), n if isinstance(n, Column) else F.lit(n))
-
-
 def days_between(later: Column | str, earlier: Column | str) -> Column:
     """Whole days from ``earlier`` to ``later``."""
     return F.datediff(_col(later), _col(earlier))

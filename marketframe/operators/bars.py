@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions import all_not_null, any_null
+from marketframe.functions import all_not_null, any_null, days_between
 from marketframe.schemas import BAR_COLUMNS, BAR_VALUES, REQUIRED_BAR_VALUES
 
 KEY = ["ticker", "trade_date"]
@@ -82,11 +82,6 @@ def filter_date_range(df: DataFrame, start: str = "2009-01-01", end: str = "2018
     return df.where(F.col("trade_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
-def filter_year(df: DataFrame, year: int) -> DataFrame:
-    """Rows of one calendar year, as a date range so the filter is pushed down."""
-    return filter_date_range(df, f"{year:04d}-01-01", f"{year:04d}-12-31")
-
-
 def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Null count per column in one pass: rows ``(column_name, null_count)``."""
     cols = list(columns) if columns is not None else df.columns
@@ -140,7 +135,7 @@ def duplicate_bar_keys(feed: DataFrame) -> DataFrame:
 def arrival_lag_days(feed: DataFrame) -> DataFrame:
     """Rows with a ``lag_days`` column: UTC calendar date of arrival minus trade date."""
     return feed.where(F.col("trade_date").isNotNull()).select(
-        F.datediff(F.to_date(F.col("received_at")), F.col("trade_date")).alias("lag_days")
+        days_between(F.to_date(F.col("received_at")), "trade_date").alias("lag_days")
     )
 
 

@@ -11,13 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions import pct_change
+from marketframe.functions import date_parts, pct_change
 
 def period_keys(period: str) -> list[F.Column]:
     """Grouping columns of a period: none for all time, the year, or year and month."""
     keys = {"all": [], "year": ["year"], "month": ["year", "month"]}[period]
-    parts = {"year": F.year("trade_date").alias("year"), "month": F.month("trade_date").alias("month")}
-    return [parts[k] for k in keys]
+    parts = dict(zip(("year", "month"), date_parts("trade_date"), strict=True))
+    return [parts[k].alias(k) for k in keys]
 
 
 def ticker_extremes(bars: DataFrame) -> DataFrame:

@@ -45,12 +45,18 @@ def sector_daily_quote(bars: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def sector_period_bounds(quotes: DataFrame, period: str = "year") -> DataFrame:
-    """Per sector and year (or month): first and last day with any bar."""
-    keys = _period_keys(period)
-    return quotes.groupBy("sector", *keys).agg(
-        F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date")
+def sector_year_bounds(records: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per sector and year: first and last day with any bar.
+
+    Repeated records change neither, so feed records are aggregated as they
+    are, without finding the current one of each day.
+    """
+    ends = {"first_date": F.min, "last_date": F.max}
+    per_ticker = records.groupBy("ticker", F.year("trade_date").alias("year")).agg(
+        *[end("trade_date").alias(name) for name, end in ends.items()]
     )
+    listed = attach_company(per_ticker, companies)
+    return listed.groupBy("sector", "year").agg(*[end(name).alias(name) for name, end in ends.items()])
 
 
 def _period_keys(period: str):
@@ -200,10 +206,13 @@ def daily_sector_breadth(bars: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def approx_sector_year_distinct_tickers(bars: DataFrame, companies: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per sector and year: HyperLogLog++ estimate of distinct tickers trading (relative error ``rsd``)."""
+def approx_sector_year_distinct_tickers(records: DataFrame, companies: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per sector and year: HyperLogLog++ estimate of distinct tickers trading (relative error ``rsd``).
+
+    Feed records are counted as they are, since repeats do not change a set.
+    """
     return (
-        attach_company(bars.select("ticker", "trade_date"), companies)
+        attach_company(records.select("ticker", "trade_date"), companies)
         .groupBy("sector", F.year("trade_date").alias("year"))
         .agg(F.approx_count_distinct("ticker", rsd).alias("n_tickers_approx"))
     )

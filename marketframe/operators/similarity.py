@@ -9,23 +9,24 @@ them, and changes within ``threshold`` points in every month.
 Every frame carries ``year``, so one plan serves a single year or all years.
 
 Pair search never compares all pairs. Each company is reduced to a month
-bitmask and its changes in month order; the cells ``floor(change /
-threshold)`` of its first few months form a blocking key. Two similar
-companies differ by at most one cell in each blocked month, so exploding one
-side to its neighbouring cells and equi-joining on (year, mask, cells) meets
-every similar ordered pair exactly once; the full month-by-month test then
-runs only on those candidates. The small per-company table feeding both
-sides is checkpointed once, so the feed is read once.
+bitmask and its changes in month order, its shape; the cells ``floor(change /
+threshold)`` of the first few months form a blocking key. Two similar shapes
+differ by at most one cell in each blocked month, so exploding one side to
+half of its neighbouring cells and equi-joining on (year, mask, cells) meets
+every similar pair exactly once; the full month-by-month test then runs only
+on those candidates. The small per-company table feeding both sides is
+checkpointed once, so the feed is read once.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions import format_pair_line, pair_label, pct_change
+from marketframe.functions import format_pair_line, date_parts, pair_label, pct_change, round_places, within_threshold
 from marketframe.operators.bars import current_bars, filter_date_range
 from marketframe.operators.components import connected_components
 from marketframe.operators.sectors import attach_company
@@ -44,7 +45,8 @@ def ticker_month_changes(feed: DataFrame, year: int | None = 2017) -> DataFrame:
     bars = current_bars(feed, required=("close",), columns=("close",))
     if year is not None:
         bars = filter_date_range(bars, f"{year:04d}-01-01", f"{year:04d}-12-31")
-    monthly = bars.groupBy("ticker", F.year("trade_date").alias("year"), F.month("trade_date").alias("month")).agg(
+    year_of, month_of = date_parts("trade_date")
+    monthly = bars.groupBy("ticker", year_of.alias("year"), month_of.alias("month")).agg(
         F.min_by("close", "trade_date").alias("first_close"), F.max_by("close", "trade_date").alias("last_close")
     )
     return monthly.select(
@@ -62,7 +64,7 @@ def company_month_change(ticker_changes: DataFrame, companies: DataFrame) -> Dat
     agg = named.groupBy("name", "year", "month").agg(
         F.sum("change_pct").cast(PERCENT).alias("total"), F.count(F.lit(1)).alias("n_tickers")
     )
-    mean = F.round(F.try_divide(F.col("total"), F.col("n_tickers").cast("decimal(10,0)")), 5).cast(PERCENT)
+    mean = round_places(F.try_divide("total", F.col("n_tickers").cast("decimal(10,0)")), 5).cast(PERCENT)
     return agg.select("name", "year", "month", mean.alias("change_pct"), "n_tickers")
 
 
@@ -96,54 +98,61 @@ def _cell(value: F.Column, threshold: Decimal) -> F.Column:
     return F.floor(value / F.lit(threshold)).cast("long")
 
 
+def _half_neighbourhood(dims: int) -> list[tuple[int, ...]]:
+    """A cell's offsets to itself and to one of each two opposite neighbours."""
+    return [offset for offset in product((-1, 0, 1), repeat=dims) if offset >= (0,) * dims]
+
+
 def similar_vector_pairs(
     vectors: DataFrame, threshold=1, min_months: int = 6, block_months: int = 4
 ) -> DataFrame:
     """Ordered pairs of differently named companies with the same months and every gap within ``threshold``.
 
-    Blocking uses the first ``block_months`` changes (fewer when
-    ``min_months`` is smaller). The probing side is replicated to the
-    ``3 ** block_months`` neighbouring cells; with ``threshold`` 0 the cells
-    are the exact values and nothing is replicated. Replication grows the
-    company table linearly while each added month divides the companies per
-    cell, and so the candidate pairs, by the spread of that month's changes;
-    four months keep crowded cells small at any realistic scale.
+    Companies with equal changes, such as those that never moved, count as one
+    shape during the search. A shape looks for others in its own cell of the
+    first ``block_months`` changes and in half of the neighbouring ones, since
+    the opposite half finds it in turn; with ``threshold`` 0 only equal shapes
+    are similar. Each added month divides the shapes per cell, and so the
+    candidates, by the spread of that month's changes; four months keep
+    crowded cells small at any realistic scale. Companies join their shapes in
+    the end, so a shape of very many companies is a hot key of that join only,
+    where adaptive execution splits it.
     """
     t = _dec(threshold)
-    dims = max(0, min(block_months, min_months))
+    dims = max(0, min(block_months, min_months)) if t else 0
+    shape = ["year", "mask", "values"]
     eligible = vectors.where(F.col("n_months") >= min_months)
-    cells = [_cell(F.get(F.col("values"), d), t).alias(f"c{d}") for d in range(dims)]
-    base = materialize(eligible.select("name", "year", "mask", "n_months", "months", "changes", "values", *cells))
-
-    build = base.select(
-        F.col("name").alias("name_b"),
-        "year",
-        "mask",
-        F.col("values").alias("values_b"),
-        *[F.col(f"c{d}") for d in range(dims)],
-    )
-    probe = base.select("name", "year", "mask", "values", *[f"c{d}" for d in range(dims)])
-    if t != 0:
-        for d in range(dims):
-            shifted = probe.select("*", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_shift"))
-            probe = shifted.withColumn(f"c{d}", F.col(f"c{d}") + F.col("_shift")).drop("_shift")
-    probe = probe.select(
-        F.col("name").alias("name_a"),
-        "year",
-        "mask",
-        F.col("values").alias("values_a"),
-        *[F.col(f"c{d}") for d in range(dims)],
-    )
-    keys = ["year", "mask", *[f"c{d}" for d in range(dims)]]
-    close_everywhere = F.forall(
-        F.zip_with("values_a", "values_b", lambda x, y: F.abs(x - y) <= F.lit(t)), lambda ok: ok
+    base = materialize(eligible.select("name", *shape, "n_months", "months", "changes"))
+    shapes = materialize(base.groupBy(*shape).agg(F.count(F.lit(1)).alias("n_companies")))
+    equal = shapes.where("n_companies > 1").select("year", "mask", F.col("values").alias("values_a"), F.col("values").alias("values_b"))
+
+    linked = equal
+    if t:
+        cells = [_cell(F.get(F.col("values"), d), t) for d in range(dims)]
+        offsets = F.array(*[F.struct(*[F.lit(x).alias(f"o{d}") for d, x in enumerate(o)]) for o in _half_neighbourhood(dims)])
+        keys = ["year", "mask", *[f"c{d}" for d in range(dims)]]
+        build = shapes.select("year", "mask", F.col("values").alias("values_b"), *[c.alias(f"c{d}") for d, c in enumerate(cells)])
+        probe = shapes.select("year", "mask", F.col("values").alias("values_a"), F.explode(offsets).alias("o"), *[c.alias(f"own{d}") for d, c in enumerate(cells)])
+        moved = [(F.col(f"own{d}") + F.col(f"o.o{d}")).alias(f"c{d}") for d in range(dims)]
+        same_cell = F.forall(F.array(*[F.col(f"o.o{d}") == 0 for d in range(dims)]), lambda x: x)
+        probe = probe.select("year", "mask", "values_a", same_cell.alias("same_cell"), *moved)
+        close_everywhere = F.forall(
+            F.zip_with("values_a", "values_b", lambda x, y: within_threshold(x, y, t)), lambda ok: ok
+        )
+        found = probe.join(build, keys).where((~F.col("same_cell") | (F.col("values_a") < F.col("values_b"))) & close_everywhere)
+        turned = F.struct(F.col("values_b").alias("values_a"), F.col("values_a").alias("values_b"))
+        both = found.select("year", "mask", F.explode(F.array(F.struct("values_a", "values_b"), turned)).alias("pair"))
+        linked = equal.unionByName(both.select("year", "mask", "pair.*"))
+
+    def companies(side: str) -> DataFrame:
+        return base.withColumnsRenamed({c: f"{c}_{side}" for c in ("name", "values", "changes")})
+
+    pairs = (
+        materialize(linked)
+        .join(companies("a"), ["year", "mask", "values_a"])
+        .join(companies("b").drop("n_months", "months"), ["year", "mask", "values_b"])
     )
-    pairs = probe.join(build, keys).where((F.col("name_a") != F.col("name_b")) & close_everywhere)
-    # The wide columns join the few pairs found, not the many candidates.
-    left = base.select("year", F.col("name").alias("name_a"), "n_months", "months", F.col("changes").alias("changes_a"))
-    right = base.select("year", F.col("name").alias("name_b"), F.col("changes").alias("changes_b"))
-    pairs = pairs.select("year", "name_a", "name_b").join(left, ["year", "name_a"]).join(right, ["year", "name_b"])
-    return pairs.select("year", "name_a", "name_b", "n_months", "months", "changes_a", "changes_b")
+    return pairs.where("name_a != name_b").select("year", "name_a", "name_b", "n_months", "months", "changes_a", "changes_b")
 
 
 def month_pair_gaps(monthly: DataFrame, threshold=1, min_months: int = 6) -> DataFrame:
@@ -166,7 +175,7 @@ def month_pair_gaps(monthly: DataFrame, threshold=1, min_months: int = 6) -> Dat
         )
     joined = a.join(b, ["year", "month", "n_months", "cell"])
     gap = F.abs(F.col("change_a") - F.col("change_b")).cast(PERCENT)
-    return joined.where((F.col("name_a") != F.col("name_b")) & (gap <= F.lit(t))).select(
+    return joined.where((F.col("name_a") != F.col("name_b")) & within_threshold("change_a", "change_b", t)).select(
         "year", "name_a", "name_b", "month", gap.alias("gap"), "n_months"
     )
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions import daily_direction, up_run_length
+from marketframe.functions import daily_direction, days_between, up_run_length
 
 # Streak ranking key: run length first, then run end (latest wins a tie),
 # packed into one long so the aggregate keeps a fixed-width hash buffer.
@@ -37,7 +37,7 @@ def run_keys(bars: DataFrame) -> DataFrame:
     starts = (
         prev_date.isNull()
         | (prev_direction != F.col("direction"))
-        | (F.datediff(F.col("trade_date"), prev_date) != 1)
+        | (days_between("trade_date", prev_date) != 1)
     )
     return bars.withColumn("run_start", starts.cast("int")).withColumn(
         "run_id", F.sum("run_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -72,7 +72,7 @@ def streak_key(runs_direction: str = "direction", days: str = "days", end_date:
     """Ranking key of a rising run (null for other runs): longer first, then later end."""
     return F.when(
         F.col(runs_direction) == 1,
-        F.col(days).cast("long") * _SLOTS + F.datediff(F.col(end_date), F.lit(_DAY_ZERO).cast("date")),
+        F.col(days).cast("long") * _SLOTS + days_between(end_date, F.lit(_DAY_ZERO).cast("date")),
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions import pct_change
+from marketframe.functions import pct_change, round_places
 from marketframe.operators.sectors import attach_company
 from marketframe.schemas import PERCENT
 from marketframe.session import materialize
@@ -59,7 +59,7 @@ def momentum_backtest(bars: DataFrame, groups: int = 5, past_months: int = 12) -
     group_no = (1 + F.floor(groups * (F.col("rank") - 1) / F.col("group_size"))).cast("int")
     # The exact sum keeps 16 decimals when divided, so the final rounding sees on which side of a half it lies.
     mean = [
-        F.round(F.sum(c).cast("decimal(22,5)") / F.count(F.lit(1)).cast("decimal(10,0)"), 5).cast(PERCENT).alias(f"mean_{c}_pct")
+        round_places(F.sum(c).cast("decimal(22,5)") / F.count(F.lit(1)).cast("decimal(10,0)"), 5).cast(PERCENT).alias(f"mean_{c}_pct")
         for c in ("past", "next")
     ]
     first_day = F.make_date(F.floor((F.col("month") - 1) / 12).cast("int"), ((F.col("month") - 1) % 12 + 1).cast("int"), F.lit(1))

@@ -28,6 +28,7 @@ from marketframe.plans import curation, reports, text_reports
 from marketframe.schemas import BAR_COLUMNS, LISTING_COLUMNS
 from marketframe.session import scratch_path
 from marketframe.sources import feed_text
+from marketframe.sources.files import drop_malformed
 from marketframe.sources.tables import read_bar_feed, read_feed_lines, read_listings, table_path
 from marketframe.streaming import maintained as ST
 
@@ -328,6 +329,11 @@ def _sector_bars(spark: SparkSession, folder: str) -> DataFrame:
     return B.current_bars(_feed(spark, folder), ("close",), ("close",))
 
 
+def _closed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed records with a trade date and a close, repeats kept."""
+    return drop_malformed(_feed(spark, folder), ["trade_date", "close"])
+
+
 def sector_year_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per sector and year in 2009-2018: change, top gainer and top volume ticker."""
     return reports.sector_year_report(_feed(spark, folder), _listings(spark, folder))
@@ -362,8 +368,7 @@ def sector_rolling_change(spark: SparkSession, folder: str, days: int = 20) -> D
 
 def sector_year_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Per sector and year: first and last day with any bar."""
-    quotes = X.sector_daily_quote(_sector_bars(spark, folder), _companies(spark, folder))
-    return X.sector_period_bounds(quotes, "year").select("sector", F.col("year").cast("int"), "first_date", "last_date")
+    return X.sector_year_bounds(_closed_records(spark, folder), _companies(spark, folder))
 
 
 def sector_year_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -422,7 +427,7 @@ def daily_sector_breadth(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_sector_year_distinct_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """Per sector and year: an estimate of distinct tickers trading."""
-    return X.approx_sector_year_distinct_tickers(_sector_bars(spark, folder), _companies(spark, folder)).select(
+    return X.approx_sector_year_distinct_tickers(_closed_records(spark, folder), _companies(spark, folder)).select(
         "sector", F.col("year").cast("int"), "n_tickers_approx"
     )
 

@@ -118,3 +118,15 @@ def test_blocked_join_finds_exactly_the_brute_force_pairs(spark, threshold, dims
     assert got == want
     if threshold >= 1:
         assert want
+
+
+def test_many_flat_companies_are_one_shape_until_the_end(spark):
+    flat = [(f"F{i:02}", 2017, m, Decimal(0)) for i in range(12) for m in range(1, 7)]
+    near = [("N", 2017, m, Decimal("-0.5")) for m in range(1, 7)]
+    monthly = spark.createDataFrame(flat + near, "name string, year int, month int, change_pct decimal(28,5)")
+    vectors = M.company_vectors(monthly)
+    names = [f"F{i:02}" for i in range(12)] + ["N"]
+    got = sorted((r["name_a"], r["name_b"]) for r in M.similar_vector_pairs(vectors).collect())
+    assert got == [(a, b) for a in names for b in names if a != b]
+    exact = sorted((r["name_a"], r["name_b"]) for r in M.similar_vector_pairs(vectors, threshold=0).collect())
+    assert exact == [(a, b) for a in names[:-1] for b in names[:-1] if a != b]
