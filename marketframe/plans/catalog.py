@@ -152,7 +152,7 @@ def export_sorted_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bar_upsert_merge(spark: SparkSession, folder: str, batch_days: int = 1826) -> DataFrame:
-    """Apply the feed as keyed upserts in arrival batches into a new log and return the current table."""
+    """Apply the feed as keyed upserts in arrival batches into a new table and return the current table."""
     out = scratch_path(spark, "bar-upsert")
     return curation.bar_upsert_merge(spark, _feed(spark, folder), f"{out}/table", f"{out}/quarantine", batch_days)
 
@@ -565,7 +565,7 @@ def stream_ticker_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Run the maintained ticker-summary stream to completion and return its table."""
     root = scratch_path(spark, "stream-summary")
     _drain(ST.stream_ticker_summary(_feed_stream(spark, folder), root))
-    return ST.read_result_log(spark, f"{root}/result", ["ticker"]).select(*reports.TICKER_SUMMARY_COLUMNS)
+    return ST.read_results(spark, f"{root}/result", ["ticker"]).select(*reports.TICKER_SUMMARY_COLUMNS)
 
 
 def stream_sector_daily_quote(spark: SparkSession, folder: str) -> DataFrame:
@@ -573,7 +573,7 @@ def stream_sector_daily_quote(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "stream-quote")
     stream = _feed_stream(spark, folder)
     _drain(ST.stream_sector_daily_quote(stream, _companies(spark, folder), root))
-    return ST.read_result_log(spark, f"{root}/result", ["sector", "trade_date"]).select(
+    return ST.read_results(spark, f"{root}/result", ["sector", "trade_date"]).select(
         "sector", "trade_date", "quote", "n_tickers"
     )
 
@@ -583,18 +583,18 @@ def stream_sector_year_report(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "stream-sector-year")
     stream = _feed_stream(spark, folder)
     _drain(ST.stream_sector_year_report(stream, _listings(spark, folder), root))
-    return ST.read_result_log(spark, f"{root}/result", ["sector", "year"]).select(*reports.SECTOR_YEAR_COLUMNS)
+    return ST.read_results(spark, f"{root}/result", ["sector", "year"]).select(*reports.SECTOR_YEAR_COLUMNS)
 
 
 def stream_arrival_lag_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Run the arrival-lag stream to completion and return the counts per lag."""
     root = scratch_path(spark, "stream-lag")
     _drain(ST.stream_arrival_lag_histogram(_feed_stream(spark, folder), root))
-    return ST.read_result_log(spark, f"{root}/result", ["lag_days"]).select("lag_days", "records")
+    return ST.read_results(spark, f"{root}/result", ["lag_days"]).select("lag_days", "records")
 
 
 def stream_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Run the line-validation stream to completion and return the quarantined lines."""
     root = scratch_path(spark, "stream-lines")
     _drain(ST.stream_feed_quarantine(ST.read_lines_stream(spark, folder, "feed_lines.parquet"), root))
-    return ST.read_appended(spark, f"{root}/quarantine").select("file_name", "line_no", "reason", "line")
+    return curation.read_appended(spark, f"{root}/quarantine").select("file_name", "line_no", "reason", "line")

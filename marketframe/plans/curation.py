@@ -1,22 +1,14 @@
-"""Curation jobs: the curated bar table, batch upserts and the parsed text drops.
-
-Keyed upserts are kept as an append-only log of merged batches on shared
-storage: every attempt at batch ``b`` writes a new ``batch_id=b/attempt=..``
-folder and readers use the latest committed attempt of each batch, so a
-replayed batch replaces what an interrupted attempt wrote without anything
-being deleted. Only records that beat the stored version of their key are
-appended. The current table is the latest record per key over the log, which
-``read_keyed_log`` resolves. Bars lie in one folder per trade year, so a batch
-reads only the years it touches, and every ``COMPACT_AFTER`` batches a
-snapshot takes the place of the batches before it. No input file is ever
-changed.
+"""Curation jobs: the curated bar table, upserts in batches and the parsed text drops.
+
+A table kept by upserts is a plain Parquet folder, partitioned by trade year,
+to which every batch appends its latest record per ticker and day. Readers take
+the latest record per ticker and day over the whole table, or over the years
+they need. A batch that is merged again after a failure appends records that
+are there already, which changes nothing.
 """
 
 from __future__ import annotations
 
-import re
-import time
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +21,6 @@ from marketframe.sources.feed_text import classify_lines, company_rows, price_ro
 from marketframe.sources.files import point_table, write_sorted_csv, write_table
 from marketframe.sources.tables import read_feed_lines
 
-COMPACT_AFTER = 50
-
-#: First letters of attempt folders. A snapshot sorts after, and so replaces, all other attempts at its batch.
-BATCH, SNAPSHOT = "a", "s"
-ATTEMPT_FOLDER = re.compile(r"/batch_id=(-?\d+)/attempt=(\w+)/")
-
 
 def load_curated_bars(feed: DataFrame, output_path: str, quarantine_path: str) -> DataFrame:
     """Quarantine the feed's incomplete records and write the curated table, partitioned by trade year.
@@ -69,60 +55,30 @@ def arrived_in_batch(batch_id: int, batch_days: int) -> F.Column:
     return (F.col("received_at") >= lo) & (F.col("received_at") < hi)
 
 
-def latest_attempts(log: DataFrame) -> dict[int, str]:
-    """The latest committed attempt at each batch of a log, from the names of its files."""
-    found: dict[int, str] = {}
-    for file in log.inputFiles():
-        batch, attempt = ATTEMPT_FOLDER.search(file).groups()
-        found[int(batch)] = max(attempt, found.get(int(batch), ""))
-    return found
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append the rows of one batch to a Parquet folder, marked with its ``batch_id``."""
+    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
 
-def current_attempts(log: DataFrame) -> dict[int, str]:
-    """The latest attempts that still count: those from the newest snapshot on."""
-    attempts = latest_attempts(log)
-    first = max((b for b, name in attempts.items() if name.startswith(SNAPSHOT)), default=None)
-    return {b: name for b, name in attempts.items() if first is None or b >= first}
-
-
-def merged_batches(spark: SparkSession, table_path: str) -> list[int]:
-    """Batch ids already merged into a keyed log (empty for a new table); batches without rows are left out."""
-    try:
-        return sorted(latest_attempts(spark.read.schema(BAR_STORE).parquet(table_path)))
-    except AnalysisException:
-        return []
+def read_appended(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct rows of all batches appended to ``path``; a batch that was written again adds none."""
+    return spark.read.parquet(path).drop("batch_id").distinct()
 
 
-def read_batches(spark: SparkSession, table_path: str) -> DataFrame:
-    """All rows of a batch log, taking for each batch only its latest committed attempt."""
-    log = spark.read.parquet(table_path)
-    return log.where(F.col("attempt").isin(*current_attempts(log).values())).drop("attempt")
+def merge_batch(records: DataFrame, table_path: str, batch_id: int) -> None:
+    """Upsert one batch of accepted records into the keyed table: its latest record per ticker and day is appended."""
+    latest = latest_per_key(records, KEY, "received_at", BAR_VALUES)
+    columns = [*BAR_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"), F.year("trade_date").alias("trade_year")]
+    by_year = latest.select(*columns).hint("rebalance", "trade_year")
+    by_year.write.mode("append").partitionBy("trade_year").parquet(table_path)
 
 
-def read_stored_bars(
-    spark: SparkSession, table_path: str, years: Iterable[int] | None = None, before: int | None = None
-) -> DataFrame:
-    """Records of a keyed log: of all trade years or only of ``years``, and of all batches or only those ``before`` one."""
-    log = spark.read.schema(BAR_STORE).parquet(table_path)
-    attempts = [name for b, name in current_attempts(log).items() if before is None or b < before]
-    log = log.where(F.col("attempt").isin(*attempts))
-    return log if years is None else log.where(F.col("trade_year").isin(*years))
-
-
-def read_keyed_log(
-    spark: SparkSession, table_path: str, columns: list[str] = BAR_COLUMNS, years: Iterable[int] | None = None
-) -> DataFrame:
-    """The current table of a keyed log, or its part in ``years``: the latest record per (ticker, trade_date)."""
-    values = [c for c in columns if c not in (*KEY, "received_at")]
-    return latest_per_key(read_stored_bars(spark, table_path, years), KEY, "received_at", values).select(*columns)
-
-
-def compact_keyed_log(spark: SparkSession, table_path: str) -> None:
-    """Add a snapshot that readers take instead of all batches but the last, which may be merged again."""
-    batches = sorted(current_attempts(spark.read.schema(BAR_STORE).parquet(table_path)))
-    if len(batches) > 2:
-        stored = read_stored_bars(spark, table_path, before=batches[-1])
-        write_bars(latest_per_key(stored, KEY, "received_at", BAR_VALUES), table_path, batches[-2], SNAPSHOT)
+def read_merged_bars(spark: SparkSession, table_path: str, years: Iterable[int] | None = None) -> DataFrame:
+    """The current keyed table, or its part in the trade ``years``: the latest record per ticker and day."""
+    stored = spark.read.schema(BAR_STORE).parquet(table_path)
+    if years is not None:
+        stored = stored.where(F.col("trade_year").isin(*years))
+    return latest_per_key(stored, KEY, "received_at", BAR_VALUES).select(*BAR_COLUMNS)
 
 
 def trade_years(records: DataFrame) -> list[int]:
@@ -130,39 +86,12 @@ def trade_years(records: DataFrame) -> list[int]:
     return sorted(r["y"] for r in records.select(F.year("trade_date").alias("y")).distinct().collect())
 
 
-def merge_batch(spark: SparkSession, records: DataFrame, table_path: str, batch_id: int, has_table: bool) -> None:
-    """Upsert one batch of accepted records into the keyed log.
-
-    Within the batch the latest record per key wins; it is appended only if
-    no stored record of its key arrived at the same time or later.
-    """
-    delta = latest_per_key(records, KEY, "received_at", BAR_VALUES)
-    if has_table:
-        stored = read_stored_bars(spark, table_path, trade_years(records), before=batch_id)
-        newest = stored.groupBy(*KEY).agg(F.max("received_at").alias("_stored"))
-        delta = delta.join(newest, KEY, "left").where(
-            F.col("_stored").isNull() | (F.col("received_at") > F.col("_stored"))
-        ).drop("_stored")
-    write_bars(delta, table_path, batch_id)
-    if len(current_attempts(spark.read.schema(BAR_STORE).parquet(table_path))) > COMPACT_AFTER:
-        compact_keyed_log(spark, table_path)
-
-
-def batch_partition(table_path: str, batch_id: int, kind: str = BATCH) -> str:
-    """A new folder for one attempt at one batch of a log partitioned by ``batch_id`` and ``attempt``."""
-    attempt = f"{kind}{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
-    return f"{table_path.rstrip('/')}/batch_id={batch_id}/attempt={attempt}"
-
-
-def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
-    """Write one attempt at a batch into its own new folder."""
-    df.write.parquet(batch_partition(table_path, batch_id))
-
-
-def write_bars(bars: DataFrame, table_path: str, batch_id: int, kind: str = BATCH) -> None:
-    """Write one attempt at a batch of the keyed log, in a folder per trade year; no rows leave no files."""
-    by_year = bars.select(*BAR_COLUMNS, F.year("trade_date").alias("trade_year")).hint("rebalance", "trade_year")
-    by_year.write.partitionBy("trade_year").parquet(batch_partition(table_path, batch_id, kind))
+def last_merged_batch(spark: SparkSession, table_path: str) -> int | None:
+    """The last batch that added records to a keyed table; none for a new table."""
+    try:
+        return spark.read.schema(BAR_STORE).parquet(table_path).agg(F.max("batch_id")).first()[0]
+    except AnalysisException:  # the folder does not exist yet
+        return None
 
 
 def bar_upsert_merge(
@@ -174,23 +103,18 @@ def bar_upsert_merge(
 ) -> DataFrame:
     """Apply the feed as upserts in batches of ascending arrival time, resuming from the last merged batch.
 
-    The last merged batch is merged again, since records may have arrived in
-    its time span after it was first merged. Incomplete records go to the
-    quarantine (one folder per batch). A replayed batch writes a new attempt
-    with the same rows, so it changes nothing. Returns the current table.
+    The last merged batch is merged again, since it may have been interrupted,
+    or records may have arrived in its time span since. Incomplete records go
+    to the quarantine. Returns the current table.
     """
     batch_ids = sorted(r["b"] for r in feed.select(arrival_batch(batch_days).alias("b")).distinct().collect())
-    done = set(merged_batches(spark, table_path))
-    last = max(done, default=None)
+    last = last_merged_batch(spark, table_path)
     for b in batch_ids:
-        if b in done and b != last:
-            continue
-        batch = feed.where(arrived_in_batch(b, batch_days))
-        write_batch(malformed_bar_rows(batch), quarantine_path, b)
-        accepted = complete_records(batch)
-        merge_batch(spark, accepted, table_path, b, has_table=bool(done - {b}))
-        done.add(b)
-    return read_keyed_log(spark, table_path)
+        if last is None or b >= last:
+            batch = feed.where(arrived_in_batch(b, batch_days))
+            append_batch(malformed_bar_rows(batch), quarantine_path, b)
+            merge_batch(complete_records(batch), table_path, b)
+    return read_merged_bars(spark, table_path)
 
 
 def split_feed_drops(

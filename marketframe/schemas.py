@@ -25,12 +25,11 @@ BAR_FEED = T.StructType(
     ]
 )
 
-# The keyed store of bars: the feed's columns, then the folders its files lie in.
+# A bar table kept by upserts: the feed's columns, the batch that added the record, and the folder it lies in.
 BAR_STORE = T.StructType(
     [
         *BAR_FEED.fields,
         T.StructField("batch_id", T.LongType(), True),
-        T.StructField("attempt", T.StringType(), True),
         T.StructField("trade_year", T.IntegerType(), True),
     ]
 )

@@ -1,22 +1,19 @@
 """Structured Streaming jobs that keep curated tables and reports current.
 
 The feed is read as a stream; no record is dropped for lateness. Each
-micro-batch (``foreachBatch``) does three things, each written to a new
-folder for that attempt at that batch; readers take the latest committed
-attempt of each batch, so a batch replayed after a failure replaces what the
-interrupted attempt wrote and nothing is deleted:
+micro-batch (``foreachBatch``) does three things:
 
 1. records missing a value the job needs go to the quarantine;
-2. the other records are merged into a keyed bar store (a log of batches on
-   shared storage, resolved to the latest record per ticker and day);
+2. the other records are merged into a keyed bar table;
 3. the keys the batch touched (tickers, days or years) are recomputed from
-   the store with the same batch operators the reports use, and appended to
-   the job's result log.
-
-The result table is the latest entry per key over the result log. Source
-progress lives in the streaming checkpoint, so a restarted query resumes
-after the last committed batch. Late records and corrections therefore
-change results exactly as they would in a batch run over the same feed.
+   the table with the same batch operators the reports use, and appended to
+   the job's results, of which the latest per key counts.
+
+Source progress lives in the streaming checkpoint, so a restarted query
+resumes after the last committed batch. A batch replayed after a failure
+appends the same rows again, which changes nothing. Late records and
+corrections therefore change results exactly as they would in a batch run over
+the same feed.
 """
 
 from __future__ import annotations
@@ -26,14 +23,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from marketframe.functions import all_not_null, any_null
 from marketframe.operators.bars import arrival_lag_days, latest_per_key
 from marketframe.operators.sectors import sector_daily_quote
-from marketframe.plans.curation import merge_batch, read_batches, read_keyed_log, trade_years, write_batch
+from marketframe.plans.curation import append_batch, merge_batch, read_merged_bars, trade_years
 from marketframe.plans.reports import sector_year_report, summarise_tickers
-from marketframe.schemas import BAR_COLUMNS, BAR_FEED, FEED_LINES
+from marketframe.schemas import BAR_FEED, FEED_LINES
 from marketframe.sources.feed_text import classify_lines, company_rows, price_rows, rejected_lines
 
 
@@ -66,17 +62,9 @@ def read_lines_stream(
     return reader.parquet(stream_source(path, file_pattern))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
-def read_result_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current result table of a result log: per key, the entry of the latest batch."""
-    log = read_batches(spark, path)
+def read_results(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The current result table of a stream: per key, the entry of the latest batch."""
+    log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in (*keys, "batch_id")]
     return latest_per_key(log, keys, "batch_id", values).select(*keys, *values)
 
@@ -109,13 +97,12 @@ def maintain_from_store(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(batch.where(any_null(needed)), f"{root}/quarantine", batch_id)
+        append_batch(batch.where(any_null(needed)), f"{root}/quarantine", batch_id)
         accepted = batch.where(all_not_null(needed))
-        store_path = f"{root}/store"
-        merge_batch(spark, accepted, store_path, batch_id, has_table=_exists(spark, store_path))
+        merge_batch(accepted, f"{root}/store", batch_id)
         keys = touched(accepted).distinct()
-        store = read_keyed_log(spark, store_path, years=trade_years(accepted) if within_year else None)
-        write_batch(recompute(store, keys), f"{root}/result", batch_id)
+        store = read_merged_bars(spark, f"{root}/store", trade_years(accepted) if within_year else None)
+        append_batch(recompute(store, keys), f"{root}/result", batch_id)
         batch.unpersist()
 
     return _run(feed_stream, apply, f"{root}/checkpoint", once)
@@ -123,14 +110,12 @@ def maintain_from_store(
 
 def stream_bar_upsert(feed_stream: DataFrame, root: str, once: bool = True) -> StreamingQuery:
     """Keep the curated bar table (complete records, latest per ticker and day) current from a feed stream."""
-    spark = feed_stream.sparkSession
     needed = ["trade_date", "open", "close", "low", "high", "volume"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(batch.where(any_null(needed)), f"{root}/quarantine", batch_id)
-        store_path = f"{root}/store"
-        merge_batch(spark, batch.where(all_not_null(needed)), store_path, batch_id, has_table=_exists(spark, store_path))
+        append_batch(batch.where(any_null(needed)), f"{root}/quarantine", batch_id)
+        merge_batch(batch.where(all_not_null(needed)), f"{root}/store", batch_id)
         batch.unpersist()
 
     return _run(feed_stream, apply, f"{root}/checkpoint", once)
@@ -138,7 +123,7 @@ def stream_bar_upsert(feed_stream: DataFrame, root: str, once: bool = True) -> S
 
 def read_upserted_bars(spark: SparkSession, root: str) -> DataFrame:
     """The curated bar table kept by ``stream_bar_upsert``."""
-    return read_keyed_log(spark, f"{root}/store", BAR_COLUMNS)
+    return read_merged_bars(spark, f"{root}/store")
 
 
 def stream_ticker_summary(feed_stream: DataFrame, root: str, once: bool = True) -> StreamingQuery:
@@ -193,12 +178,12 @@ def stream_arrival_lag_histogram(feed_stream: DataFrame, root: str, once: bool =
     """Running count of records per arrival lag in days, kept in the streaming state store.
 
     The query emits changed counts (update mode); each batch's changes are
-    written to their own folder and the latest count per lag wins.
+    appended to the results and the latest count per lag wins.
     """
     counts = arrival_lag_days(feed_stream).groupBy("lag_days").agg(F.count(F.lit(1)).alias("records"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/result", batch_id)
+        append_batch(batch, f"{root}/result", batch_id)
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -214,14 +199,9 @@ def stream_feed_quarantine(lines_stream: DataFrame, root: str, once: bool = True
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         classified = classify_lines(batch).persist()
-        write_batch(price_rows(classified), f"{root}/prices", batch_id)
-        write_batch(company_rows(classified), f"{root}/companies", batch_id)
-        write_batch(rejected_lines(classified), f"{root}/quarantine", batch_id)
+        append_batch(price_rows(classified), f"{root}/prices", batch_id)
+        append_batch(company_rows(classified), f"{root}/companies", batch_id)
+        append_batch(rejected_lines(classified), f"{root}/quarantine", batch_id)
         classified.unpersist()
 
     return _run(lines_stream, apply, f"{root}/checkpoint", once)
-
-
-def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of an append log written one folder per batch, without the batch column."""
-    return read_batches(spark, path).drop("batch_id")

@@ -7,6 +7,7 @@ import os
 import tempfile
 from functools import reduce
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +70,7 @@ def test_summary_stream_equals_batch_summary(spark):
         p.write.parquet(os.path.join(src, f"d{i}"))
     ST.stream_ticker_summary(ST.read_feed_stream(spark, src + "/*", max_files_per_trigger=1), root).awaitTermination()
     whole = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    got = ST.read_result_log(spark, f"{root}/result", ["ticker"])
+    got = ST.read_results(spark, f"{root}/result", ["ticker"])
     assert sorted_rows(got.select(*ticker_summary(whole).columns)) == sorted_rows(ticker_summary(whole))
 
 
@@ -80,7 +81,7 @@ def test_lag_histogram_stream(spark):
         p.write.parquet(os.path.join(src, f"d{i}"))
     ST.stream_arrival_lag_histogram(ST.read_feed_stream(spark, src + "/*", max_files_per_trigger=1), root).awaitTermination()
     whole = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    got = ST.read_result_log(spark, f"{root}/result", ["lag_days"])
+    got = ST.read_results(spark, f"{root}/result", ["lag_days"])
     assert sorted_rows(got) == sorted_rows(arrival_lag_histogram(whole))
 
 
@@ -96,8 +97,7 @@ def test_batch_upserts_match_for_any_batch_size(spark):
         assert sorted_rows(again) == want
 
 
-def test_compacted_store_keeps_its_rows_and_takes_corrections(spark, monkeypatch):
-    monkeypatch.setattr(curation, "COMPACT_AFTER", 2)
+def test_merged_table_takes_corrections_in_later_runs(spark):
     whole = reduce(DataFrame.unionByName, deliveries(spark))
     root = tempfile.mkdtemp(prefix="run-")
     early = whole.where("received_at < '2017-01-10'")
@@ -109,29 +109,85 @@ def test_compacted_store_keeps_its_rows_and_takes_corrections(spark, monkeypatch
     ]
     later = reduce(DataFrame.unionByName, next_days, whole)
     assert sorted_rows(bar_upsert_merge(spark, later, f"{root}/t", f"{root}/q", 1)) == sorted_rows(curated_bars(later))
-    log = spark.read.parquet(f"{root}/t")
-    assert len(curation.current_attempts(log)) < len(curation.latest_attempts(log))
+    assert curation.read_appended(spark, f"{root}/q").count() == 1
 
 
-def test_store_reads_only_touched_years_and_takes_empty_batches(spark):
+def test_merged_table_reads_only_touched_years_and_takes_empty_batches(spark):
     root = tempfile.mkdtemp(prefix="run-")
     rows = [
         dict(ticker="A", trade_date=f"{year}-03-01", open=1, close=2, low=1, high=2, volume=5, received_at=dt.datetime(2018, 1, 1))
         for year in (2015, 2016, 2017)
     ]
     records = bars(spark, rows)
-    curation.merge_batch(spark, records.limit(0), root, 0, has_table=False)
-    assert curation.read_keyed_log(spark, root).count() == 0
-    curation.merge_batch(spark, records, root, 1, has_table=True)
-    curation.merge_batch(spark, records.limit(0), root, 2, has_table=True)
-    assert curation.read_keyed_log(spark, root).count() == 3
-    one_year = curation.read_stored_bars(spark, root, [2016])
-    files = one_year.select(F.input_file_name().alias("f")).distinct().collect()
-    assert [("trade_year=2016" in r["f"]) for r in files] == [True]
+    curation.merge_batch(records.limit(0), root, 0)
+    assert curation.read_merged_bars(spark, root).count() == 0
+    curation.merge_batch(records, root, 1)
+    curation.merge_batch(records.limit(0), root, 2)
+    assert curation.read_merged_bars(spark, root).count() == 3
+    one_year = curation.read_merged_bars(spark, root, [2016])
+    assert [r["trade_date"].year for r in one_year.collect()] == [2016]
     plan = one_year._jdf.queryExecution().executedPlan().toString()
     assert "trade_year" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
 
 
+def forget_last_commit(root: str) -> None:
+    """Leave the stream's checkpoint as if it had stopped after writing its last batch, before noting that it is done."""
+    commits = os.path.join(root, "checkpoint", "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.unlink(os.path.join(commits, name))
+
+
+COMPANIES = [(1, "A", "NYSE", "Alpha", "Tech", "Chips"), (2, "B", "NYSE", "Beta", "Tech", "Chips")]
+FEED_STREAMS = {
+    "bars": (lambda s, lst, root: ST.stream_bar_upsert(s, root), lambda spark, root: ST.read_upserted_bars(spark, root), lambda feed, lst: curated_bars(feed)),
+    "summary": (
+        lambda s, lst, root: ST.stream_ticker_summary(s, root),
+        lambda spark, root: ST.read_results(spark, f"{root}/result", ["ticker"]),
+        lambda feed, lst: ticker_summary(feed),
+    ),
+    "quotes": (
+        lambda s, lst, root: ST.stream_sector_daily_quote(s, clean_company_table(lst), root),
+        lambda spark, root: ST.read_results(spark, f"{root}/result", ["sector", "trade_date"]),
+        lambda feed, lst: sector_daily_quote(current_bars(feed, ("close",), ("close",)), clean_company_table(lst)),
+    ),
+    "report": (
+        lambda s, lst, root: ST.stream_sector_year_report(s, lst, root),
+        lambda spark, root: ST.read_results(spark, f"{root}/result", ["sector", "year"]),
+        lambda feed, lst: sector_year_report(feed, lst),
+    ),
+    "lags": (
+        lambda s, lst, root: ST.stream_arrival_lag_histogram(s, root),
+        lambda spark, root: ST.read_results(spark, f"{root}/result", ["lag_days"]),
+        lambda feed, lst: arrival_lag_histogram(feed),
+    ),
+}
+
+
+@pytest.mark.parametrize("name", FEED_STREAMS)
+def test_feed_streams_survive_a_stop_amid_a_batch(spark, name):
+    start, read, expected = FEED_STREAMS[name]
+    parts, lst = deliveries(spark), listings(spark, COMPANIES)
+    src, root = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for i, part in enumerate(parts):
+        part.write.parquet(os.path.join(src, f"d{i}"))
+        if i:  # the batch of the delivery before runs again
+            forget_last_commit(root)
+        start(ST.read_feed_stream(spark, src + "/*", max_files_per_trigger=1), lst, root).awaitTermination()
+    want = expected(reduce(DataFrame.unionByName, parts), lst)
+    assert sorted_rows(read(spark, root).select(*want.columns)) == sorted_rows(want)
+
+
+def test_line_stream_survives_a_stop_amid_a_batch(spark):
+    src, root = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for i in range(2):  # made-up lines
+        spark.createDataFrame([("drop.csv", i, "bad line"), ("drop.csv", i + 9, "A,1,2,3,1,3,10,2017-01-03")], FEED_LINES).write.parquet(f"{src}/f{i}")
+        if i:
+            forget_last_commit(root)
+        ST.stream_feed_quarantine(ST.read_lines_stream(spark, src + "/*", max_files_per_trigger=1), root).awaitTermination()
+    assert [curation.read_appended(spark, f"{root}/{name}").count() for name in ("quarantine", "prices", "companies")] == [2, 2, 0]
+
+
 def test_sector_streams_equal_batch_reports(spark):
     parts = deliveries(spark)
     lst = listings(spark, [(1, "A", "NYSE", "Alpha", "Tech", "Chips"), (2, "B", "NYSE", "Beta", "Tech", "Chips")])
@@ -143,7 +199,7 @@ def test_sector_streams_equal_batch_reports(spark):
     root = tempfile.mkdtemp(prefix="run-")
     stream = ST.read_feed_stream(spark, src + "/*", max_files_per_trigger=1)
     ST.stream_sector_daily_quote(stream, clean_company_table(lst), root).awaitTermination()
-    got = ST.read_result_log(spark, f"{root}/result", ["sector", "trade_date"]).select("sector", "trade_date", "quote", "n_tickers")
+    got = ST.read_results(spark, f"{root}/result", ["sector", "trade_date"]).select("sector", "trade_date", "quote", "n_tickers")
     want = sector_daily_quote(current_bars(whole, ("close",), ("close",)), clean_company_table(lst))
     assert sorted_rows(got) == sorted_rows(want)
 
@@ -151,7 +207,7 @@ def test_sector_streams_equal_batch_reports(spark):
     stream = ST.read_feed_stream(spark, src + "/*", max_files_per_trigger=1)
     ST.stream_sector_year_report(stream, lst, root, "2017-01-01", "2017-12-31").awaitTermination()
     want = sector_year_report(whole, lst, "2017-01-01", "2017-12-31")
-    got = ST.read_result_log(spark, f"{root}/result", ["sector", "year"]).select(*want.columns)
+    got = ST.read_results(spark, f"{root}/result", ["sector", "year"]).select(*want.columns)
     assert sorted_rows(got) == sorted_rows(want)
 
 
@@ -164,6 +220,6 @@ def test_line_stream_equals_batch_classification(spark):
         spark.createDataFrame(rows, FEED_LINES).write.parquet(os.path.join(src, f"f{i}"))
     ST.stream_feed_quarantine(ST.read_lines_stream(spark, src + "/*", max_files_per_trigger=1), root).awaitTermination()
     batch = spark.read.parquet(src + "/*")
-    assert sorted_rows(ST.read_appended(spark, f"{root}/quarantine")) == sorted_rows(rejected_lines(classify_lines(batch)))
-    assert ST.read_appended(spark, f"{root}/prices").count() == 1
-    assert ST.read_appended(spark, f"{root}/companies").count() == 1
+    assert sorted_rows(curation.read_appended(spark, f"{root}/quarantine")) == sorted_rows(rejected_lines(classify_lines(batch)))
+    assert curation.read_appended(spark, f"{root}/prices").count() == 1
+    assert curation.read_appended(spark, f"{root}/companies").count() == 1
