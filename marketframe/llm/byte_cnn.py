@@ -5,9 +5,9 @@ filters slide over the bytes of each chunk, and each filter keeps its largest
 answer there. The mean and the smallest of these answers over the chunks give
 one probability that the document is good.
 
-The network learns from at most ``TRAINING_TEXTS`` labelled documents of at
-most ``TRAINING_BYTES`` bytes each, so training has a fixed cost; every
-document is scored over its whole text.
+The network learns from at most ``TRAINING_TEXTS`` labelled documents. Of those
+longer than ``TRAINING_BYTES`` it sees chunks spread evenly over the whole text,
+so training has a fixed cost; every document is scored over its whole text.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.text import slices, utf8
@@ -75,8 +75,20 @@ class ByteNetwork:
         return 1 / (1 + np.exp(-(np.hstack([mean, least]) @ self.weights + self.bias)))
 
 
-def train(texts: list[bytes], good: np.ndarray, seed: int = 5) -> ByteNetwork:
-    """Fit the network by gradient descent (Adam) on the logistic loss; without both kinds of text it scores all alike."""
+def training_parts(text: Column) -> Column:
+    """A text in one part, or if it is long, ``TRAINING_BYTES`` of it in chunks at even distances from start to end."""
+    size, last = F.length(text), TRAINING_BYTES // CHUNK - 1
+    starts = F.transform(F.sequence(F.lit(0), F.lit(last)), lambda i: F.floor(i.cast("long") * (size - CHUNK) / last).cast("int"))
+    return F.when(size <= TRAINING_BYTES, F.array(text)).otherwise(
+        F.transform(starts, lambda start: F.substring(text, start + 1, F.lit(CHUNK)))
+    )
+
+
+def train(texts: list[list[bytes]], good: np.ndarray, seed: int = 5) -> ByteNetwork:
+    """Fit the network by gradient descent (Adam) on the logistic loss; without both kinds of text it scores all alike.
+
+    Each text is given in parts.
+    """
     random = np.random.default_rng(seed)
     filters = random.normal(0, 0.15, (FILTER_BYTES, 256, FILTERS)).astype(np.float32)
     net = ByteNetwork(filters, np.zeros(2 * FILTERS, np.float32), 0.0)
@@ -84,7 +96,7 @@ def train(texts: list[bytes], good: np.ndarray, seed: int = 5) -> ByteNetwork:
         net.bias = 2.0 if not len(good) or good[0] else -2.0
         return net
     net.weights = random.normal(0, 0.1, 2 * FILTERS).astype(np.float32)
-    cut = [cut_chunks(t) for t in texts]
+    cut = [np.concatenate([cut_chunks(part) for part in parts]) for parts in texts]
     balance = len(good) / 2 / np.array([np.sum(good == 0), np.sum(good == 1)])  # both kinds count alike
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (net.filters, net.weights, np.zeros(1, np.float32))]
     for step in range(1, STEPS + 1):
@@ -131,16 +143,15 @@ def held_out(doc_id: str = "doc_id"):
 def fit_classifier(docs: DataFrame, labels: DataFrame) -> ByteNetwork:
     """Train on a sample of the labelled documents outside the held-out fold, chosen by the hash of their id."""
     known = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-    short = docs.where(F.length(utf8("text")) <= TRAINING_BYTES).select("doc_id")
     chosen = (
         known.select("doc_id", "quality")
-        .join(short, "doc_id")
+        .join(docs.select("doc_id"), "doc_id")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(TRAINING_TEXTS)
     )
     # At most TRAINING_TEXTS rows of two numbers.
-    sample = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect()
-    return train([bytes(r["text"]) for r in sample], np.array([r["quality"] for r in sample], np.float32))
+    sample = docs.select("doc_id", training_parts(utf8("text")).alias("parts")).join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect()
+    return train([[bytes(part) for part in r["parts"]] for r in sample], np.array([r["quality"] for r in sample], np.float32))
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
