@@ -22,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.text import mix, slices, utf8, window_hashes
+from marketframe.llm.text import mix, sent_if_small, slices, utf8, window_hashes
 from marketframe.session import materialize
 
 BATCH_BYTES = 8 << 20
 WORDS_PER_RANGE = 600_000
+BROADCAST_IDS = 4_000_000
 PRIOR_WEIGHT = 16.0  # how many observations of a word's history the word's own frequency is worth
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -176,16 +177,18 @@ def _scorer(target_words: int, all_words: int):
 
 
 def marked_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """``(doc_id, text, in_target)`` per row of ``docs``."""
-    chosen = target.select("doc_id").where(F.col("doc_id").isNotNull()).distinct().withColumn("in_target", F.lit(True))
+    """``(doc_id, text, in_target)`` per row of ``docs``. Only a target of more than ``BROADCAST_IDS`` makes the texts move."""
+    ids = target.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
+    chosen = sent_if_small(ids.withColumn("in_target", F.lit(True)), BROADCAST_IDS)
     return docs.select("doc_id", utf8("text").alias("text")).join(chosen, "doc_id", "left")
 
 
 def encode_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
     """The encoded batches of all texts, written once, so that a batch is the same wherever it is read.
 
-    The shuffled texts are as large as the corpus and are not read again, so
-    Spark is asked to drop their shuffle files as soon as the batches are written.
+    Texts that had to be shuffled to find the target are as large as the corpus
+    and are not read again, so Spark is asked to drop their shuffle files as soon
+    as the batches are written.
     """
     conf = docs.sparkSession.conf
     before = conf.get(SHUFFLE_CLEANUP, "false")

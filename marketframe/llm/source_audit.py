@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.llm.text import blocks, utf8
+from marketframe.llm.text import blocks, sent_if_small, utf8
 from marketframe.session import materialize, scratch_path
 
 COUNTED_TERMS = 600_000
@@ -85,15 +85,10 @@ def _kept_terms(counted: DataFrame, min_docs: int) -> DataFrame:
     """The digests of each language's frequent terms, with the smallest and largest text of each."""
     texts = counted.where("term is not null")
     frequent = texts.groupBy("lang", "digest").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs)
-    found = texts.join(_small(materialize(frequent.drop("n"))), ["lang", "digest"])
+    found = texts.join(sent_if_small(materialize(frequent.drop("n")), BROADCAST_TERMS), ["lang", "digest"])
     return materialize(found.groupBy("lang", "digest").agg(F.min("term").alias("item"), F.max("term").alias("last_item")))
 
 
-def _small(terms: DataFrame) -> DataFrame:
-    """Fixed-width rows, sent to all machines if there are no more than ``BROADCAST_TERMS``."""
-    return F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
-
-
 def _share(count: Column, total: Column, terms: Column) -> Column:
     """The smoothed share of a term in billionths, rounded down, plus one; exact for totals of any size."""
     part = (count + SMOOTHING).cast("decimal(19,0)") * F.lit(SCALE).cast("decimal(10,0)")
@@ -167,7 +162,7 @@ def audit_sources(
             break
         seed += 1
 
-    counts = counted.where("source is not null").join(_small(kept.select("lang", "digest")), ["lang", "digest"])
+    counts = counted.where("source is not null").join(sent_if_small(kept.select("lang", "digest"), BROADCAST_TERMS), ["lang", "digest"])
     used = materialize(counts.groupBy("lang", "source", "digest").agg(F.sum("n").alias("n")))
     in_lang = materialize(used.groupBy("lang", "digest").agg(F.sum("n").alias("lang_n")))
     totals = in_lang.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_total"))

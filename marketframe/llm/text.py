@@ -105,6 +105,11 @@ def window_hashes(text: bytes, width: int) -> np.ndarray:
     return mix(out)
 
 
+def sent_if_small(rows: DataFrame, limit: int) -> DataFrame:
+    """Rows of a few fixed-width columns, marked to be sent to all machines if there are no more than ``limit``."""
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose ``row_key`` is among the document_keys of ``kept``; columns stay as they are."""
     return docs.withColumn("document_key", row_key()).join(kept, "document_key", "left_semi").select(*docs.columns)

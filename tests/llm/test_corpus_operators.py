@@ -237,6 +237,27 @@ def test_byte_network_learns_on_held_out_texts(spark, none):
     assert byte_cnn.classify_quality(none, labels).count() == 0
 
 
+def test_classifier_learns_from_long_texts_alone(spark):
+    bad = lambda seed: " ".join(random.Random(seed).choices(["WIN $$$", "click!!", "#1 FREE", ">>>"], k=4_000))
+    texts = [prose(i, 3_000) if i % 2 else bad(i) for i in range(60)]
+    assert min(map(len, texts)) > byte_cnn.TRAINING_BYTES
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    found = by_id(byte_cnn.classify_quality(rows, labels))
+    held = [i for i in range(60) if found[i]["held_out"]]
+    assert {i % 2 for i in held} == {0, 1}
+    assert min(found[i]["score"] for i in held if i % 2) > max(found[i]["score"] for i in held if i % 2 == 0)
+
+
+def test_training_parts_reach_from_start_to_end(spark):
+    texts = [b"", b"short", bytes(range(256)) * 64, bytes(i * 7 % 251 for i in range(100_003))]
+    frame = spark.createDataFrame([(t,) for t in texts], "t binary")
+    parts = [[bytes(p) for p in r[0]] for r in frame.select(byte_cnn.training_parts(F.col("t"))).collect()]
+    assert parts[:3] == [[t] for t in texts[:3]]
+    assert len(parts[3]) == 32 and {len(p) for p in parts[3]} == {512}
+    assert texts[3].startswith(parts[3][0]) and texts[3].endswith(parts[3][-1])
+
+
 def test_chunks_cover_whole_texts():
     for n in (0, 1, 4, 5, 511, 512, 513, 5_000):
         text = bytes(1 + i % 250 for i in range(n))
@@ -315,6 +336,15 @@ def test_secrets_equal_plain_search(docs, odd, none):
     assert secret_scan.secret_report(odd).count() == 4 and secret_scan.secret_report(none).count() == 0
 
 
+def test_very_long_key_headers_do_not_exhaust_the_stack(spark):
+    # Made-up headers without keys; only the last one is whole.
+    texts = ["-----BEGIN " + "WORD " * 1_000_000 + "private key-----", "-----BEGIN " + "WORD " * 50_000 + "PRIVATE KEY-----"]
+    rows = spark.createDataFrame([*enumerate(texts), (2, "-----BEGIN PRIVATE KEY-----")], "doc_id long, text string")
+    found = {r["doc"]["doc_id"]: [tuple(s) for s in r["found"]] for r in secret_scan.find_secrets(rows).collect()}
+    kind = next(i for i, rule in enumerate(secret_scan.RULES) if rule.kind == "private_key")
+    assert found == {0: [], 1: [(0, kind, len(texts[1]))], 2: [(0, kind, 27)]}
+
+
 def test_trigram_clauses():
     clauses = secret_scan.trigram_clauses
     assert clauses("ab(cd|ef)") == [frozenset({"abc", "bcd"}), frozenset({"abe", "bef"})]
