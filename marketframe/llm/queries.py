@@ -33,7 +33,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts, anomaly score and verdict of every document."""
-    return judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels")).drop("document_key")
+    judged = judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels")).drop("document_key")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    first = ["doc_id", *counts, "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
