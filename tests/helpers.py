@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 from decimal import Decimal
 
 from marketframe.schemas import BAR_FEED, LISTINGS
@@ -46,3 +47,24 @@ def listings(spark, rows):
 def tuples(df, order=None):
     rows = df.orderBy(*order).collect() if order else df.collect()
     return [tuple(r) for r in rows]
+
+
+@contextmanager
+def splitting_small_partitions(spark):
+    """Make adaptive execution treat small partitions like the large ones of a cluster: no broadcasts, skewed keys split."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
