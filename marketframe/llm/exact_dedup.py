@@ -99,7 +99,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     recipes = chunk_recipes(docs)
     order = F.struct(F.col("doc_id"), F.col("row_key"))
-    groups = recipes.groupBy("recipe").agg(F.max(order).alias("stays"), F.count(F.lit(1)).alias("group_size"))
+    # Written first: adaptive execution splits a recipe of very many documents only where neither side is an aggregate.
+    groups = materialize(recipes.groupBy("recipe").agg(F.max(order).alias("stays"), F.count(F.lit(1)).alias("group_size")))
     return recipes.join(groups, "recipe").select(
         "document_key",
         "doc_id",

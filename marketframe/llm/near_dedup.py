@@ -188,8 +188,8 @@ def near_duplicate_links(classes: DataFrame, texts: DataFrame, percent: int) ->
         .withColumn("block", F.pmod(F.xxhash64("a"), F.col("n_blocks")))
         # Small groups share a task; a large one gets a task for each pair of its blocks.
         .withColumn("task", F.when(large, F.col("group")).otherwise(-1 - F.pmod(F.xxhash64("group"), F.lit(bins))))
-        .join(classes.select("a", "registers"), "a")
-        .join(texts.select(F.col("doc_id").alias("a"), "text").dropDuplicates(["a"]), "a")
+        .join(classes.select("a", "least.document_key", "registers"), "a")
+        .join(texts.select("document_key", "text").dropDuplicates(["document_key"]), "document_key")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
         .select(
             "task",
@@ -206,24 +206,29 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
 
     Links are pairs whose shingle sets have a Jaccard similarity of at least
     ``percent``, and they chain. Below 80 percent, bands miss more pairs. Null and wordless texts have no
-    shingles and stay alone. A row without doc_id joins the group of equal
-    shingle sets if there is one, and is kept only if no row of it has an id.
+    shingles and stay alone. Different texts that share a doc_id, or have none,
+    are linked each for itself, and only one document of a component is kept:
+    that with the smallest doc_id, one without only where all lack it.
     """
     texts = docs.select(row_key(), "doc_id", utf8("text").alias("text"))
     sketches = materialize(texts.mapInArrow(_sketches, SKETCH_SCHEMA))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document_key")
     classes = materialize(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("a"), F.first("registers").alias("registers"))
+        .agg(F.min(order).alias("least"), F.first("registers").alias("registers"))
+        .withColumn("a", F.monotonically_increasing_id())
     )
-    named = classes.where(F.col("a").isNotNull())
-    linked = connected_components(near_duplicate_links(named, texts, percent), "a", "b")
-    smallest = classes.select("set_key", "a").join(linked, F.col("a") == F.col("vertex"), "left")
-    smallest = smallest.select("set_key", F.coalesce("component", "a").alias("least"))
-    alone = F.col("n_shingles") == 0
-    component = F.when(alone, F.col("doc_id")).otherwise(F.col("least"))
-    return (
-        sketches.join(smallest, "set_key", "left")
-        .select("document_key", "doc_id", "n_shingles", component.alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    linked = materialize(connected_components(near_duplicate_links(classes, texts, percent), "a", "b"))
+    members = linked.join(classes.select(F.col("a").alias("vertex"), "least"), "vertex")
+    shared = materialize(members.groupBy("component").agg(F.min("least").alias("shared")))
+    joined = linked.join(shared, "component").select(F.col("vertex").alias("a"), "shared")
+    stays = classes.join(joined, "a", "left").select("set_key", F.coalesce("shared", "least").alias("stays"))
+    alone = F.col("stays").isNull()
+    return sketches.join(materialize(stays), "set_key", "left").select(
+        "document_key",
+        "doc_id",
+        "n_shingles",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("stays.doc_id")).alias("component_id"),
+        (alone | (F.col("document_key") == F.col("stays.document_key"))).alias("kept"),
     )

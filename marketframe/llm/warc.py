@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.text import slices, utf8
+from marketframe.session import materialize
 
 SEGMENT_BYTES = 32_768
 CHUNK_BYTES = 8_192
@@ -115,7 +116,8 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
         # Short payloads are never shared: their key is null, which joins nothing.
         F.when(F.length(payload) >= REVISIT_BYTES, F.sha2(payload, 256)).alias("same"),
     )
-    shared = (
+    # Written first: adaptive execution splits a payload of very many pages only where neither side is an aggregate.
+    shared = materialize(
         keyed.where(F.col("same").isNotNull())
         .groupBy("same")
         .agg(F.max("page_id").alias("first_id"), F.count(F.lit(1)).alias("n"))

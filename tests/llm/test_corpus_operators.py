@@ -19,6 +19,7 @@ import corpus_pipeline
 from marketframe.llm import byte_bpe, byte_cnn, exact_dedup, lm_scoring, near_dedup, packing, quality_rules, secret_scan
 from marketframe.llm import span_dedup, warc
 from marketframe.llm.text import window_hashes
+from tests.helpers import splitting_small_partitions
 
 SCHEMA = "doc_id long, text string, range int, found string"  # the last two clash with names used inside operators
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -319,6 +320,24 @@ def test_pipeline_drops_near_copies_from_80_percent(spark):
     assert near_dedup.near_duplicates(docs, percent=85).where("kept").count() == 2
 
 
+def test_near_copies_are_linked_by_text_where_documents_share_an_id(spark):
+    w = prose(22, 200)
+    rows = [(1, w + " end"), (5, w), (5, prose(23, 200)), (None, w + " other"), (None, prose(24, 200)), (None, prose(25, 200))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(r["text"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect())
+    assert kept == sorted([w + " end", *(prose(n, 200) for n in (23, 24, 25))])
+
+
+def test_a_text_of_very_many_documents_is_split_over_tasks(spark):
+    few = F.concat(F.lit("text "), F.col("id").cast("string"))
+    docs = spark.range(20_000).repartition(8).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "same").otherwise(few).alias("text"))
+    with splitting_small_partitions(spark):
+        found = exact_dedup.exact_duplicates(docs)
+        assert found.where("kept").count() == 13_334
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_secrets_equal_plain_search(docs, odd, none):
     found = {r["doc"]["doc_id"]: r for r in secret_scan.find_secrets(docs).collect()}
     for key, text in TEXTS.items():
