@@ -6,9 +6,8 @@ knows, a "small star" does the same for its smaller neighbours. The number of
 rounds grows with the logarithm of the graph's size rather than with its
 diameter, so long chains finish quickly, and rounds go on until nothing
 changes. All work is grouping and joining of two-column rows. A vertex with
-very many neighbours is reduced map-side. The minima are written before they
-are joined, since adaptive execution splits such a vertex only where neither
-side of the join is an aggregate.
+very many neighbours is reduced map-side; its join is one task, which holds
+two numbers a neighbour and spills where these exceed its memory.
 """
 
 from __future__ import annotations
@@ -22,13 +21,13 @@ from marketframe.session import materialize
 def _stars(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of every vertex to the smallest vertex among it and its neighbours."""
     both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    hubs = materialize(both.groupBy("u").agg(F.min("v").alias("least")).select("u", F.least("u", "least").alias("hub")))
+    hubs = both.groupBy("u").agg(F.min("v").alias("least")).select("u", F.least("u", "least").alias("hub"))
     return both.where(F.col("v") > F.col("u")).join(hubs, "u").select(F.col("v").alias("u"), F.col("hub").alias("v"))
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Link every vertex and its smaller neighbours to the smallest of these; edges point from larger to smaller."""
-    hubs = materialize(edges.groupBy("u").agg(F.min("v").alias("hub")))
+    hubs = edges.groupBy("u").agg(F.min("v").alias("hub"))
     moved = edges.join(hubs, "u").where(F.col("v") != F.col("hub")).select(F.col("v").alias("u"), F.col("hub").alias("v"))
     return moved.union(hubs.select("u", F.col("hub").alias("v"))).distinct()
 
@@ -50,6 +49,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         if state == seen:
             break
         seen = state
-        current = materialize(_small_stars(materialize(_stars(current))))
+        current = materialize(_small_stars(_stars(current)))
     hubs = current.select(F.col("v").alias("vertex"), F.col("v").alias("component")).distinct()
     return current.select(F.col("u").alias("vertex"), F.col("v").alias("component")).union(hubs)
