@@ -216,6 +216,32 @@ def pair_lines(pairs: DataFrame) -> DataFrame:
     )
 
 
+def similar_pairs_next_year(vectors: DataFrame) -> DataFrame:
+    """Each pair of companies similar in a year, once, with the gap between their changes in the following year.
+
+    ``n_months_next`` counts the months of that year in which both have a
+    change. Without any, the largest gap and ``still_similar`` are null.
+    """
+    vectors = materialize(vectors)
+    pairs = materialize(similar_vector_pairs(vectors).where("name_a < name_b").select("year", "name_a", "name_b"))
+    after = (F.col("year") - 1).alias("year")
+    next_a, next_b = (vectors.select(after, F.col("name").alias(f"name_{s}"), F.col("changes").alias(f"next_{s}")) for s in "ab")
+    gaps = F.array_compact(F.zip_with("next_a", "next_b", lambda x, y: F.abs(x - y)))
+    n_months = F.coalesce(F.when(gaps.isNotNull(), F.size(gaps)), F.lit(0))
+    again = pairs.select(after, "name_a", "name_b", F.lit(True).alias("again"))
+    return (
+        pairs.join(next_a, ["year", "name_a"], "left")
+        .join(next_b, ["year", "name_b"], "left")
+        .join(again, ["year", "name_a", "name_b"], "left")
+        .select(
+            *("year", "name_a", "name_b"),
+            n_months.alias("n_months_next"),
+            F.array_max(gaps).cast(PERCENT).alias("max_gap_next"),
+            F.when(n_months > 0, F.coalesce("again", F.lit(False))).alias("still_similar"),
+        )
+    )
+
+
 def similar_neighbours(pairs: DataFrame) -> DataFrame:
     """Per company: its similar companies sorted by code point, and their number."""
     return (

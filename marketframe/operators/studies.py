@@ -1,4 +1,4 @@
-"""Studies of how prices move together and on: momentum groups and a ticker's dependence on its sector."""
+"""Studies of how prices move together and on: momentum groups, sector betas and indexes, and yearly exchange figures."""
 
 from __future__ import annotations
 
@@ -97,3 +97,53 @@ def ticker_sector_beta(bars: DataFrame, companies: DataFrame, min_days: int = 20
         )
         .where(F.col("n_days") >= min_days)
     )
+
+
+def sector_chained_index(bars: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per sector and trading day: a price index, 100 at its start, that tickers entering or leaving do not move.
+
+    Each day's step compares the closes of the tickers that have an earlier bar
+    with their previous closes. ``bars`` holds closes above 0. The running
+    product covers one row per sector and day, which the calendar bounds.
+    """
+    previous = F.lag("close").over(Window.partitionBy("ticker").orderBy("trade_date"))
+    compared = attach_company(bars.select("ticker", "trade_date", "close", previous.alias("previous")), companies)
+    steps = compared.groupBy("sector", "trade_date").agg(
+        F.sum(F.when(F.col("previous").isNotNull(), F.col("close"))).cast("double").alias("now"),
+        F.sum("previous").cast("double").alias("before"),
+        F.count("previous").alias("n_tickers"),
+    )
+    so_far = Window.partitionBy("sector").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    level = 100 * F.product(F.coalesce(F.col("now") / F.col("before"), F.lit(1.0))).over(so_far)
+    return steps.select("sector", "trade_date", level.alias("level"), "n_tickers")
+
+
+def exchange_year_report(bars: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """Per exchange and year: tickers that traded, came and went, their volume and the median of their changes.
+
+    ``exchanges`` holds (ticker, exchange); bars of other tickers drop out. The
+    median is exact: the middle rows of a ranking of which no task holds a
+    whole exchange.
+    """
+    years = bars.groupBy("ticker", F.year("trade_date").alias("year")).agg(
+        pct_change(F.min_by("close", "trade_date"), F.max_by("close", "trade_date")).alias("change"),
+        F.sum("volume").alias("volume"),
+    )
+    ever = Window.partitionBy("ticker")
+    spans = years.select("*", F.min("year").over(ever).alias("first"), F.max("year").over(ever).alias("last"))
+    market = F.struct("exchange", "year").alias("market")
+    listed = materialize(spans.join(exchanges, "ticker").select(market, "ticker", "year", "change", "volume", "first", "last"))
+    totals = listed.groupBy("market").agg(
+        F.count(F.lit(1)).alias("n_tickers"),
+        F.count_if(F.col("first") == F.col("year")).alias("n_first"),
+        F.count_if(F.col("last") == F.col("year")).alias("n_last"),
+        F.sum("volume").alias("total_volume"),
+    )
+    known = listed.where("change is not null").select("market", "ticker", "change")
+    ranked = rank_in_groups(known, "market", [F.col("change"), F.col("ticker")])
+    middle = ranked.where("2 * rank between group_size and group_size + 2")
+    mean = F.sum("change").cast("decimal(22,5)") / F.count(F.lit(1)).cast("decimal(10,0)")
+    medians = middle.groupBy("market").agg(round_places(mean, 5).cast(PERCENT).alias("median_change_pct"))
+    return totals.join(medians, "market", "left").select(
+        "market.exchange", "market.year", "n_tickers", "n_first", "n_last", "total_volume", "median_change_pct"
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators import bars as B
 from marketframe.operators import cleaning as C
+from marketframe.operators import events as E
 from marketframe.operators import history as H
 from marketframe.operators import periods as P
 from marketframe.operators import returns as R
@@ -28,7 +29,7 @@ from marketframe.plans import curation, reports, text_reports
 from marketframe.schemas import BAR_COLUMNS, LISTING_COLUMNS
 from marketframe.session import scratch_path
 from marketframe.sources import feed_text
-from marketframe.sources.files import drop_malformed
+from marketframe.sources.files import drop_malformed, write_table
 from marketframe.sources.tables import read_bar_feed, read_feed_lines, read_listings, table_path
 from marketframe.streaming import maintained as ST
 
@@ -200,6 +201,11 @@ def feed_file_profile(spark: SparkSession, folder: str) -> DataFrame:
     return feed_text.feed_file_profile(_lines(spark, folder))
 
 
+def infer_text_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Per drop file and price column: the type its values have, and how many have each."""
+    return feed_text.infer_column_types(_lines(spark, folder))
+
+
 def text_company_table(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned company table of the raw drops, written as CSV and read back."""
     out = scratch_path(spark, "text-companies")
@@ -247,6 +253,38 @@ def ticker_sector_beta(spark: SparkSession, folder: str) -> DataFrame:
     return D.ticker_sector_beta(bars, _companies(spark, folder))
 
 
+def _positive_closes(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    """Current bars among the records with a close above 0 and the other named values."""
+    return B.current_bars(_feed(spark, folder).where("close > 0"), ("close", *more), ("close", *more))
+
+
+def price_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Isolated price spikes, written to a quarantine table and read back."""
+    out = scratch_path(spark, "price-spikes")
+    write_table(E.price_spikes(B.current_bars(_feed(spark, folder), ("close",), ("close",))), out)
+    return spark.read.parquet(out)
+
+
+def volume_spike_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector: mean excess change from five trading days before to five after a day of heavy trading."""
+    return E.volume_spike_study(_positive_closes(spark, folder, "volume"), _companies(spark, folder))
+
+
+def suggest_missing_sectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trading ticker that the cleaned company table lacks: the sector it follows most closely."""
+    return E.suggest_missing_sectors(_positive_closes(spark, folder), _companies(spark, folder))
+
+
+def sector_chained_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector and trading day: a price index that tickers entering or leaving do not move."""
+    return D.sector_chained_index(_positive_closes(spark, folder), _companies(spark, folder))
+
+
+def exchange_year_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exchange and year, over feed and text drops: tickers, arrivals and departures, volume and median change."""
+    return text_reports.exchange_report_with_text(_feed(spark, folder), _listings(spark, folder), _lines(spark, folder))
+
+
 # Per-ticker returns and streaks
 
 
@@ -499,6 +537,11 @@ def similar_companies_all_years(spark: SparkSession, folder: str) -> DataFrame:
     return _pairs(spark, folder, None).select(F.col("year").cast("int"), "name_a", "name_b", "n_months")
 
 
+def similar_pairs_next_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each similar pair of a year followed through the next year."""
+    return M.similar_pairs_next_year(M.company_vectors(_monthly(spark, folder, None)))
+
+
 def similar_neighbours(spark: SparkSession, folder: str, year: int = SIMILARITY_YEAR) -> DataFrame:
     """Per company: its similar companies of a year, sorted."""
     return M.similar_neighbours(_pairs(spark, folder, year)).select("name", "neighbours", "n")

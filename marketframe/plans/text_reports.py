@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators.bars import current_bars, filter_date_range
+from marketframe.operators.bars import current_bars, filter_date_range, latest_per_key
 from marketframe.operators.cleaning import clean_repeated_listings
 from marketframe.operators.sectors import sector_ticker_years, sector_year_summary
 from marketframe.operators.similarity import company_month_change, company_vectors, pair_month_detail
 from marketframe.operators.similarity import similar_vector_pairs, ticker_month_changes
+from marketframe.operators.studies import exchange_year_report
 from marketframe.plans.reports import SECTOR_YEAR_COLUMNS, summarise_tickers
 from marketframe.schemas import STOCKS
 from marketframe.session import materialize
@@ -62,3 +63,25 @@ def text_market_reports(
     report = sector_year_summary(sector_ticker_years(filter_date_range(bars, start, end), companies))
     write_table(report.select(*SECTOR_YEAR_COLUMNS), f"{output}/sector_year_report", order_by=["sector", "year"])
     return spark.read.parquet(f"{output}/sector_year_report")
+
+
+def exchange_report_with_text(feed: DataFrame, listings: DataFrame, lines: DataFrame) -> DataFrame:
+    """The yearly figures of each exchange over the price feed and the raw text drops together.
+
+    Where both have a bar for a ticker and day, the feed's counts. A ticker
+    belongs to the exchange of its listing, or else to that of the last company
+    line that names one.
+    """
+    parsed = materialize(classify_lines(lines).drop("norm", "fields"))
+    bars = [
+        current_bars(feed, ("close", "volume"), ("close", "volume")).withColumn("from_feed", F.lit(True)),
+        current_bars(bars_in_line_order(parsed), columns=("close", "volume")).withColumn("from_feed", F.lit(False)),
+    ]
+    both = bars[0].drop("received_at").unionByName(bars[1].drop("received_at"))
+    merged = latest_per_key(both, ["ticker", "trade_date"], "from_feed", ["close", "volume"])
+    named = [
+        rows.where("exchange is not null").groupBy("ticker").agg(F.max_by("exchange", "row_order").alias(name))
+        for rows, name in ((listings, "listed"), (listings_in_line_order(parsed), "told"))
+    ]
+    exchanges = named[0].join(named[1], "ticker", "full").select("ticker", F.coalesce("listed", "told").alias("exchange"))
+    return exchange_year_report(merged, exchanges)

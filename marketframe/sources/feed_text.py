@@ -165,3 +165,43 @@ def feed_file_profile(lines: DataFrame) -> DataFrame:
             F.count_if(kind == "reject").alias("n_rejected"),
         )
     )
+
+
+def infer_column_types(lines: DataFrame) -> DataFrame:
+    """Per drop file and price column: how many values read as each type, and the type that fits them all.
+
+    Only lines of eight fields count, without headers. A mix of whole and
+    other numbers is ``double``, any other mix ``string``; a column of missing
+    values has no type.
+    """
+    split = lines.select("file_name", _once(normalise_line("line")).alias("norm")).where(F.col("norm") != PRICE_HEADER)
+    split = split.select("file_name", _once(split_fields(F.col("norm"))).alias("fields")).where(F.size("fields") == 8)
+    names = [*PRICE_FIELDS[:-1], "date"]
+    values = [unquote(F.get("fields", F.lit(i))) for i in range(8)]
+    cells = [
+        F.struct(F.lit(name).alias("column_name"), (v if name == "ticker" else nulls_for(v, MISSING)).alias("value"))
+        for name, v in zip(names, values, strict=True)
+    ]
+    value = F.col("cell.value")
+    kind = (
+        F.when(value.isNull(), "missing")
+        .when(value.rlike(r"^[+-]?[0-9]+$") & value.try_cast("bigint").isNotNull(), "bigint")
+        .when(value.rlike(_NUMBER), "double")
+        .when(_date(value).isNotNull(), "date")
+        .otherwise("string")
+    )
+    kinds = split.select("file_name", F.explode(F.array(*cells)).alias("cell")).select("file_name", "cell.column_name", kind.alias("kind"))
+    counts = kinds.groupBy("file_name", "column_name").agg(
+        *[F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in ("missing", "bigint", "double", "date", "string")]
+    )
+    present = F.col("n_bigint") + F.col("n_double") + F.col("n_date") + F.col("n_string")
+    inferred = (
+        F.when(present == 0, F.lit(None).cast("string"))
+        .when(F.col("n_bigint") == present, "bigint")
+        .when(F.col("n_bigint") + F.col("n_double") == present, "double")
+        .when(F.col("n_date") == present, "date")
+        .otherwise("string")
+    )
+    return counts.select(
+        *("file_name", "column_name"), inferred.alias("inferred_type"), "n_missing", "n_bigint", "n_double", "n_date", "n_string"
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 from collections import Counter
 from decimal import Decimal
@@ -42,3 +43,17 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).items())[:limit]
     only_b = list((b - a).items())[:limit]
     return f"only in spark: {only_a}\nonly in sql: {only_b}"
+
+
+def same_rows(a, b) -> bool:
+    """Whether two lists hold the same rows, fractions compared to nine digits and all other values exactly."""
+
+    def ordered(rows):
+        parts = [([_norm(x) for x in r if not isinstance(x, float)], [x for x in r if isinstance(x, float)]) for r in rows]
+        return sorted(parts, key=repr)
+
+    a, b = ordered(a), ordered(b)
+    return len(a) == len(b) and all(
+        x == y and len(f) == len(g) and all(math.isclose(v, w, rel_tol=1e-9) for v, w in zip(f, g, strict=True))
+        for (x, f), (y, g) in zip(a, b, strict=True)
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from marketframe.plans import catalog
-from tests.compare import diff, duckdb_rows, normalise, spark_rows
+from tests.compare import diff, duckdb_rows, normalise, same_rows, spark_rows
 
 SQL = catalog.expected_sql()
 
@@ -13,6 +13,7 @@ SQL = catalog.expected_sql()
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_expected_sql(spark, sf001, name):
     query = getattr(catalog, name)
-    got = normalise(spark_rows(query(spark, sf001)))
-    want = normalise(duckdb_rows(sf001, SQL[name]))
-    assert got == want, diff(got, want)
+    got, want = spark_rows(query(spark, sf001)), duckdb_rows(sf001, SQL[name])
+    exact = normalise(got), normalise(want)
+    # Running products round differently in the last digits of large numbers.
+    assert exact[0] == exact[1] or same_rows(got, want), diff(*exact)
