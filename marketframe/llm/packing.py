@@ -11,12 +11,14 @@ piece, and since there are few classes, that remainder has a fixed size.
 from __future__ import annotations
 
 import re
+import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,62 +28,68 @@ from marketframe.session import materialize
 CAPACITY = 4096
 SLACK = 128  # a piece may leave a SLACK-th of its place empty before it is cut instead
 ROWS_PER_SALT = 200_000
-CACHED_WORDS = 400_000
+CACHED_PARTS = 800_000
+WORD_END = 0xFFFFFFFF  # marks the end of a word among token ids
 
 PIECE_SCHEMA = "doc_id long, start long, length long, places int, doc_tokens long, ids binary"
 
 
-class _Pieces(dict):
-    """Token ids, as little-endian unsigned 32-bit numbers, of ASCII pieces in lower case."""
-
-    def __init__(self, model):
-        super().__init__()
-        self.tokenize = model.tokenize
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array([t.id for t in self.tokenize(piece)], "<u4").tobytes()
-        if len(piece) < 64:
-            self[piece] = ids
-        return ids
-
-
 class WordTokens(dict):
-    """Token ids of white-space separated words, computed when first asked for.
+    """Token ids of texts, as little-endian unsigned 32-bit numbers, looked up once per different word of a batch.
 
     The tokenizer drops white space and never joins what it separates, so a
-    text's ids are those of its words in order. Printable ASCII words take a
-    short way: lower case, then the split into letters, digits and symbols
-    that the tokenizer itself makes.
+    text's ids are those of its words in order. Words of Latin letters, digits
+    and common punctuation take a short way: lower case, then the split into
+    letters, digits and symbols that the tokenizer itself makes. Those pieces
+    (str) and all other words (bytes) are kept here with their ids.
     """
 
-    SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
+    SHORT_WAY = r"^[!-~\x{A1}-\x{17F}\x{2010}-\x{2027}]*$"
+    SPLIT = re.compile(
+        "\n|'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿĀ-ſ]+|[0-9²³¹¼-¾]|[^\na-z0-9ªµºß-öø-ÿĀ-ſ²³¹¼-¾]+"
+    ).findall
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.pieces = _Pieces(self.tokenizer.model)
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        if text.isascii() and text.isprintable():
-            ids = b"".join(map(self.pieces.__getitem__, self.SPLIT(text.lower())))
+        self.tokenize = self.tokenizer.model.tokenize
+        self.as_letters = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def __missing__(self, part: str | bytes) -> bytes:
+        if part == "\n":
+            numbers = [WORD_END]
+        elif isinstance(part, bytes):
+            numbers = self.tokenizer.encode(part.decode("utf-8", "replace"), add_special_tokens=False).ids
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) < 64:
-            self[word] = ids
+            numbers = [t.id for t in self.tokenize(part if part.isascii() else self.as_letters(part)[0][0])]
+        ids = struct.pack(f"<{len(numbers)}I", *numbers)
+        if len(part) < 64:
+            self[part] = ids
         return ids
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def trim(self) -> None:
-        """Forget all words once there are very many; they are computed again when needed."""
-        for table in (self, self.pieces):
-            if len(table) > CACHED_WORDS:
-                table.clear()
+    def word_ids(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The ids of each word; the words that take the short way are split together, one a line."""
+        other = pc.invert(pc.match_substring_regex(words, self.SHORT_WAY))
+        lines = pa.ListArray.from_arrays([0, len(words)], pc.if_else(other, "", words))
+        text = pc.binary_join(lines, "\n")[0].as_py().lower() + "\n"
+        ids = np.frombuffer(b"".join(map(self.__getitem__, self.SPLIT(text))), "<u4")
+        ends = np.flatnonzero(ids == WORD_END) - np.arange(len(words))
+        buffers = [None, pa.py_buffer(np.append(0, 4 * ends).astype(np.int32)), pa.py_buffer(ids[ids != WORD_END])]
+        found = pa.array(map(self.__getitem__, words.filter(other).cast(pa.binary()).to_pylist()), pa.binary())
+        return pc.replace_with_mask(pa.BinaryArray.from_buffers(pa.binary(), len(words), buffers), other, found)
+
+    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
+        """The ids of each text. Once very many parts are kept, all are forgotten and computed again when needed."""
+        if len(self) > CACHED_PARTS:
+            self.clear()
+        words = pc.ascii_split_whitespace(texts.view(pa.string()))
+        different = words.flatten().dictionary_encode()
+        ids = self.word_ids(different.dictionary).take(different.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
 
 #: Tables of earlier tasks of the same Python worker, by the hash of the tokenizer file.
@@ -112,10 +120,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _tables.get(key) or _tables.setdefault(key, WordTokens(tokenizer_json))
         for part in slices(batches, "text"):
-            table.trim()
             rows = []
-            for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
-                ids, start = table.encode(text) + closing, 0
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), table.encode(part["text"]), strict=True):
+                ids, start = ids + closing, 0
                 for length, places in piece_lengths(len(ids) // 4, capacity):
                     rows.append((doc_id, start, length, places, len(ids) // 4, ids[4 * start : 4 * (start + length)]))
                     start += length

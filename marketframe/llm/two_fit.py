@@ -108,10 +108,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _tables.get(key) or _tables.setdefault(key, WordTokens(tokenizer_json))
         for part in slices(batches, "text"):
-            table.trim()
             rows = []
-            for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
-                ids = table.encode(text) + closing
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), table.encode(part["text"]), strict=True):
+                ids += closing
                 for piece, at in enumerate(range(0, len(ids), width)):
                     rows.append((doc_id, piece, at // 4, min(width, len(ids) - at) // 4, ids[at : at + width]))
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,6 +196,23 @@ def test_language_model_counts_every_word_and_pair_exactly(spark, monkeypatch):
         assert tuple(row) == pytest.approx(wanted, abs=1e-9)
 
 
+def test_texts_are_tokenized_alike_by_the_short_way():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        table = packing.WordTokens(file.read())
+    tokenizer = table.tokenizer
+    chars = map(chr, [*range(0x180), *range(0x2000, 0x2030), 0x300, 0x3A3, 0x661, 0x4E00])
+    texts = [form.replace("_", c) for c in chars for form in ("_", "a_B", "1_2", "'_", "__", "É_é", " x _\ty\n")]
+    want = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    got = table.encode(pa.array([t.encode() for t in texts], pa.binary()))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == want
+    # Accented words and common punctuation do without the slower whole tokenizer.
+    text = "L’Été – «Straße» “it’s” 42½ Łódź"
+    table.clear()
+    table.tokenizer = None
+    (ids,) = table.encode(pa.array([text.encode()], pa.binary()))
+    assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(docs, odd, none):
     from tokenizers import Tokenizer
 
